@@ -14,8 +14,9 @@ from pyspark.sql.types import BinaryType, LongType, StringType, StructField, Str
 
 from traffic_lake import schemas
 from traffic_lake.operators import daily, filters, overall, parse, quality
-from traffic_lake.sources import zipped
-from traffic_lake.sources.tables import read_table, table_path
+from traffic_lake.plans import ingest, layers, report
+from traffic_lake.sources import sinks, zipped
+from traffic_lake.sources.tables import read_table, shared_work_dir, table_path, write_table
 
 # A binary-file listing of zip archives.
 ARCHIVES = StructType(
@@ -268,3 +269,58 @@ def lines_per_file_audit(spark: SparkSession, folder: str) -> DataFrame:
 def scan_zipped_logs(spark: SparkSession, folder: str) -> DataFrame:
     """Lines of every readable zip archive in the archive listing."""
     return zipped.scan_zipped_logs(log_archives_table(spark, folder))
+
+
+# Jobs that write tables.  Each run writes under a fresh folder below the
+# session's shared checkpoint folder and returns what it stored, read back.
+
+
+def traffic_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The six traffic answers as (section, position, label, value) rows."""
+    return report.traffic_report(requests_table(spark, folder))
+
+
+def load_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Type the extracted fields, store requests by date and the rejects; return the stored requests."""
+    root = shared_work_dir(spark, "load_requests")
+    return layers.load_requests(spark, request_fields_table(spark, folder), f"{root}/requests", f"{root}/rejects")
+
+
+def load_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the daily summary of the requests, partitioned by date; return it as stored."""
+    root = shared_work_dir(spark, "load_daily")
+    return layers.load_daily(spark, requests_table(spark, folder), f"{root}/daily")
+
+
+def run_log_layers(spark: SparkSession, folder: str) -> DataFrame:
+    """Log lines to the fields, requests and daily tables; return the stored daily table."""
+    return layers.run_log_layers(log_lines_table(spark, folder), shared_work_dir(spark, "run_log_layers"))
+
+
+def report_from_raw_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Log lines through all stored layers to the traffic report."""
+    return layers.report_from_raw_lines(log_lines_table(spark, folder), shared_work_dir(spark, "report_from_raw_lines"))
+
+
+def write_partitioned(spark: SparkSession, folder: str) -> DataFrame:
+    """Store requests partitioned by date and report each partition folder with its rows."""
+    path = shared_work_dir(spark, "write_partitioned")
+    write_table(requests_table(spark, folder), path, mode="overwrite", partition_by="log_date")
+    return sinks.partition_counts(spark, path, "log_date", schemas.REQUESTS)
+
+
+def write_save_modes(spark: SparkSession, folder: str) -> DataFrame:
+    """The four save modes in a fixed sequence on one target, with outcome and rows after each step."""
+    path = shared_work_dir(spark, "write_save_modes")
+    modes = ["error", "ERROR", "ignore", "append", "Overwrite", "errorifexists"]
+    return sinks.save_mode_sequence(requests_table(spark, folder), path, modes)
+
+
+def write_other_format(spark: SparkSession, folder: str) -> DataFrame:
+    """Requests written as CSV, JSON and ORC, each checked to read back to the same rows."""
+    return sinks.format_round_trips(requests_table(spark, folder), shared_work_dir(spark, "write_other_format"))
+
+
+def ingest_zipped_logs(spark: SparkSession, folder: str) -> DataFrame:
+    """Zip archives to stored requests keyed by archive, member and line; bad input set aside."""
+    return ingest.ingest_zipped_logs(log_archives_table(spark, folder), shared_work_dir(spark, "ingest_zipped_logs"))
