@@ -28,3 +28,9 @@ def minute_of(ts: Column) -> Column:
 def hour_of(ts: Column) -> Column:
     """Hour of day, 0-23."""
     return F.hour(ts)
+
+
+def epoch_seconds(ts: Column) -> Column:
+    """Whole seconds from 1970-01-01 00:00 to a wall-clock ``timestamp_ntz``, without any time zone."""
+    days = F.datediff(ts.cast("date"), F.lit("1970-01-01").cast("date")).cast("bigint")
+    return days * 86400 + F.hour(ts) * 3600 + F.minute(ts) * 60 + F.second(ts)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import BinaryType, LongType, StringType, StructField, StructType, TimestampType
 
 from traffic_lake import schemas
-from traffic_lake.operators import daily, filters, overall, parse, quality
+from traffic_lake.operators import approx, daily, filters, overall, parse, quality, sessions
 from traffic_lake.plans import ingest, layers, report
 from traffic_lake.sources import sinks, zipped
 from traffic_lake.sources.tables import read_table, shared_work_dir, table_path, write_table
@@ -244,6 +244,36 @@ def burst_clients(spark: SparkSession, folder: str) -> DataFrame:
     return overall.burst_clients(requests_table(spark, folder))
 
 
+# Approximate answers.
+
+
+def approx_distinct_clients(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_distinct_clients(requests_table(spark, folder))
+
+
+def approx_daily_unique_clients(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_daily_unique_clients(requests_table(spark, folder))
+
+
+def response_size_percentiles(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.response_size_percentiles(requests_table(spark, folder))
+
+
+def approx_top_clients(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_top_clients(requests_table(spark, folder))
+
+
+# Sessions.
+
+
+def client_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    return sessions.client_sessions(requests_table(spark, folder))
+
+
+def daily_session_stats(spark: SparkSession, folder: str) -> DataFrame:
+    return sessions.daily_session_stats(requests_table(spark, folder))
+
+
 # Data quality.
 
 
