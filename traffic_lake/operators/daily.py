@@ -101,9 +101,21 @@ def daily_summary(requests: DataFrame) -> DataFrame:
     The three per-day results are all hash-partitioned by date already, so
     the joins add no shuffle of their own.
     """
-    per_client = client_day_counts(requests)
+    per_endpoint = dated(requests).groupBy("log_date", "endpoint").agg(F.count(F.lit(1)).alias("hits"))
+    return daily_summary_from_counts(client_day_counts(requests), per_endpoint)
+
+
+def daily_summary_from_counts(per_client: DataFrame, per_endpoint: DataFrame) -> DataFrame:
+    """The daily summary from (log_date, client_ip) figures and (log_date, endpoint) counts.
+
+    ``per_client`` has hits, total/max/min bytes and client_errors per day and
+    client; ``per_endpoint`` has hits per day and endpoint (a null endpoint
+    may be a group of its own; it ranks last).
+    """
     days = _days_from_client_counts(per_client)
-    summary = days.join(_top_client(per_client), "log_date").join(daily_top_endpoint(requests), "log_date")
+    top = top_n_per_group(per_endpoint, "log_date", "hits", "endpoint", 1, first=[F.col("endpoint").isNull().asc()])
+    top_endpoint = top.select("log_date", F.col("endpoint").alias("top_endpoint"))
+    summary = days.join(_top_client(per_client), "log_date").join(top_endpoint, "log_date")
     return summary.select(
         "log_date",
         "top_client",

@@ -10,7 +10,7 @@ touches are scanned and filters reach the Parquet reader.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import BinaryType, LongType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from traffic_lake import schemas
 from traffic_lake.operators import approx, daily, filters, overall, parse, quality, sessions
@@ -18,15 +18,7 @@ from traffic_lake.plans import ingest, layers, report
 from traffic_lake.sources import sinks, zipped
 from traffic_lake.sources.tables import read_table, shared_work_dir, table_path, write_table
 
-# A binary-file listing of zip archives.
-ARCHIVES = StructType(
-    [
-        StructField("path", StringType()),
-        StructField("modification_time", TimestampType()),
-        StructField("length", LongType()),
-        StructField("content", BinaryType()),
-    ]
-)
+ARCHIVES = schemas.ARCHIVES
 
 # The declared schema that ``conform_schema`` applies to requests.
 CONFORMED = StructType(

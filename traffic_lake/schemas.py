@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
+    BinaryType,
     BooleanType,
     DateType,
     DoubleType,
@@ -14,6 +15,7 @@ from pyspark.sql.types import (
     StructField,
     StructType,
     TimestampNTZType,
+    TimestampType,
 )
 
 
@@ -76,6 +78,14 @@ REJECTS = _schema(
     ("reason", StringType()),
 )
 
+# A binary-file listing of zip archives (as ``binaryFile`` gives it).
+ARCHIVES = _schema(
+    ("path", StringType()),
+    ("modification_time", TimestampType()),
+    ("length", LongType()),
+    ("content", BinaryType()),
+)
+
 # Rows of the traffic report.
 REPORT = _schema(
     ("section", StringType()),
