@@ -48,3 +48,4 @@ def top_n_per_group(
     window = Window.partitionBy(*groups).orderBy(*first, *_order(score, key))
     ranked = df.withColumn(rank_name, F.row_number().over(window)).where(F.col(rank_name) <= n)
     return ranked if rank_col else ranked.drop(rank_name)
+

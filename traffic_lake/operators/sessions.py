@@ -27,6 +27,31 @@ from traffic_lake.functions.calendar import epoch_seconds
 from traffic_lake.operators.filters import timed
 
 
+def with_previous(requests: DataFrame, slice_seconds: int = 600, order: str | None = None) -> DataFrame:
+    """Requests with a time, each with its client's previous request (``__prev_t`` seconds, ``__prev_key``).
+
+    Requests are ordered by time and then by ``order`` (a column) when given.
+    The predecessor is found inside the request's time slice, or else is the
+    last request of the client's previous non-empty slice, so no window
+    spans a whole client.  ``__t`` holds the request's own epoch seconds.
+    """
+    key = F.col(order) if order else F.lit(None).cast("string")
+    rows = timed(requests).withColumn("__t", epoch_seconds(F.col("local_time"))).withColumn("__key", key)
+    rows = rows.withColumn("__slice", F.floor(F.col("__t") / slice_seconds))
+    in_slice = Window.partitionBy("client_ip", "__slice").orderBy("__t", "__key")
+    rows = rows.withColumn("__lag_t", F.lag("__t").over(in_slice)).withColumn("__lag_key", F.lag("__key").over(in_slice))
+    last = rows.groupBy("client_ip", "__slice").agg(F.max(F.struct("__t", "__key")).alias("__last"))
+    by_client = Window.partitionBy("client_ip").orderBy("__slice")
+    last = last.select("client_ip", "__slice", F.lag("__last").over(by_client).alias("__before"))
+    joined = rows.join(last, ["client_ip", "__slice"])
+    first_in_slice = F.col("__lag_t").isNull()
+    return joined.select(
+        *[c for c in rows.columns if c not in ("__lag_t", "__lag_key")],
+        F.when(first_in_slice, F.col("__before.__t")).otherwise(F.col("__lag_t")).alias("__prev_t"),
+        F.when(first_in_slice, F.col("__before.__key")).otherwise(F.col("__lag_key")).alias("__prev_key"),
+    )
+
+
 def number_sessions(requests: DataFrame, gap_seconds: int = 1800, slice_seconds: int = 600) -> DataFrame:
     """Requests with a time, each tagged with ``session_no`` (1, 2, ... per client in time order).
 

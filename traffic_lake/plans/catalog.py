@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from traffic_lake import schemas
-from traffic_lake.operators import approx, daily, filters, overall, parse, quality, sessions
+from traffic_lake.operators import approx, bots, daily, filters, forecast, graph, overall, parse, quality, sessions
 from traffic_lake.plans import ingest, layers, report
 from traffic_lake.sources import sinks, zipped
 from traffic_lake.sources.tables import read_table, shared_work_dir, table_path, write_table
@@ -266,6 +266,24 @@ def daily_session_stats(spark: SparkSession, folder: str) -> DataFrame:
     return sessions.daily_session_stats(requests_table(spark, folder))
 
 
+# Navigation, automation and forecasting.
+
+
+def endpoint_transition_rank(spark: SparkSession, folder: str) -> DataFrame:
+    """PageRank of endpoints over clients' navigation from one endpoint to the next."""
+    return graph.endpoint_transition_rank(requests_table(spark, folder))
+
+
+def bot_client_detection(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-client automation signals and a bot flag, from requests and the raw lines' user agents."""
+    return bots.bot_client_detection(requests_table(spark, folder), log_lines_table(spark, folder))
+
+
+def traffic_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Expected requests per hour for the week after the last date."""
+    return forecast.traffic_forecast(requests_table(spark, folder))
+
+
 # Data quality.
 
 
