@@ -48,7 +48,7 @@ def test_sessions_match_brute_force(spark):
         [(c, "GET", e, "HTTP/1.1", 200, s, t, t.date() if t else None) for c, t, s, e in rows], schemas.REQUESTS
     )
     expected = brute_force_sessions(rows)
-    for slice_seconds in (60, 600, 86400):
+    for slice_seconds in (60, 600, 1800):
         numbered = sessions.number_sessions(frame, slice_seconds=slice_seconds)
         grouped = numbered.groupBy("client_ip", "session_no").count().count()
         assert grouped == len(expected)

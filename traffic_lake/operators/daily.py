@@ -30,15 +30,29 @@ def client_day_counts(requests: DataFrame) -> DataFrame:
     )
 
 
+def _busiest(count: str, key: str):
+    """Aggregate picking the row with the largest ``count``, ties to the smaller ``key``.
+
+    The minimum of (-count, key) orders exactly that way; as an aggregate it
+    rides along with the other per-day figures instead of needing its own
+    pass over the rows.
+    """
+    return F.min(F.struct((-F.col(count)).alias("neg"), F.col(key).alias("key")))
+
+
 def _days_from_client_counts(per_client: DataFrame) -> DataFrame:
-    return per_client.groupBy("log_date").agg(
+    days = per_client.groupBy("log_date").agg(
         F.sum("hits").alias("hits"),
         F.count(F.lit(1)).alias("unique_clients"),
         F.sum("total_bytes").alias("total_bytes"),
         F.max("max_bytes").alias("max_bytes"),
         F.min("min_bytes").alias("min_bytes"),
         F.sum("client_errors").alias("client_errors"),
+        _busiest("hits", "client_ip").alias("__top"),
     )
+    return days.select(
+        "*", F.col("__top.key").alias("top_client"), (-F.col("__top.neg")).alias("top_client_hits")
+    ).drop("__top")
 
 
 def _floor_mean(total: str = "total_bytes", count: str = "hits"):
@@ -96,10 +110,9 @@ def daily_summary(requests: DataFrame) -> DataFrame:
     """One row per day: busiest client and endpoint, distinct clients, sizes, 4xx count, hits.
 
     Two narrow scans: one of (date, client, bytes, status) reduced to one row
-    per day and client, which gives the counts, sizes, distinct clients and
-    the top client; one of (date, endpoint), which gives the top endpoint.
-    The three per-day results are all hash-partitioned by date already, so
-    the joins add no shuffle of their own.
+    per day and client, whose per-day aggregate gives the counts, sizes,
+    distinct clients and the top client; one of (date, endpoint), which
+    gives the top endpoint.  The two per-day results are joined on the date.
     """
     per_endpoint = dated(requests).groupBy("log_date", "endpoint").agg(F.count(F.lit(1)).alias("hits"))
     return daily_summary_from_counts(client_day_counts(requests), per_endpoint)
@@ -115,7 +128,7 @@ def daily_summary_from_counts(per_client: DataFrame, per_endpoint: DataFrame) ->
     days = _days_from_client_counts(per_client)
     top = top_n_per_group(per_endpoint, "log_date", "hits", "endpoint", 1, first=[F.col("endpoint").isNull().asc()])
     top_endpoint = top.select("log_date", F.col("endpoint").alias("top_endpoint"))
-    summary = days.join(_top_client(per_client), "log_date").join(top_endpoint, "log_date")
+    summary = days.join(top_endpoint, "log_date")
     return summary.select(
         "log_date",
         "top_client",

@@ -2,20 +2,19 @@
 
 A window over all of a client's requests would put a very busy client (a
 crawler with a third of all traffic) into one task.  Instead each client's
-timeline is cut into fixed time slices:
-
-1. inside a slice, ``lag`` finds each request's predecessor (a window over
-   (client, slice), small even for the busiest client);
-2. one summary row per (client, slice) - first and last time and the
-   session starts found inside it - goes through a per-client window, which
-   supplies the last time of the previous non-empty slice and the number of
-   sessions started before the slice (a window over at most one row per
-   slice of the client's active time);
-3. joined back, the first request of a slice compares with the previous
-   slice's last time, and a running count of starts numbers the sessions.
-
-Sessions are then ordinary (client, session_no) groups, reduced with
-partial aggregation.
+timeline is cut into aligned time slices no longer than the gap.  Inside
+such a slice two requests are never more than a gap apart, so a session can
+only start at the first request of a slice, and only when the client's
+previous non-empty slice ended more than a gap earlier.  Hence:
+
+1. requests are reduced, with partial aggregation, to one row per
+   (client, slice, endpoint) - counts, bytes, first and last time;
+2. those roll up to one row per (client, slice), and a per-client window
+   over the slices (at most one row per slice of the client's active time)
+   marks session starts and numbers the sessions with a running count;
+3. joined back on (client, slice), the endpoint rows aggregate to sessions.
+
+No step orders individual requests.
 """
 
 from __future__ import annotations
@@ -27,6 +26,27 @@ from traffic_lake.functions.calendar import epoch_seconds
 from traffic_lake.operators.filters import timed
 
 
+def _sliced(requests: DataFrame, slice_seconds: int) -> DataFrame:
+    rows = timed(requests).withColumn("__t", epoch_seconds(F.col("local_time")))
+    return rows.withColumn("__slice", F.floor(F.col("__t") / slice_seconds))
+
+
+def slice_sessions(slices: DataFrame, gap_seconds: int) -> DataFrame:
+    """(client_ip, __slice, session_no) from per-slice first and last times (``__first``, ``__last``)."""
+    by_client = Window.partitionBy("client_ip").orderBy("__slice")
+    previous_last = F.lag("__last").over(by_client)
+    starts = slices.select(
+        "client_ip", "__slice", (previous_last.isNull() | (F.col("__first") - previous_last > gap_seconds)).cast("int").alias("__start")
+    )
+    running = by_client.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return starts.select("client_ip", "__slice", F.sum("__start").over(running).cast("int").alias("session_no"))
+
+
+def _check(gap_seconds: int, slice_seconds: int) -> None:
+    if not 0 < slice_seconds <= gap_seconds:
+        raise ValueError("slices must be positive and no longer than the session gap")
+
+
 def with_previous(requests: DataFrame, slice_seconds: int = 600, order: str | None = None) -> DataFrame:
     """Requests with a time, each with its client's previous request (``__prev_t`` seconds, ``__prev_key``).
 
@@ -58,43 +78,30 @@ def number_sessions(requests: DataFrame, gap_seconds: int = 1800, slice_seconds:
     A new session starts when the gap to the client's previous request
     exceeds ``gap_seconds``; a gap of exactly ``gap_seconds`` stays in the session.
     """
-    rows = timed(requests).withColumn("__t", epoch_seconds(F.col("local_time")))
-    rows = rows.withColumn("__slice", F.floor(F.col("__t") / slice_seconds))
-    in_slice = Window.partitionBy("client_ip", "__slice").orderBy("__t")
-    rows = rows.withColumn("__prev", F.lag("__t").over(in_slice))
-    inner_start = F.col("__prev").isNotNull() & (F.col("__t") - F.col("__prev") > gap_seconds)
-
-    slices = rows.groupBy("client_ip", "__slice").agg(
-        F.min("__t").alias("__first"), F.max("__t").alias("__last"), F.count_if(inner_start).alias("__inner")
-    )
-    by_client = Window.partitionBy("client_ip").orderBy("__slice")
-    slices = slices.withColumn("__prev_last", F.lag("__last").over(by_client))
-    first_starts = F.col("__prev_last").isNull() | (F.col("__first") - F.col("__prev_last") > gap_seconds)
-    slices = slices.withColumn("__starts", F.col("__inner") + first_starts.cast("bigint"))
-    earlier = by_client.rowsBetween(Window.unboundedPreceding, -1)
-    slices = slices.select(
-        "client_ip", "__slice", "__prev_last", F.coalesce(F.sum("__starts").over(earlier), F.lit(0)).alias("__before")
-    )
-
-    joined = rows.join(slices, ["client_ip", "__slice"])
-    previous = F.coalesce(F.col("__prev"), F.col("__prev_last"))
-    starts = (previous.isNull() | (F.col("__t") - previous > gap_seconds)).cast("bigint")
-    # Range frame: requests at the same second share one number.
-    running = F.sum(starts).over(in_slice.rangeBetween(Window.unboundedPreceding, Window.currentRow))
-    numbered = joined.withColumn("session_no", (F.col("__before") + running).cast("int"))
-    return numbered.drop("__t", "__slice", "__prev", "__prev_last", "__before")
+    _check(gap_seconds, slice_seconds)
+    rows = _sliced(requests, slice_seconds)
+    slices = rows.groupBy("client_ip", "__slice").agg(F.min("__t").alias("__first"), F.max("__t").alias("__last"))
+    numbered = rows.join(slice_sessions(slices, gap_seconds), ["client_ip", "__slice"])
+    return numbered.drop("__t", "__slice")
 
 
-def client_sessions(requests: DataFrame, gap_seconds: int = 1800) -> DataFrame:
+def client_sessions(requests: DataFrame, gap_seconds: int = 1800, slice_seconds: int = 600) -> DataFrame:
     """One row per session: client, session_no, start, end, requests, bytes, distinct endpoints."""
-    numbered = number_sessions(requests, gap_seconds)
-    per_endpoint = numbered.groupBy("client_ip", "session_no", "endpoint").agg(
-        F.min("local_time").alias("start"),
-        F.max("local_time").alias("end"),
+    _check(gap_seconds, slice_seconds)
+    per_endpoint = _sliced(requests, slice_seconds).groupBy("client_ip", "__slice", "endpoint").agg(
         F.count(F.lit(1)).alias("hits"),
         F.sum("bytes").alias("total_bytes"),
+        F.min("local_time").alias("start"),
+        F.max("local_time").alias("end"),
+        F.min("__t").alias("__first"),
+        F.max("__t").alias("__last"),
+    )
+    slices = per_endpoint.groupBy("client_ip", "__slice").agg(F.min("__first").alias("__first"), F.max("__last").alias("__last"))
+    tagged = per_endpoint.join(slice_sessions(slices, gap_seconds), ["client_ip", "__slice"])
+    per_session_endpoint = tagged.groupBy("client_ip", "session_no", "endpoint").agg(
+        F.sum("hits").alias("hits"), F.sum("total_bytes").alias("total_bytes"), F.min("start").alias("start"), F.max("end").alias("end")
     )
-    return per_endpoint.groupBy("client_ip", "session_no").agg(
+    return per_session_endpoint.groupBy("client_ip", "session_no").agg(
         F.min("start").alias("session_start"),
         F.max("end").alias("session_end"),
         F.sum("hits").alias("hits"),
