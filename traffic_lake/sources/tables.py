@@ -99,3 +99,17 @@ def shared_work_dir(spark: SparkSession, name: str) -> str:
     if not base:
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
     return f"{base.rstrip('/')}/traffic_lake/{name}-{uuid.uuid4().hex}"
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over all cores when they arrive in fewer partitions than the session has cores.
+
+    CPU-heavy steps (parsing lines, opening archives) run one task per input
+    split; a small input stored as one Parquet row group would otherwise be
+    parsed by a single core.  Large inputs already arrive in many splits,
+    and are returned unchanged (no shuffle).
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
