@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from support import assert_same_rows, data_dir
-from traffic_lake.operators import daily, overall, parse, quality, sessions
+from traffic_lake.operators import agents, daily, overall, parse, quality, sessions
 from traffic_lake.plans import catalog, layers, report
 from traffic_lake.sources import sinks
 
@@ -56,6 +56,8 @@ CASES = {
     "client_sessions": (catalog.client_sessions, sessions.CLIENT_SESSIONS_SQL),
     "daily_session_stats": (catalog.daily_session_stats, sessions.DAILY_SESSION_STATS_SQL),
     "traffic_report": (catalog.traffic_report, report.TRAFFIC_REPORT_SQL),
+    "user_agent_families": (catalog.user_agent_families, agents.USER_AGENT_FAMILIES_SQL),
+    "referrer_domains": (catalog.referrer_domains, agents.REFERRER_DOMAINS_SQL),
     "load_requests": (catalog.load_requests, parse.TYPE_REQUESTS_SQL),
     "load_daily": (catalog.load_daily, daily.DAILY_SUMMARY_SQL),
     "run_log_layers": (catalog.run_log_layers, layers.RUN_LOG_LAYERS_SQL),

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from traffic_lake import schemas
-from traffic_lake.operators import approx, bots, daily, filters, forecast, graph, overall, parse, quality, sessions
+from traffic_lake.operators import agents, approx, bots, daily, filters, forecast, graph, overall, parse, quality, sessions
 from traffic_lake.plans import ingest, layers, report
 from traffic_lake.sources import sinks, zipped
 from traffic_lake.sources.tables import read_table, shared_work_dir, spread, table_path, write_table
@@ -284,6 +284,17 @@ def traffic_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return forecast.traffic_forecast(requests_table(spark, folder))
 
 
+# Agents and referrers of Combined-format lines.
+
+
+def user_agent_families(spark: SparkSession, folder: str) -> DataFrame:
+    return agents.user_agent_families(spread(log_lines_table(spark, folder)))
+
+
+def referrer_domains(spark: SparkSession, folder: str) -> DataFrame:
+    return agents.referrer_domains(spread(log_lines_table(spark, folder)))
+
+
 # Data quality.
 
 
