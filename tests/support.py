@@ -22,7 +22,9 @@ def duckdb_rows(folder: str, sql: str, tables=PROJECT_TABLES) -> tuple[list[str]
     con.execute("SET TimeZone = 'UTC'")
     for name in tables:
         path = os.path.join(folder, f"{name}.parquet")
-        if os.path.exists(path):
+        if os.path.isdir(path):
+            path = os.path.join(path, "*.parquet")
+        if os.path.exists(path) or path.endswith("*.parquet"):
             con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     cur = con.execute(sql)
     columns = [d[0] for d in cur.description]
