@@ -33,6 +33,7 @@ CASES = {
     "day_over_day_change": (catalog.day_over_day_change, daily.DAY_OVER_DAY_CHANGE_SQL),
     "daily_hits_trend": (catalog.daily_hits_trend, daily.DAILY_HITS_TREND_SQL),
     "error_anomaly_days": (catalog.error_anomaly_days, daily.ERROR_ANOMALY_DAYS_SQL),
+    "error_burst_windows": (catalog.error_burst_windows, daily.ERROR_BURST_WINDOWS_SQL),
     "top_clients": (catalog.top_clients, overall.TOP_CLIENTS_SQL),
     "top_endpoints": (catalog.top_endpoints, overall.TOP_ENDPOINTS_SQL),
     "distinct_clients": (catalog.distinct_clients, overall.DISTINCT_CLIENTS_SQL),

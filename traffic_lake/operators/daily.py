@@ -309,6 +309,45 @@ def error_anomaly_days(requests: DataFrame, threshold: float = 3.0) -> DataFrame
     )
 
 
+
+def five_minute_window(ts):
+    """Start of the aligned five-minute window holding a wall-clock ``timestamp_ntz`` (zone-free)."""
+    return F.make_timestamp_ntz(
+        F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.minute(ts) - F.minute(ts) % 5, F.lit(0)
+    )
+
+
+def error_burst_windows(requests: DataFrame, threshold: float = 3.0, min_errors: int = 3) -> DataFrame:
+    """Five-minute windows whose 5xx count is far above the usual for that hour of the day.
+
+    Windows with traffic are counted first; each hour of the day gets the
+    mean and population SD of its windows' 5xx counts (24 rows, small enough
+    to broadcast), and a window is a burst when it has at least
+    ``min_errors`` 5xx and more than ``threshold`` SDs above its hour's mean.
+    """
+    windows = (
+        timed(requests)
+        .groupBy(five_minute_window(F.col("local_time")).alias("window_start"))
+        .agg(F.count(F.lit(1)).alias("hits"), F.count_if(is_server_error()).alias("server_errors"))
+        .withColumn("__hour", F.hour("window_start"))
+    )
+    baseline = windows.groupBy("__hour").agg(
+        F.avg("server_errors").alias("baseline_mean"), F.stddev_pop("server_errors").alias("__sd")
+    )
+    scored = windows.join(baseline, "__hour")
+    burst = (
+        (F.col("__sd") > 0)
+        & (F.col("server_errors") >= min_errors)
+        & (F.col("server_errors") > F.col("baseline_mean") + threshold * F.col("__sd"))
+    )
+    return scored.where(burst).select(
+        "window_start",
+        "hits",
+        "server_errors",
+        "baseline_mean",
+        ((F.col("server_errors") - F.col("baseline_mean")) / F.col("__sd")).alias("z"),
+    )
+
 # Reference SQL (DuckDB, over a view named ``requests``) stating what each
 # per-day query returns.  Tests compare the Spark operators with these.
 
@@ -468,3 +507,14 @@ s AS (SELECT avg(client_errors) AS mean, stddev_pop(client_errors) AS sd FROM d)
 SELECT d.log_date, d.client_errors, (d.client_errors - s.mean) / s.sd AS z
 FROM d, s WHERE s.sd > 0 AND d.client_errors > s.mean + 3 * s.sd
 """
+
+ERROR_BURST_WINDOWS_SQL = """
+WITH w AS (
+  SELECT date_trunc('minute', local_time) - to_minutes(CAST(minute(local_time) % 5 AS BIGINT)) AS window_start,
+         count(*) AS hits, count(*) FILTER (WHERE status BETWEEN 500 AND 599) AS server_errors
+  FROM requests WHERE local_time IS NOT NULL GROUP BY 1),
+b AS (SELECT hour(window_start) AS h, avg(server_errors) AS mean, stddev_pop(server_errors) AS sd FROM w GROUP BY 1)
+SELECT window_start, hits, server_errors, mean AS baseline_mean, (server_errors - mean) / sd AS z
+FROM w JOIN b ON hour(w.window_start) = b.h
+WHERE sd > 0 AND server_errors >= 3 AND server_errors > mean + 3 * sd
+"""

@@ -161,6 +161,10 @@ def error_anomaly_days(spark: SparkSession, folder: str) -> DataFrame:
     return daily.error_anomaly_days(requests_table(spark, folder))
 
 
+def error_burst_windows(spark: SparkSession, folder: str) -> DataFrame:
+    return daily.error_burst_windows(requests_table(spark, folder))
+
+
 # Whole-table questions.
 
 
