@@ -142,3 +142,50 @@ def test_with_weekday_keeps_rows_and_nulls(spark):
     rows = [("a", "GET", "/", "HTTP/1.1", 200, 1, T(2025, 6, 9), D(2025, 6, 9)), ("a", "GET", "/", "HTTP/1.1", 200, 1, None, None)]
     out = filters.with_weekday(requests_df(spark, rows)).orderBy(F.col("log_date").asc_nulls_last()).collect()
     assert [r.weekday for r in out] == ["Monday", None]
+
+
+def test_questions_from_a_narrow_daily_table(spark):
+    # A made-up daily table whose date is a timestamp and whose size column is unused.
+    days = spark.createDataFrame(
+        [(T(2024, 6, 10), 1, 1), (T(2024, 6, 11), 1, 2), (T(2024, 6, 12), 1, 0)], "log_date timestamp, bytes long, client_errors long"
+    )
+    assert overall.distinct_days_from_daily(days).first().unique_days == 3
+    row = overall.worst_error_weekday_from_daily(days).first()
+    assert (row.weekday, row.client_errors) == ("Tuesday", 2)
+
+
+def test_size_figures_from_daily_volumes(spark):
+    days = spark.createDataFrame(
+        [(100, 100, 100, 100), (200, 200, 200, 200), (300, 300, 300, 300)], "total_bytes long, max_bytes long, min_bytes long, avg_bytes long"
+    )
+    assert tuple(overall.response_size_stats_from_daily(days).first()) == (600, 300, 100, 200.0)
+
+
+def test_daily_table_answers_equal_request_answers(spark):
+    from support import data_dir
+    from traffic_lake.plans import catalog
+
+    requests = catalog.requests_table(spark, data_dir("sf0.001"))
+    days = daily.daily_summary(requests)
+    assert overall.worst_error_weekday_from_daily(days).collect() == overall.worst_error_weekday(requests).collect()
+    assert tuple(overall.response_size_stats_from_daily(days).first()) == tuple(overall.response_size_stats(requests).first())
+
+
+def test_strict_typing_fails_before_writing(spark, scratch):
+    import os
+    from traffic_lake.plans import layers
+
+    # Made-up lines: one good, one junk.
+    lines = spark.createDataFrame(
+        [("f", 1, '1.1.1.1 - - [05/Mar/2024:23:30:00 -0800] "GET /a HTTP/1.1" 200 7'), ("f", 2, "garbage")], schemas.LINES
+    )
+    try:
+        layers.run_log_layers(lines, scratch, strict=True)
+    except layers.RejectedRowsError:
+        pass
+    else:
+        raise AssertionError("strict mode must fail on a junk line")
+    paths = layers.LayerPaths(scratch)
+    assert os.path.exists(paths.fields) and not os.path.exists(paths.requests) and not os.path.exists(paths.daily)
+    daily_rows = layers.run_log_layers(lines, scratch).collect()
+    assert len(daily_rows) == 1 and daily_rows[0].hits == 1

@@ -220,6 +220,46 @@ def burst_clients(requests: DataFrame, threshold: int = 60) -> DataFrame:
     return per_minute.where(F.col("hits") > threshold)
 
 
+
+# The same questions answered from a stored daily summary (one row per day),
+# which is far smaller than the requests behind it.  Only the columns a
+# question touches are needed, and the date may be a date or a timestamp.
+
+
+def distinct_days_from_daily(days: DataFrame, date_col: str = "log_date") -> DataFrame:
+    """Number of distinct days in a daily table."""
+    return days.agg(F.count_distinct(F.col(date_col).cast("date")).alias("unique_days"))
+
+
+def response_size_stats_from_daily(days: DataFrame) -> DataFrame:
+    """Sum of daily totals, largest maximum, smallest minimum and the plain mean of daily (floor) means.
+
+    Uses ``total_bytes, max_bytes, min_bytes, avg_bytes``; adds ``mean_bytes``
+    (bytes per request) when the table has ``hits``.
+    """
+    figures = [
+        F.sum("total_bytes").alias("total_bytes"),
+        F.max("max_bytes").alias("max_bytes"),
+        F.min("min_bytes").alias("min_bytes"),
+        F.avg("avg_bytes").alias("mean_daily_avg_bytes"),
+    ]
+    if "hits" in days.columns:
+        figures.append((F.sum("total_bytes") / F.sum("hits")).alias("mean_bytes"))
+    return days.agg(*figures)
+
+
+def errors_by_weekday_from_daily(days: DataFrame, date_col: str = "log_date") -> DataFrame:
+    """Daily 4xx counts (``client_errors``) summed per weekday name; weekdays without any are absent."""
+    with_errors = days.where(F.col("client_errors") > 0)
+    return with_errors.groupBy(weekday_name(F.col(date_col).cast("date")).alias("weekday")).agg(
+        F.sum("client_errors").alias("client_errors")
+    )
+
+
+def worst_error_weekday_from_daily(days: DataFrame, date_col: str = "log_date") -> DataFrame:
+    """The weekday with the most 4xx in a daily table; the smaller name on a tie; no row if none."""
+    return top_n(errors_by_weekday_from_daily(days, date_col), "client_errors", "weekday", 1)
+
 # Reference SQL (DuckDB, over a view named ``requests``) stating what each
 # whole-table query returns.  Tests compare the Spark operators with these.
 
