@@ -25,11 +25,6 @@ def minute_of(ts: Column) -> Column:
     return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.minute(ts), F.lit(0))
 
 
-def hour_of(ts: Column) -> Column:
-    """Hour of day, 0-23."""
-    return F.hour(ts)
-
-
 def epoch_seconds(ts: Column) -> Column:
     """Whole seconds from 1970-01-01 00:00 to a wall-clock ``timestamp_ntz``, without any time zone."""
     days = F.datediff(ts.cast("date"), F.lit("1970-01-01").cast("date")).cast("bigint")
