@@ -55,3 +55,15 @@ def test_ingest_equals_parsing_the_scan(spark):
     expected, _ = lines_to_requests(lines, keys=["archive", "member", "line_no"])
     assert ingested.columns == expected.columns
     assert normalise(map(tuple, ingested.collect())) == normalise(map(tuple, expected.collect()))
+
+
+def test_catalogue_scan_reports_unreadable_archives(spark, scratch):
+    from traffic_lake.sources import zipped
+    from traffic_lake.sources.tables import read_table
+
+    folder = data_dir("sf0.01")
+    lines = zipped.scan_and_report(catalog.log_archives_table(spark, folder), scratch)
+    expected, unreadable = brute_force_lines(folder)
+    assert lines.count() == len(expected)
+    report = read_table(spark, f"{scratch}/unreadable").collect()
+    assert sorted(r.archive for r in report) == sorted(unreadable) and all(r.reason for r in report)

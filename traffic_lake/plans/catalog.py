@@ -322,8 +322,8 @@ def lines_per_file_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def scan_zipped_logs(spark: SparkSession, folder: str) -> DataFrame:
-    """Lines of every readable zip archive in the archive listing."""
-    return zipped.scan_zipped_logs(spread(log_archives_table(spark, folder)))
+    """Lines of every readable zip archive in the listing; unreadable archives are reported beside them."""
+    return zipped.scan_and_report(spread(log_archives_table(spark, folder)), shared_work_dir(spark, "scan_zipped_logs"))
 
 
 # Jobs that write tables.  Each run writes under a fresh folder below the
