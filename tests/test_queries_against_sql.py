@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from support import assert_same_rows, data_dir
-from traffic_lake.operators import agents, daily, overall, parse, quality, sessions
+from traffic_lake.operators import agents, daily, filters, overall, parse, quality, sessions
 from traffic_lake.plans import catalog, layers, report
 from traffic_lake.sources import sinks
 
@@ -14,6 +14,10 @@ CASES = {
     "type_requests": (catalog.type_requests, parse.TYPE_REQUESTS_SQL),
     "quarantine_bad_lines": (catalog.quarantine_bad_lines, parse.QUARANTINE_BAD_LINES_SQL),
     "late_lines": (catalog.late_lines, parse.LATE_LINES_SQL),
+    "conform_schema": (catalog.conform_schema, catalog.CONFORM_SCHEMA_SQL),
+    "exclude_static_assets": (catalog.exclude_static_assets, filters.EXCLUDE_STATIC_ASSETS_SQL),
+    "filter_client_errors": (catalog.filter_client_errors, filters.FILTER_CLIENT_ERRORS_SQL),
+    "with_weekday": (catalog.with_weekday, filters.WITH_WEEKDAY_SQL),
     "lines_per_file_audit": (catalog.lines_per_file_audit, parse.LINES_PER_FILE_AUDIT_SQL),
     "daily_summary": (catalog.daily_summary, daily.DAILY_SUMMARY_SQL),
     "daily_unique_clients": (catalog.daily_unique_clients, daily.DAILY_UNIQUE_CLIENTS_SQL),

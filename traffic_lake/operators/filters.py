@@ -45,3 +45,14 @@ def dated(requests: DataFrame) -> DataFrame:
 def timed(requests: DataFrame) -> DataFrame:
     """Requests that have a time; rows with null ``local_time`` are left out."""
     return requests.where(F.col("local_time").isNotNull())
+
+
+# Reference SQL (DuckDB, over a view named ``requests``).
+EXCLUDE_STATIC_ASSETS_SQL = """
+SELECT * FROM requests
+WHERE endpoint IS NOT NULL AND NOT regexp_matches(split_part(endpoint, '?', 1), '[.][A-Za-z0-9_]{2,5}$')
+"""
+
+FILTER_CLIENT_ERRORS_SQL = "SELECT * FROM requests WHERE status BETWEEN 400 AND 499"
+
+WITH_WEEKDAY_SQL = "SELECT *, dayname(log_date) AS weekday FROM requests"

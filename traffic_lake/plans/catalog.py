@@ -32,6 +32,10 @@ CONFORMED = StructType(
 )
 
 
+# Reference SQL (DuckDB, over a view ``requests``) for ``conform_schema``.
+CONFORM_SCHEMA_SQL = "SELECT log_date, client_ip, endpoint, CAST(status AS BIGINT) AS status, bytes FROM requests"
+
+
 def requests_table(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, table_path(folder, "requests"), schemas.REQUESTS)
 
