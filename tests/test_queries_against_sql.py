@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from support import assert_same_rows, data_dir
-from traffic_lake.operators import agents, daily, filters, overall, parse, quality, sessions
+from traffic_lake.operators import agents, daily, filters, graph, overall, parse, quality, sessions
 from traffic_lake.plans import catalog, layers, report
 from traffic_lake.sources import sinks
 
@@ -61,6 +61,7 @@ CASES = {
     "client_sessions": (catalog.client_sessions, sessions.CLIENT_SESSIONS_SQL),
     "daily_session_stats": (catalog.daily_session_stats, sessions.DAILY_SESSION_STATS_SQL),
     "traffic_report": (catalog.traffic_report, report.TRAFFIC_REPORT_SQL),
+    "endpoint_transition_rank": (catalog.endpoint_transition_rank, graph.ENDPOINT_TRANSITION_RANK_SQL),
     "user_agent_families": (catalog.user_agent_families, agents.USER_AGENT_FAMILIES_SQL),
     "referrer_domains": (catalog.referrer_domains, agents.REFERRER_DOMAINS_SQL),
     "load_requests": (catalog.load_requests, parse.TYPE_REQUESTS_SQL),
@@ -73,7 +74,11 @@ CASES = {
 }
 
 # The write jobs are slower; the odd tables exercise the row-level queries.
-ODD = [name for name in CASES if name not in {"write_save_modes", "write_other_format", "load_daily", "report_from_raw_lines"}]
+ODD = [
+    name
+    for name in CASES
+    if name not in {"write_save_modes", "write_other_format", "load_daily", "report_from_raw_lines", "endpoint_transition_rank"}
+]
 
 
 @pytest.mark.parametrize("name", sorted(CASES))

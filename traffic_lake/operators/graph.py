@@ -80,3 +80,39 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-12,
 def endpoint_transition_rank(requests: DataFrame) -> DataFrame:
     """Endpoints ranked by PageRank over clients' next-endpoint navigation."""
     return pagerank(transition_edges(requests))
+
+
+# Reference SQL (DuckDB, over a view ``requests``): the same edges from a
+# plain per-client window, and 300 power steps in a recursive query (0.85^300
+# is far below the 1e-12 stopping rule).  Every node has a zero-weight link
+# to itself so it appears in each step; the dangling mass is a window sum.
+ENDPOINT_TRANSITION_RANK_SQL = """
+WITH RECURSIVE
+o AS (
+  SELECT endpoint, local_time,
+         lag(endpoint) OVER (PARTITION BY client_ip ORDER BY local_time, endpoint) AS prev_endpoint,
+         lag(local_time) OVER (PARTITION BY client_ip ORDER BY local_time, endpoint) AS prev_time
+  FROM requests WHERE endpoint IS NOT NULL AND local_time IS NOT NULL),
+e AS (SELECT prev_endpoint AS src, endpoint AS dst, count(*) AS w FROM o
+      WHERE prev_endpoint IS NOT NULL AND prev_endpoint <> endpoint AND local_time - prev_time <= INTERVAL 30 MINUTE
+      GROUP BY ALL),
+n AS (SELECT src AS node FROM e UNION SELECT dst FROM e),
+outw AS (SELECT src, sum(w) AS total FROM e GROUP BY src),
+links AS (
+  SELECT e.src, e.dst, e.w / outw.total AS share, false AS is_self, false AS dangling, (SELECT count(*) FROM n) AS cnt
+  FROM e JOIN outw ON e.src = outw.src
+  UNION ALL
+  SELECT n.node, n.node, 0.0, true, outw.total IS NULL, (SELECT count(*) FROM n)
+  FROM n LEFT JOIN outw ON n.node = outw.src),
+pr(step, node, rank) AS (
+  SELECT 0, node, 1.0 / (SELECT count(*) FROM n) FROM n
+  UNION ALL
+  SELECT step + 1, dst, 0.15 / cnt + 0.85 * (sum(contrib) + max(mass) / cnt)
+  FROM (
+    SELECT pr.step, l.dst, l.cnt, pr.rank * l.share AS contrib,
+           sum(CASE WHEN l.is_self AND l.dangling THEN pr.rank ELSE 0 END) OVER () AS mass
+    FROM pr JOIN links l ON pr.node = l.src
+    WHERE pr.step < 300)
+  GROUP BY step, dst, cnt)
+SELECT node AS endpoint, rank FROM pr WHERE step = 300
+"""
