@@ -5,11 +5,10 @@ endpoint) that are at most 30 minutes apart and go to a different endpoint;
 predecessors are found with the time-slice method of ``sessions``, so a
 very busy client never sits in one task.  The rank vector is found by
 power iteration over distributed joins: each step sends every node's rank
-along its out-edges and sums what arrives.  Every step's ranks are
-checkpointed to the shared folder (one row per node), which keeps each
-step's plan small and survives executor loss.  One small aggregate per step
-gives the dangling mass for the next step and the largest change, the
-stopping test.
+along its out-edges and sums what arrives.  Steps are persisted and every
+few steps checkpointed to the shared folder, which keeps the plan small
+and survives executor loss.  One small aggregate per step gives the
+dangling mass for the next step and the largest change, the stopping test.
 """
 
 from __future__ import annotations
@@ -32,12 +31,20 @@ def transition_edges(requests: DataFrame, gap_seconds: int = 1800) -> DataFrame:
     return steps.groupBy(F.col("__prev_key").alias("src"), F.col("endpoint").alias("dst")).agg(F.count(F.lit(1)).alias("weight"))
 
 
-def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-12, max_steps: int = 1000) -> DataFrame:
+def pagerank(
+    edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-12, max_steps: int = 1000, checkpoint_every: int = 10
+) -> DataFrame:
     """PageRank of the weighted graph ``edges`` (src, dst, weight): one row per node, ranks summing to 1.
 
     rank(v) = (1-d)/N + d * (sum over a of rank(a) * w(a,v) / W(a) + D/N), with
     W(a) the out-weight of a and D the rank held by nodes without out-edges.
     Iterates until no rank changes by more than ``tolerance``.
+
+    Each step is one join of the ranks with the links and one aggregate per
+    destination.  Every node also has a zero-weight link to itself, which
+    keeps nodes without in-links and carries each node's old rank to the
+    same row, so a step reads the previous ranks once.  Steps are persisted
+    and checkpointed every ``checkpoint_every`` steps to cut the lineage.
     """
     out_weight = edges.groupBy("src").agg(F.sum("weight").alias("out"))
     nodes = (
@@ -45,32 +52,33 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-12,
         .union(edges.select(F.col("dst").alias("node")))
         .distinct()
         .join(out_weight.withColumnRenamed("src", "node"), "node", "left")
-        .select("node", (F.col("out").isNull()).alias("dangling"))
+        .select("node", F.col("out").isNull().alias("dangling"))
         .checkpoint(eager=True)
     )
     n = nodes.count()
     if n == 0:
         return nodes.select(F.col("node").alias("endpoint"), F.lit(0.0).alias("rank"))
-    share = edges.join(out_weight, "src").select("src", "dst", (F.col("weight") / F.col("out")).alias("p")).checkpoint(eager=True)
+    moves = edges.join(out_weight, "src").select("src", "dst", (F.col("weight") / F.col("out")).alias("p"), F.lit(False).alias("self"))
+    stays = nodes.select(F.col("node").alias("src"), F.col("node").alias("dst"), F.lit(0.0).alias("p"), F.lit(True).alias("self"))
+    links = moves.unionByName(stays).join(nodes.withColumnRenamed("node", "src"), "src").checkpoint(eager=True)
 
-    ranks = nodes.select("node", "dangling", F.lit(1.0 / n).alias("rank"))
+    ranks = nodes.select("node", F.lit(1.0 / n).alias("rank"))
     dangling_mass = nodes.agg(F.count_if("dangling")).first()[0] / n
-    for _ in range(max_steps):
-        arriving = share.join(ranks.select(F.col("node").alias("src"), "rank"), "src").groupBy(F.col("dst").alias("node")).agg(
-            F.sum(F.col("rank") * F.col("p")).alias("arrived")
+    for step in range(1, max_steps + 1):
+        carried = links.join(ranks.withColumnRenamed("node", "src"), "src").groupBy(F.col("dst").alias("node")).agg(
+            F.sum(F.col("rank") * F.col("p")).alias("arrived"),
+            F.max(F.when(F.col("self"), F.col("rank"))).alias("old"),
+            F.max(F.when(F.col("self"), F.col("dangling"))).alias("dangling"),
         )
-        updated = ranks.select("node", "dangling", F.col("rank").alias("old")).join(arriving, "node", "left").select(
-            "node",
-            "dangling",
-            "old",
-            ((1 - damping) / n + damping * (F.coalesce(F.col("arrived"), F.lit(0.0)) + dangling_mass / n)).alias("rank"),
+        updated = carried.select(
+            "node", "old", "dangling", ((1 - damping) / n + damping * (F.col("arrived") + dangling_mass / n)).alias("rank")
         )
-        updated = updated.checkpoint(eager=True)
+        updated = updated.checkpoint(eager=True) if step % checkpoint_every == 0 else updated.persist()
         summary = updated.agg(
             F.max(F.abs(F.col("rank") - F.col("old"))).alias("change"),
             F.sum(F.when(F.col("dangling"), F.col("rank")).otherwise(0.0)).alias("dangling_mass"),
         ).first()
-        ranks = updated.select("node", "dangling", "rank")
+        ranks = updated.select("node", "rank")
         dangling_mass = summary.dangling_mass or 0.0
         if summary.change <= tolerance:
             break
