@@ -116,3 +116,18 @@ def test_independent_of_partition_count(spark):
     one = sorted(map(tuple, daily.daily_summary(requests.coalesce(1)).collect()))
     many = sorted(map(tuple, daily.daily_summary(requests.repartition(13)).collect()))
     assert one == many
+
+
+@pytest.mark.parametrize("name", ["parse_log_lines", "type_requests", "daily_summary", "traffic_report", "daily_hits_trend", "day_over_day_change"])
+def test_independent_of_ansi_mode(spark, name):
+    folder = data_dir("sf0.001")
+    query = getattr(catalog, name)
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    try:
+        spark.conf.set("spark.sql.ansi.enabled", "true")
+        strict = sorted(map(tuple, query(spark, folder).collect()), key=repr)
+        spark.conf.set("spark.sql.ansi.enabled", "false")
+        lenient = sorted(map(tuple, query(spark, folder).collect()), key=repr)
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)
+    assert strict == lenient
