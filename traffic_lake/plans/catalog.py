@@ -284,7 +284,7 @@ def endpoint_transition_rank(spark: SparkSession, folder: str) -> DataFrame:
 
 def bot_client_detection(spark: SparkSession, folder: str) -> DataFrame:
     """Per-client automation signals and a bot flag, from requests and the raw lines' user agents."""
-    return bots.bot_client_detection(requests_table(spark, folder), log_lines_table(spark, folder))
+    return bots.bot_client_detection(requests_table(spark, folder), spread(log_lines_table(spark, folder)))
 
 
 def traffic_forecast(spark: SparkSession, folder: str) -> DataFrame:
