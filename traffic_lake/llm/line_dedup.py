@@ -21,6 +21,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from traffic_lake.llm.common import stored, text_bytes, work_dir
 
@@ -101,9 +102,10 @@ def drop_repeated_lines(
 ) -> DataFrame:
     """Drop each line found in ``min_docs`` documents or more from all of them but the one with the largest id.
 
-    The documents enter the runs in ``batches`` slices.  Returns doc_id, text
-    (the other lines, joined by line feeds), n_lines (before) and n_dropped;
-    one row per document.
+    The documents enter the runs in ``batches`` slices.  Returns one row per
+    row of ``docs`` with all its columns; in text only the other lines stay,
+    joined by line feeds.  n_lines (before) and n_dropped come last, in place
+    of columns of those names.  Documents without an id keep all their lines.
     """
     lines = stored(document_lines(docs, min_chars).withColumn("slice", F.pmod(F.xxhash64("doc_id"), F.lit(batches))), "document-lines")
     runs = LineRuns(docs.sparkSession, fanout)
@@ -111,28 +113,30 @@ def drop_repeated_lines(
         runs.add(lines.where(F.col("slice") == number))
     repeated = runs.known().where(F.col("n_docs") >= min_docs)
     found = lines.join(repeated, "line_hash").where(F.col("doc_id") != F.col("last_doc"))
-    marks = found.groupBy("doc_id").agg(F.collect_list("line_hash").alias("drop"))
+    marks = found.groupBy("doc_id").agg(F.collect_list("line_hash").alias("_repeated"))
 
     def clean(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts, n_lines, n_dropped = [], [], []
-            for text, drop in zip(text_bytes(batch), batch.column("drop").to_pylist()):
+            for text, repeated in zip(text_bytes(batch), batch.column("_repeated").to_pylist()):
                 own = text.split(b"\n")
                 n_lines.append(len(own))
-                if drop:
-                    gone = set(drop)
+                if repeated:
+                    gone = set(repeated)
                     own = [line for line in own if line_hash(line, min_chars) not in gone]
                     text = b"\n".join(own)
                 n_dropped.append(n_lines[-1] - len(own))
                 texts.append(text)
-            columns = [batch.column("doc_id"), pa.array(texts, pa.binary()).cast(pa.string()), pa.array(n_lines, pa.int64()), pa.array(n_dropped, pa.int64())]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "text", "n_lines", "n_dropped"])
+            new = {"text": pa.array(texts, pa.binary()).cast(pa.string()), "n_lines": pa.array(n_lines, pa.int64()), "n_dropped": pa.array(n_dropped, pa.int64())}
+            yield pa.RecordBatch.from_arrays([new[c] if c in new else batch.column(c) for c in names], names)
 
-    marked = docs.select("doc_id", "text").join(marks, "doc_id", "left")
-    return marked.mapInArrow(clean, "doc_id long, text string, n_lines long, n_dropped long")
+    plain = docs.drop("n_lines", "n_dropped")
+    names = [*plain.columns, "n_lines", "n_dropped"]
+    schema = StructType([*plain.schema.fields, StructField("n_lines", LongType()), StructField("n_dropped", LongType())])
+    return plain.join(marks, "doc_id", "left").mapInArrow(clean, schema)
 
 
 def line_digests(docs: DataFrame) -> DataFrame:
     """Per document: n_lines, n_dropped and the SHA-256 of the text that stays."""
-    cleaned = drop_repeated_lines(docs)
+    cleaned = drop_repeated_lines(docs.select("doc_id", "text"))
     return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))

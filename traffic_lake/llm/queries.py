@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from traffic_lake.llm import line_dedup, packing, resharding, simhash
+from traffic_lake.llm import line_dedup, packing, quality_rules, resharding, simhash, suffix_dedup, surrogates
 from traffic_lake.sources.tables import table_path
 
 
@@ -33,3 +33,22 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
     """New shard and slot of every document."""
     return resharding.balanced_shards(_documents(spark, folder))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What stays of every document without the passages that earlier documents hold."""
+    return suffix_dedup.repeat_digests(_documents(spark, folder))
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Word counts of every document and whether the quality rules keep it."""
+    return quality_rules.quality_table(_documents(spark, folder), spark.read.parquet(table_path(folder, "labels")))
+
+
+def documents_without_private_data(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents with surrogates for personal data.
+
+    The session setting ``traffic_lake.surrogate.key`` holds the secret key; without it, surrogates are predictable.
+    """
+    key = spark.conf.get("traffic_lake.surrogate.key", "unset")
+    return surrogates.replace_private_data(_documents(spark, folder), key)
