@@ -64,16 +64,15 @@ class Chunk:
             grams ^= plain[at : at + len(grams)]
             grams *= _ODD
             grams ^= grams >> np.uint64(29)
-        # The smallest hash wins, the first of equal ones: the place breaks ties in the low bits.
         least, step = grams.copy(), 1
         while step < window:
             more = min(step, window - step)
             least = np.minimum(least[:-more], least[more:])
             step += more
         starts = np.arange(len(least))
-        owner = np.searchsorted(self.bounds, starts, side="right") - 1
-        inside = starts + length <= self.bounds[owner + 1]
-        # Place of each window's minimum: carried on while it stays inside, found anew where the minimum changes.
+        sizes = np.diff(self.bounds)
+        owner = np.repeat(np.arange(len(sizes)), sizes)[: len(starts)]
+        inside = starts + length <= np.repeat(self.bounds[1:], sizes)[: len(starts)]
         place = _first_places(grams, least, window)
         starts, place, owner = starts[inside], place[inside], owner[inside]
         new = np.flatnonzero(np.r_[True, (place[1:] != place[:-1]) | (owner[1:] != owner[:-1])]) if len(starts) else np.empty(0, np.int64)
@@ -89,13 +88,14 @@ def _first_places(grams: np.ndarray, least: np.ndarray, window: int) -> np.ndarr
         more = min(step, window - step)
         top = np.maximum(top[:-more], top[more:])
         step += more
-    places = np.flatnonzero(grams == top)
-    found = np.searchsorted(places, np.arange(len(least)))
-    while True:
-        wrong = np.flatnonzero(grams[places[found]] != least)
-        if not len(wrong):
-            return places[found]
+    chosen = grams == top
+    places = np.flatnonzero(chosen)
+    found = (np.cumsum(chosen) - chosen)[: len(least)]  # the next place at or after each window's start
+    wrong = np.flatnonzero(grams[places[found]] != least)
+    while len(wrong):
         found[wrong] += 1
+        wrong = wrong[grams[places[found[wrong]]] != least[wrong]]
+    return places[found]
 
 
 def suffix_keys(chunk: Chunk, place: np.ndarray, first: np.ndarray, last: np.ndarray, length: int) -> np.ndarray:
