@@ -5,8 +5,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from traffic_lake.llm import line_dedup, packing, quality_rules, resharding, simhash, suffix_dedup, surrogates
+from traffic_lake.llm import line_dedup, neighbours, packing, quality_rules, resharding, segmentation, simhash, suffix_dedup, surrogates, wrappers
 from traffic_lake.sources.tables import table_path
 
 
@@ -52,3 +53,19 @@ def documents_without_private_data(spark: SparkSession, folder: str) -> DataFram
     """
     key = spark.conf.get("traffic_lake.surrogate.key", "unset")
     return surrogates.replace_private_data(_documents(spark, folder), key)
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every web page."""
+    return wrappers.extract_main_text(spark.read.parquet(table_path(folder, "pages")))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest neighbours of every fiftieth vector, among all vectors."""
+    return neighbours.nearest(spark.read.parquet(table_path(folder, "embeddings")), F.col("vec_id") % 50 == 0)
+
+
+def sampled_segmentations(spark: SparkSession, folder: str) -> DataFrame:
+    """Three sampled segmentations of every conversation turn; the model lies in ``$TOKENIZER_DIR``."""
+    turns = spark.read.parquet(table_path(folder, "conversations"))
+    return segmentation.sample_segmentations(turns, ["conv_id", "turn"], os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
