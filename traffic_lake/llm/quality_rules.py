@@ -133,7 +133,8 @@ def judge(docs: DataFrame, labels: DataFrame, stratum: str = "lang", risk: float
     narrow = stored(scored.select("doc_id", stratum, *[c for c in scored.columns if c not in docs.columns]), "document-counts")
     failed = F.expr(f"n_words < {MIN_WORDS} or 100 * n_repeat_words > {MAX_REPEATED_PERCENT} * n_words")
     rules = cutoffs(narrow.where(~failed), labels, stratum, risk, doubt).groupBy("stratum").pivot("rule", list(SCORES)).agg(F.first("cutoff"))
-    judged = narrow.join(rules, F.col(stratum) == F.col("stratum"), "left")
+    # A stratum has a rule only if hundreds of its labels prove it, so the table of rules is small.
+    judged = narrow.join(F.broadcast(rules), F.col(stratum) == F.col("stratum"), "left")
     beyond = F.lit(False)
     for rule, score in SCORES.items():
         beyond = beyond | F.coalesce(F.ceil(F.expr(score) * STEPS) > F.round(F.col(rule) * STEPS), F.lit(False))
