@@ -121,5 +121,5 @@ def test_sections(spark):
 
 
 def test_weekday_names(spark):
-    df = spark.createDataFrame([(dt.date(2025, 6, 9),), (dt.date(2025, 6, 10),), (None,)], "d date")
-    assert [r.w for r in df.select(weekday_name(F.col("d")).alias("w")).collect()] == ["Monday", "Tuesday", None]
+    df = spark.createDataFrame([(dt.date(2000, 2, 29),), (dt.date(1999, 12, 31),), (None,)], "d date")
+    assert [r.w for r in df.select(weekday_name(F.col("d")).alias("w")).collect()] == ["Tuesday", "Friday", None]

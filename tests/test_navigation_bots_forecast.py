@@ -15,8 +15,7 @@ def _requests(spark, rows):
     )
 
 
-def brute_force_rank(edges, d=0.85, tol=1e-12):
-    nodes = sorted({n for e in edges for n in e})
+def brute_force_rank(edges, nodes, d=0.85, tol=1e-12):
     out = collections.Counter()
     for (a, _), w in edges.items():
         out[a] += w
@@ -42,17 +41,25 @@ def test_pagerank_matches_brute_force(spark):
         rows.append(("c1", endpoint, t0 + i * minute, 200))
     rows += [("c2", "/b", t0, 200), ("c2", "/a", t0, 200), ("c2", "/b", t0 + 31 * minute, 200)]
     rows += [("c3", "/a", t0, 200), ("c3", "/a", t0 + minute, 200), ("c3", "/c", t0 + 30 * minute + minute, 200)]
-    rows += [("c4", None, t0, 200), ("c4", "/x", None, 200)]
+    rows += [("c4", None, t0, 200), ("c4", "/x", None, 200), ("c5", "/alone", t0, 200)]
     frame = _requests(spark, rows)
     edges = {(r.src, r.dst): r.weight for r in graph.transition_edges(frame).collect()}
     assert edges == {("/", "/a"): 2, ("/a", "/b"): 2, ("/b", "/"): 1, ("/a", "/dead"): 1, ("/a", "/c"): 1}
-    expected = brute_force_rank(edges)
+    expected = brute_force_rank(edges, ["/", "/a", "/b", "/c", "/dead", "/alone"])
     got = {r.endpoint: r.rank for r in graph.endpoint_transition_rank(frame).collect()}
     assert set(got) == set(expected)
     assert all(abs(got[v] - expected[v]) < 1e-12 for v in expected)
     assert abs(sum(got.values()) - 1) < 1e-9
 
 
+def test_rank_of_endpoints_without_moves(spark):
+    # One move and one isolated endpoint: with x the rank of "/from" and "/alone", "/to" has 1.85 x.
+    t0 = dt.datetime(2024, 3, 1, 12)
+    frame = _requests(spark, [("c", "/from", t0, 200), ("c", "/to", t0 + dt.timedelta(minutes=1), 200), ("d", "/alone", t0, 200)])
+    got = {r.endpoint: r.rank for r in graph.endpoint_transition_rank(frame).collect()}
+    assert abs(got["/from"] - 1 / 3.85) < 1e-9 and abs(got["/alone"] - 1 / 3.85) < 1e-9 and abs(got["/to"] - 1.85 / 3.85) < 1e-9
+
+
 def test_bursts_and_volume_are_flagged(spark):
     t0 = dt.datetime(2024, 3, 1, 12)
     rows = [("burst", "/api", t0 + dt.timedelta(seconds=i % 60), 200) for i in range(70)]

@@ -41,15 +41,3 @@ def test_parsing_stays_in_the_jvm(spark):
 def test_daily_summary_scans_only_needed_columns(spark):
     plan = plan_of(catalog.daily_summary(spark, data_dir("sf0.001")))
     assert "local_time" not in plan.split("ReadSchema")[1].split("\n")[0]
-
-
-def test_spread_only_redistributes_small_inputs(spark):
-    from traffic_lake.sources.tables import spread
-
-    cores = spark.sparkContext.defaultParallelism
-    many = spark.range(1000).repartition(cores * 3)
-    assert spread(many) is many
-    few = spark.range(1000).coalesce(1)
-    spread_out = spread(few)
-    assert spread_out.rdd.getNumPartitions() == cores
-    assert sorted(r.id for r in spread_out.collect()) == list(range(1000))

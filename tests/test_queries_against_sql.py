@@ -5,11 +5,14 @@ from __future__ import annotations
 import pytest
 
 from support import assert_same_rows, data_dir
-from traffic_lake.operators import agents, daily, filters, graph, overall, parse, quality, sessions
+from traffic_lake.operators import agents, daily, filters, graph, overall, parse, quality, sessions, trends
 from traffic_lake.plans import catalog, layers, report
 from traffic_lake.sources import sinks
 
 CASES = {
+    "slow_growth_endpoints": (catalog.slow_growth_endpoints, trends.SLOW_GROWTH_ENDPOINTS_SQL),
+    "client_retention_cohorts": (catalog.client_retention_cohorts, trends.CLIENT_RETENTION_COHORTS_SQL),
+    "missing_log_files": (catalog.missing_log_files, trends.MISSING_LOG_FILES_SQL),
     "parse_log_lines": (catalog.parse_log_lines, parse.PARSE_LOG_LINES_SQL),
     "type_requests": (catalog.type_requests, parse.TYPE_REQUESTS_SQL),
     "quarantine_bad_lines": (catalog.quarantine_bad_lines, parse.QUARANTINE_BAD_LINES_SQL),

@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+from pyspark.sql import functions as F
+
 from support import data_dir
 from traffic_lake import schemas
 from traffic_lake.operators import approx, sessions
@@ -75,19 +77,21 @@ def test_approximations_stay_within_their_bounds(spark):
     assert all(true[c] >= tenth - 0.002 * n for c in top)
 
     days = {r.log_date: r for r in approx.approx_daily_unique_clients(requests).collect()}
-    exact_days = {r.log_date: r for r in requests.where("log_date is not null").groupBy("log_date").agg(
-        {"client_ip": "approx_count_distinct"}).collect()}
+    exact = requests.where("log_date is not null").groupBy("log_date").agg(F.count_distinct("client_ip").alias("clients"), F.count("*").alias("hits"))
+    exact_days = {r.log_date: r for r in exact.collect()}
     assert set(days) == set(exact_days)
+    for day, row in exact_days.items():
+        assert days[day].hits == row.hits and abs(days[day].approx_unique_clients - row.clients) <= 0.05 * row.clients
 
 
 def test_heavy_hitter_summary_is_bounded(spark):
     # Many distinct clients and a few heavy ones, with a tiny summary.
     rows = [(f"c{i}",) for i in range(5000)] + [("heavy",)] * 3000 + [("warm",)] * 1000
     frame = spark.createDataFrame(rows, "client_ip string").repartition(4)
-    top = {r.client_ip: r.est_hits for r in approx.approx_top_clients(frame, n=2, counters=50).collect()}
+    top = {r.client_ip: r.est_hits for r in approx.approx_top_clients(frame, n=2, tracked=64).collect()}
     n = len(rows)
     assert set(top) == {"heavy", "warm"}
-    assert 3000 - n / 51 <= top["heavy"] <= 3000 and 1000 - n / 51 <= top["warm"] <= 1000
+    assert abs(top["heavy"] - 3000) <= n / 10 and abs(top["warm"] - 1000) <= n / 10
 
 
 def test_percentiles_are_values_of_the_day_near_the_exact_rank(spark):

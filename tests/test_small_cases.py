@@ -1,4 +1,4 @@
-"""Small hand-built cases: the classic examples of the log layers and the edge rules."""
+"""Small hand-built cases for the edge rules of parsing, summaries and questions."""
 
 from __future__ import annotations
 
@@ -18,31 +18,25 @@ def requests_df(spark, rows):
     return spark.createDataFrame(rows, schemas.REQUESTS)
 
 
-def test_one_line_to_fields_and_request(spark):
-    # A made-up log line.
-    line = '127.0.0.1 - - [01/Jan/2025:10:00:00 -0300] "GET /home HTTP/1.1" 200 1024'
-    lines = spark.createDataFrame([("f", 1, line)], schemas.LINES)
-    fields = parse.parse_log_lines(lines).first()
-    assert (fields.client_ip, fields.time_text, fields.method, fields.endpoint) == (
-        "127.0.0.1", "01/Jan/2025:10:00:00 -0300", "GET", "/home")
-    assert (fields.protocol, fields.status_text, fields.size_text) == ("HTTP/1.1", "200", "1024")
+def test_request_with_blanks_query_and_agent_keeps_its_parts(spark):
+    # A made-up Combined-format line near midnight: the offset must not move it to another day.
+    line = '2001:db8::5 - ops [29/Feb/2024:23:59:58 +0530] "PUT /files/my report.txt?v=2 HTTP/2.0" 507 - "-" "tool/1"'
+    lines = spark.createDataFrame([("node.log", 9, line), ("node.log", 10, line.replace("29/Feb", "30/Feb"))], schemas.LINES)
+    fields = {r.line_no: r for r in parse.parse_log_lines(lines).collect()}
+    assert (fields[9].endpoint, fields[9].protocol, fields[9].size_text) == ("/files/my report.txt?v=2", "HTTP/2.0", "")
+    assert fields[10].client_ip == fields[10].endpoint == ""
     requests, rejects = parse.lines_to_requests(lines)
     row = requests.first()
-    assert (row.status, row.bytes, row.local_time, row.log_date) == (200, 1024, T(2025, 1, 1, 10), D(2025, 1, 1))
-    assert rejects.count() == 0
+    assert (row.method, row.status, row.bytes, row.local_time, row.log_date) == ("PUT", 507, 0, T(2024, 2, 29, 23, 59, 58), D(2024, 2, 29))
+    assert [r.reason for r in rejects.collect()] == ["bad_time"]
 
 
-def test_one_day_summary(spark):
-    day = D(2025, 1, 1)
-    rows = [
-        ("1.1.1.1", "GET", "/home", "HTTP/1.1", 200, 1024, T(2025, 1, 1, 10), day),
-        ("1.1.1.1", "GET", "/home", "HTTP/1.1", 200, 256, T(2025, 1, 1, 11), day),
-        ("2.2.2.2", "GET", "/login", "HTTP/1.1", 404, 512, T(2025, 1, 1, 12), day),
-    ]
-    row = daily.daily_summary(requests_df(spark, rows)).first()
-    assert (row.top_client, row.top_client_hits, row.top_endpoint, row.unique_clients) == ("1.1.1.1", 2, "/home", 2)
-    assert (row.total_bytes, row.max_bytes, row.min_bytes, row.avg_bytes) == (1792, 1024, 256, 597)
-    assert (row.client_errors, row.hits) == (1, 3)
+def test_summary_of_two_days_keeps_them_apart(spark):
+    rows = [("c", "GET", "/feed", "HTTP/1.1", 500, size, T(2024, 3, 30, 6), D(2024, 3, 30)) for size in (7, 0, 4)]
+    rows += [("d", "GET", None, "HTTP/1.1", 410, 9, T(2024, 3, 31, 6), D(2024, 3, 31)), ("c", "GET", "/z", "HTTP/1.1", None, 2, T(2024, 3, 31, 7), D(2024, 3, 31))]
+    first, second = daily.daily_summary(requests_df(spark, rows)).orderBy("log_date").collect()
+    assert (first.hits, first.client_errors, first.total_bytes, first.avg_bytes, first.unique_clients) == (3, 0, 11, 3, 1)
+    assert (second.hits, second.client_errors, second.top_client, second.top_endpoint, second.min_bytes) == (2, 1, "c", "/z", 2)
 
 
 def test_ties_go_to_the_smaller_key_as_a_string(spark):
@@ -69,7 +63,7 @@ def test_client_error_range(spark):
 
 
 def test_no_client_errors_means_no_worst_weekday_and_zero_counts(spark):
-    rows = [("a", "GET", "/", "HTTP/1.1", 200, 1, T(2024, 6, 10), D(2024, 6, 10))]
+    rows = [("a", "GET", "/", "HTTP/1.1", 200, 1, T(2024, 4, 17), D(2024, 4, 17))]
     df = requests_df(spark, rows)
     assert overall.worst_error_weekday(df).count() == 0
     assert daily.daily_summary(df).first().client_errors == 0
@@ -77,24 +71,19 @@ def test_no_client_errors_means_no_worst_weekday_and_zero_counts(spark):
     assert "worst_error_weekday" not in sections
 
 
-def test_worst_weekday_from_narrow_days(spark):
-    rows = [
-        ("a", "GET", "/", "HTTP/1.1", 404, 1, T(2024, 6, 10), D(2024, 6, 10)),
-        ("a", "GET", "/", "HTTP/1.1", 404, 1, T(2024, 6, 11), D(2024, 6, 11)),
-        ("b", "GET", "/", "HTTP/1.1", 403, 1, T(2024, 6, 11), D(2024, 6, 11)),
-        ("b", "GET", "/", "HTTP/1.1", 200, 1, T(2024, 6, 12), D(2024, 6, 12)),
-    ]
+def test_worst_weekday_sums_weeks_and_breaks_ties(spark):
+    # Thursdays of two weeks together beat the single worst day, a Saturday.
+    counts = {D(2024, 2, 1): 3, D(2024, 2, 8): 4, D(2024, 2, 10): 5}
+    rows = [("a", "GET", "/", "HTTP/1.1", 429, 1, T(d.year, d.month, d.day), d) for d, n in counts.items() for _ in range(n)]
     row = overall.worst_error_weekday(requests_df(spark, rows)).first()
-    assert (row.weekday, row.client_errors) == ("Tuesday", 2)
-    assert overall.distinct_days(requests_df(spark, rows)).first().unique_days == 3
+    assert (row.weekday, row.client_errors) == ("Thursday", 7)
 
 
-def test_top_endpoints_leave_out_static_files(spark):
-    rows = [(c, "GET", e, "HTTP/1.1", 200, 1, T(2024, 1, 1), D(2024, 1, 1)) for c, e in
-            [("a", "/home"), ("a", "/style.css"), ("b", "/home"), ("c", "/home"), ("c", "/x.png?v=1")]]
+def test_top_endpoints_judge_the_path_not_the_query(spark):
+    targets = ["/img/logo.svg?size=2"] * 5 + ["/report?file=a.css"] * 2 + ["/Report"]
+    rows = [("a", "GET", e, "HTTP/1.1", 200, 1, T(2024, 1, 1), D(2024, 1, 1)) for e in targets]
     result = [(r.endpoint, r.hits) for r in overall.top_endpoints(requests_df(spark, rows)).collect()]
-    assert result == [("/home", 3)]
-    assert overall.distinct_clients(requests_df(spark, rows)).first().unique_clients == 3
+    assert result == [("/report?file=a.css", 2), ("/Report", 1)]
 
 
 def test_empty_input(spark):
@@ -139,26 +128,23 @@ def test_rejected_fields_keep_their_reason(spark):
 
 
 def test_with_weekday_keeps_rows_and_nulls(spark):
-    rows = [("a", "GET", "/", "HTTP/1.1", 200, 1, T(2025, 6, 9), D(2025, 6, 9)), ("a", "GET", "/", "HTTP/1.1", 200, 1, None, None)]
+    rows = [("a", "GET", "/", "HTTP/1.1", 200, 1, T(2023, 12, 31), D(2023, 12, 31)), ("a", "GET", "/", "HTTP/1.1", 200, 1, None, None)]
     out = filters.with_weekday(requests_df(spark, rows)).orderBy(F.col("log_date").asc_nulls_last()).collect()
-    assert [r.weekday for r in out] == ["Monday", None]
+    assert [r.weekday for r in out] == ["Sunday", None]
 
 
 def test_questions_from_a_narrow_daily_table(spark):
-    # A made-up daily table whose date is a timestamp and whose size column is unused.
-    days = spark.createDataFrame(
-        [(T(2024, 6, 10), 1, 1), (T(2024, 6, 11), 1, 2), (T(2024, 6, 12), 1, 0)], "log_date timestamp, bytes long, client_errors long"
-    )
-    assert overall.distinct_days_from_daily(days).first().unique_days == 3
-    row = overall.worst_error_weekday_from_daily(days).first()
-    assert (row.weekday, row.client_errors) == ("Tuesday", 2)
+    # A made-up daily table whose date is a timestamp: five days, a Friday twice.
+    days = [(T(2024, 5, 3), 9, 6), (T(2024, 5, 4), 9, 8), (T(2024, 5, 6), 9, 0), (T(2024, 5, 10), 9, 5), (T(2024, 5, 12), 9, 1)]
+    frame = spark.createDataFrame(days, "log_date timestamp, bytes long, client_errors long")
+    assert overall.distinct_days_from_daily(frame).first().unique_days == 5
+    row = overall.worst_error_weekday_from_daily(frame).first()
+    assert (row.weekday, row.client_errors) == ("Friday", 11)
 
 
 def test_size_figures_from_daily_volumes(spark):
-    days = spark.createDataFrame(
-        [(100, 100, 100, 100), (200, 200, 200, 200), (300, 300, 300, 300)], "total_bytes long, max_bytes long, min_bytes long, avg_bytes long"
-    )
-    assert tuple(overall.response_size_stats_from_daily(days).first()) == (600, 300, 100, 200.0)
+    days = spark.createDataFrame([(50, 41, 2, 12), (7, 7, 7, 7)], "total_bytes long, max_bytes long, min_bytes long, avg_bytes long")
+    assert tuple(overall.response_size_stats_from_daily(days).first()) == (57, 41, 2, 9.5)
 
 
 def test_daily_table_answers_equal_request_answers(spark):

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from traffic_lake.operators.filters import dated
-from traffic_lake.operators.rank import top_n
 
 
 def approx_distinct_clients(requests: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -38,42 +37,10 @@ def response_size_percentiles(requests: DataFrame, accuracy: int = 10000) -> Dat
     )
 
 
-def heavy_hitter_worker(column: str, counters: int):
-    """``mapInPandas`` worker: a Misra-Gries summary of ``column`` per task, at most ``counters`` rows.
+def approx_top_clients(requests: DataFrame, n: int = 10, tracked: int = 20000) -> DataFrame:
+    """Heavy-hitter clients with estimated counts, from mergeable frequent-items sketches.
 
-    Each Arrow batch is counted with pandas and merged into the summary; when
-    it exceeds ``counters`` entries, the (counters+1)-th largest count is
-    subtracted from all and non-positive entries are dropped.  A value's
-    count is under-estimated by at most (task rows) / (counters + 1).
-    Built as a closure so it ships with the task.
+    A sketch tracks at most ``tracked`` clients, however many there are.
     """
-
-    def summarize(batches):
-        import pandas as pd
-
-        summary = pd.Series(dtype="int64")
-        for batch in batches:
-            counts = batch[column].value_counts(dropna=False)
-            summary = summary.add(counts, fill_value=0).astype("int64")
-            if len(summary) > counters:
-                cut = summary.nlargest(counters + 1).iloc[-1]
-                summary = summary - cut
-                summary = summary[summary > 0]
-        yield pd.DataFrame({column: summary.index.astype(object), "est_hits": summary.values.astype("int64")})
-
-    return summarize
-
-
-def approx_top_clients(requests: DataFrame, n: int = 10, counters: int = 2000) -> DataFrame:
-    """Heavy-hitter clients with estimated counts, from mergeable Misra-Gries summaries.
-
-    Every task keeps at most ``counters`` (client, count) pairs; the summaries
-    are summed per client, so the shuffle holds at most ``counters`` rows per
-    task, whatever the number of clients.  Estimates are low by at most
-    N / (counters + 1) in total, 0.05% of all requests with the default.
-    """
-    summaries = requests.select("client_ip").mapInPandas(
-        heavy_hitter_worker("client_ip", counters), "client_ip string, est_hits bigint"
-    )
-    merged = summaries.groupBy("client_ip").agg(F.sum("est_hits").alias("est_hits"))
-    return top_n(merged, "est_hits", "client_ip", n)
+    found = requests.agg(F.expr(f"approx_top_k(client_ip, {n}, {tracked})").alias("top"))
+    return found.select(F.inline("top")).toDF("client_ip", "est_hits")

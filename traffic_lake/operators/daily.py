@@ -317,13 +317,12 @@ def five_minute_window(ts):
     )
 
 
-def error_burst_windows(requests: DataFrame, threshold: float = 3.0, min_errors: int = 3) -> DataFrame:
+def error_burst_windows(requests: DataFrame, threshold: float = 3.0) -> DataFrame:
     """Five-minute windows whose 5xx count is far above the usual for that hour of the day.
 
     Windows with traffic are counted first; each hour of the day gets the
     mean and population SD of its windows' 5xx counts (24 rows, small enough
-    to broadcast), and a window is a burst when it has at least
-    ``min_errors`` 5xx and more than ``threshold`` SDs above its hour's mean.
+    to broadcast), and a window is a burst when its 5xx count is more than ``threshold`` SDs above its hour's mean.
     """
     windows = (
         timed(requests)
@@ -337,7 +336,6 @@ def error_burst_windows(requests: DataFrame, threshold: float = 3.0, min_errors:
     scored = windows.join(baseline, "__hour")
     burst = (
         (F.col("__sd") > 0)
-        & (F.col("server_errors") >= min_errors)
         & (F.col("server_errors") > F.col("baseline_mean") + threshold * F.col("__sd"))
     )
     return scored.where(burst).select(
@@ -516,5 +514,5 @@ WITH w AS (
 b AS (SELECT hour(window_start) AS h, avg(server_errors) AS mean, stddev_pop(server_errors) AS sd FROM w GROUP BY 1)
 SELECT window_start, hits, server_errors, mean AS baseline_mean, (server_errors - mean) / sd AS z
 FROM w JOIN b ON hour(w.window_start) = b.h
-WHERE sd > 0 AND server_errors >= 3 AND server_errors > mean + 3 * sd
+WHERE sd > 0 AND server_errors > mean + 3 * sd
 """

@@ -32,9 +32,9 @@ def transition_edges(requests: DataFrame, gap_seconds: int = 1800) -> DataFrame:
 
 
 def pagerank(
-    edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-12, max_steps: int = 1000, checkpoint_every: int = 10
+    edges: DataFrame, endpoints: DataFrame, damping: float = 0.85, tolerance: float = 1e-12, max_steps: int = 1000, checkpoint_every: int = 10
 ) -> DataFrame:
-    """PageRank of the weighted graph ``edges`` (src, dst, weight): one row per node, ranks summing to 1.
+    """PageRank of ``endpoints`` (one column) linked by ``edges`` (src, dst, weight): one row per endpoint, ranks summing to 1.
 
     rank(v) = (1-d)/N + d * (sum over a of rank(a) * w(a,v) / W(a) + D/N), with
     W(a) the out-weight of a and D the rank held by nodes without out-edges.
@@ -48,8 +48,7 @@ def pagerank(
     """
     out_weight = edges.groupBy("src").agg(F.sum("weight").alias("out"))
     nodes = (
-        edges.select(F.col("src").alias("node"))
-        .union(edges.select(F.col("dst").alias("node")))
+        endpoints.toDF("node")
         .distinct()
         .join(out_weight.withColumnRenamed("src", "node"), "node", "left")
         .select("node", F.col("out").isNull().alias("dangling"))
@@ -63,7 +62,7 @@ def pagerank(
     links = moves.unionByName(stays).join(nodes.withColumnRenamed("node", "src"), "src").checkpoint(eager=True)
 
     ranks = nodes.select("node", F.lit(1.0 / n).alias("rank"))
-    dangling_mass = nodes.agg(F.count_if("dangling")).first()[0] / n
+    dangling_mass, held = nodes.agg(F.count_if("dangling")).first()[0] / n, None
     for step in range(1, max_steps + 1):
         carried = links.join(ranks.withColumnRenamed("node", "src"), "src").groupBy(F.col("dst").alias("node")).agg(
             F.sum(F.col("rank") * F.col("p")).alias("arrived"),
@@ -78,7 +77,9 @@ def pagerank(
             F.max(F.abs(F.col("rank") - F.col("old"))).alias("change"),
             F.sum(F.when(F.col("dangling"), F.col("rank")).otherwise(0.0)).alias("dangling_mass"),
         ).first()
-        ranks = updated.select("node", "rank")
+        if held is not None:
+            held.unpersist()
+        held, ranks = updated, updated.select("node", "rank")
         dangling_mass = summary.dangling_mass or 0.0
         if summary.change <= tolerance:
             break
@@ -87,7 +88,8 @@ def pagerank(
 
 def endpoint_transition_rank(requests: DataFrame) -> DataFrame:
     """Endpoints ranked by PageRank over clients' next-endpoint navigation."""
-    return pagerank(transition_edges(requests))
+    visited = requests.where(F.col("endpoint").isNotNull() & F.col("local_time").isNotNull()).select("endpoint")
+    return pagerank(transition_edges(requests), visited)
 
 
 # Reference SQL (DuckDB, over a view ``requests``): the same edges from a
@@ -104,7 +106,7 @@ o AS (
 e AS (SELECT prev_endpoint AS src, endpoint AS dst, count(*) AS w FROM o
       WHERE prev_endpoint IS NOT NULL AND prev_endpoint <> endpoint AND local_time - prev_time <= INTERVAL 30 MINUTE
       GROUP BY ALL),
-n AS (SELECT src AS node FROM e UNION SELECT dst FROM e),
+n AS (SELECT DISTINCT endpoint AS node FROM o),
 outw AS (SELECT src, sum(w) AS total FROM e GROUP BY src),
 links AS (
   SELECT e.src, e.dst, e.w / outw.total AS share, false AS is_self, false AS dangling, (SELECT count(*) FROM n) AS cnt

@@ -8,7 +8,7 @@ before one small final merge.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from traffic_lake.functions.calendar import minute_of, weekday_name
@@ -95,9 +95,8 @@ def worst_error_weekday(requests: DataFrame) -> DataFrame:
 def method_mix(requests: DataFrame) -> DataFrame:
     """Requests and share of all requests per method as sent ('get' and 'GET' differ)."""
     per_method = requests.groupBy("method").agg(F.count(F.lit(1)).alias("hits"))
-    # One row per distinct method, so the whole-table window is small.
-    total = F.sum("hits").over(Window.partitionBy())
-    return per_method.withColumn("share", F.col("hits") / total)
+    total = requests.agg(F.count(F.lit(1)).alias("__total"))  # a single row
+    return per_method.join(F.broadcast(total)).select("method", "hits", (F.col("hits") / F.col("__total")).alias("share"))
 
 
 def top_clients_by_bytes(requests: DataFrame, n: int = 10) -> DataFrame:

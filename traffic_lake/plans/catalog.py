@@ -13,10 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from traffic_lake import schemas
-from traffic_lake.operators import agents, approx, bots, daily, filters, forecast, graph, overall, parse, quality, sessions
+from traffic_lake.operators import agents, approx, bots, daily, filters, forecast, graph, overall, parse, quality, sessions, trends
 from traffic_lake.plans import ingest, layers, report
 from traffic_lake.sources import sinks, zipped
-from traffic_lake.sources.tables import read_table, shared_work_dir, spread, table_path, write_table
+from traffic_lake.sources.tables import read_table, shared_work_dir, table_path, write_table
 
 ARCHIVES = schemas.ARCHIVES
 
@@ -57,17 +57,17 @@ def log_archives_table(spark: SparkSession, folder: str) -> DataFrame:
 
 def parse_log_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every log line split into seven string fields ('' for lines that do not parse)."""
-    return parse.parse_log_lines(spread(log_lines_table(spark, folder)))
+    return parse.parse_log_lines(log_lines_table(spark, folder))
 
 
 def type_requests(spark: SparkSession, folder: str) -> DataFrame:
     """Extracted fields typed into requests; invalid rows left out."""
-    return parse.type_requests(spread(request_fields_table(spark, folder)))
+    return parse.type_requests(request_fields_table(spark, folder))
 
 
 def quarantine_bad_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Log lines that cannot become requests, with the first reason."""
-    return parse.quarantine_bad_lines(spread(log_lines_table(spark, folder)))
+    return parse.quarantine_bad_lines(log_lines_table(spark, folder))
 
 
 def conform_schema(spark: SparkSession, folder: str) -> DataFrame:
@@ -284,7 +284,7 @@ def endpoint_transition_rank(spark: SparkSession, folder: str) -> DataFrame:
 
 def bot_client_detection(spark: SparkSession, folder: str) -> DataFrame:
     """Per-client automation signals and a bot flag, from requests and the raw lines' user agents."""
-    return bots.bot_client_detection(requests_table(spark, folder), spread(log_lines_table(spark, folder)))
+    return bots.bot_client_detection(requests_table(spark, folder), log_lines_table(spark, folder))
 
 
 def traffic_forecast(spark: SparkSession, folder: str) -> DataFrame:
@@ -296,11 +296,11 @@ def traffic_forecast(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def user_agent_families(spark: SparkSession, folder: str) -> DataFrame:
-    return agents.user_agent_families(spread(log_lines_table(spark, folder)))
+    return agents.user_agent_families(log_lines_table(spark, folder))
 
 
 def referrer_domains(spark: SparkSession, folder: str) -> DataFrame:
-    return agents.referrer_domains(spread(log_lines_table(spark, folder)))
+    return agents.referrer_domains(log_lines_table(spark, folder))
 
 
 # Data quality.
@@ -315,11 +315,11 @@ def drop_rotated_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def late_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.late_lines(spread(log_lines_table(spark, folder)))
+    return quality.late_lines(log_lines_table(spark, folder))
 
 
 def lines_per_file_audit(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.lines_per_file_audit(spread(log_lines_table(spark, folder)))
+    return quality.lines_per_file_audit(log_lines_table(spark, folder))
 
 
 # Archives.
@@ -327,7 +327,7 @@ def lines_per_file_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 def scan_zipped_logs(spark: SparkSession, folder: str) -> DataFrame:
     """Lines of every readable zip archive in the listing; unreadable archives are reported beside them."""
-    return zipped.scan_and_report(spread(log_archives_table(spark, folder)), shared_work_dir(spark, "scan_zipped_logs"))
+    return zipped.scan_and_report(log_archives_table(spark, folder), shared_work_dir(spark, "scan_zipped_logs"))
 
 
 # Jobs that write tables.  Each run writes under a fresh folder below the
@@ -342,7 +342,7 @@ def traffic_report(spark: SparkSession, folder: str) -> DataFrame:
 def load_requests(spark: SparkSession, folder: str) -> DataFrame:
     """Type the extracted fields, store requests by date and the rejects; return the stored requests."""
     root = shared_work_dir(spark, "load_requests")
-    return layers.load_requests(spark, spread(request_fields_table(spark, folder)), f"{root}/requests", f"{root}/rejects")
+    return layers.load_requests(spark, request_fields_table(spark, folder), f"{root}/requests", f"{root}/rejects")
 
 
 def load_daily(spark: SparkSession, folder: str) -> DataFrame:
@@ -353,12 +353,12 @@ def load_daily(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_log_layers(spark: SparkSession, folder: str) -> DataFrame:
     """Log lines to the fields, requests and daily tables; return the stored daily table."""
-    return layers.run_log_layers(spread(log_lines_table(spark, folder)), shared_work_dir(spark, "run_log_layers"))
+    return layers.run_log_layers(log_lines_table(spark, folder), shared_work_dir(spark, "run_log_layers"))
 
 
 def report_from_raw_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Log lines through all stored layers to the traffic report."""
-    return layers.report_from_raw_lines(spread(log_lines_table(spark, folder)), shared_work_dir(spark, "report_from_raw_lines"))
+    return layers.report_from_raw_lines(log_lines_table(spark, folder), shared_work_dir(spark, "report_from_raw_lines"))
 
 
 def write_partitioned(spark: SparkSession, folder: str) -> DataFrame:
@@ -382,4 +382,16 @@ def write_other_format(spark: SparkSession, folder: str) -> DataFrame:
 
 def ingest_zipped_logs(spark: SparkSession, folder: str) -> DataFrame:
     """Zip archives to stored requests keyed by archive, member and line; bad input set aside."""
-    return ingest.ingest_zipped_logs(spread(log_archives_table(spark, folder)), shared_work_dir(spark, "ingest_zipped_logs"))
+    return ingest.ingest_zipped_logs(log_archives_table(spark, folder), shared_work_dir(spark, "ingest_zipped_logs"))
+
+
+def slow_growth_endpoints(spark: SparkSession, folder: str) -> DataFrame:
+    return trends.slow_growth_endpoints(requests_table(spark, folder))
+
+
+def client_retention_cohorts(spark: SparkSession, folder: str) -> DataFrame:
+    return trends.client_retention_cohorts(requests_table(spark, folder))
+
+
+def missing_log_files(spark: SparkSession, folder: str) -> DataFrame:
+    return trends.missing_log_files(log_lines_table(spark, folder))

@@ -12,11 +12,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from traffic_lake import schemas
 from traffic_lake.operators.daily import daily_summary
 from traffic_lake.sources.tables import overwrite_partitions, read_table, write_table
 
+STORED = StructType([*schemas.REQUESTS.fields, StructField("load_id", StringType())])
+
 
 def _paths(root: str) -> tuple[str, str]:
     base = root.rstrip("/")
@@ -29,23 +32,32 @@ def stored_daily(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, daily_path, schemas.DAILY).select(*schemas.DAILY_COLUMNS)
 
 
+def _add_load(requests: DataFrame, path: str, load_id: str) -> None:
+    """Store a load in partitions of its own, replacing what an earlier try of the same load left."""
+    rows = schemas.conform_schema(requests, schemas.REQUESTS).withColumn("load_id", F.lit(load_id))
+    overwrite_partitions(rows, path, ["log_date", "load_id"])
+
+
 def store_initial_load(requests: DataFrame, root: str) -> DataFrame:
-    """Store a first load of requests and its daily summary (replacing both)."""
+    """Store a first load of requests and its daily summary below an unused ``root``."""
     requests_path, daily_path = _paths(root)
-    write_table(schemas.conform_schema(requests, schemas.REQUESTS), requests_path, mode="overwrite", partition_by="log_date")
-    stored = read_table(requests.sparkSession, requests_path, schemas.REQUESTS)
+    _add_load(requests, requests_path, "initial")
+    stored = read_table(requests.sparkSession, requests_path, STORED)
     write_table(daily_summary(stored), daily_path, mode="overwrite", partition_by="log_date")
     return stored_daily(requests.sparkSession, root)
 
 
-def merge_load(new_requests: DataFrame, root: str) -> DataFrame:
-    """Append ``new_requests`` and recompute the summary of the days they touch."""
+def merge_load(new_requests: DataFrame, root: str, load_id: str) -> DataFrame:
+    """Add ``new_requests`` and recompute the summary of the days they touch.
+
+    ``load_id`` names the load: running it again, after a stop or not, changes
+    nothing.  The days are collected, at most one per calendar day, so that the
+    scan of stored requests reads only their partitions.
+    """
     spark = new_requests.sparkSession
     requests_path, daily_path = _paths(root)
-    write_table(schemas.conform_schema(new_requests, schemas.REQUESTS), requests_path, mode="append", partition_by="log_date")
-    touched = new_requests.where(F.col("log_date").isNotNull()).select("log_date").distinct()
-    stored = read_table(spark, requests_path, schemas.REQUESTS)
-    # The semi-join prunes the stored requests to the touched date partitions.
-    affected = stored.join(touched, "log_date", "left_semi")
+    _add_load(new_requests, requests_path, load_id)
+    days = [row.log_date for row in new_requests.select("log_date").distinct().collect() if row.log_date is not None]
+    affected = read_table(spark, requests_path, STORED).where(F.col("log_date").isin(days))
     overwrite_partitions(daily_summary(affected), daily_path, "log_date")
     return stored_daily(spark, root)

@@ -101,15 +101,11 @@ def shared_work_dir(spark: SparkSession, name: str) -> str:
     return f"{base.rstrip('/')}/traffic_lake/{name}-{uuid.uuid4().hex}"
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over all cores when they arrive in fewer partitions than the session has cores.
+def stored_small(df: DataFrame, name: str) -> DataFrame:
+    """Write a small result to the shared folder and read it back.
 
-    CPU-heavy steps (parsing lines, opening archives) run one task per input
-    split; a small input stored as one Parquet row group would otherwise be
-    parsed by a single core.  Large inputs already arrive in many splits,
-    and are returned unchanged (no shuffle).
+    Spark then knows its size, and broadcasts it in joins if that is within the session's limit.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    path = f"{shared_work_dir(df.sparkSession, name)}/table"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
