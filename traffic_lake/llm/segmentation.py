@@ -26,7 +26,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StringType, StructType
 
 SPACE = "▁"
 SAMPLES = 3
@@ -129,7 +129,8 @@ def sample_segmentations(texts: DataFrame, keys: list[str], model: str, k: int =
     ``model`` is the path of a SentencePiece model on the executors.  A text that
     holds the space mark U+2581 itself decodes to a blank there.
     """
-    schema = StructType([texts.schema[key] for key in keys]).add("sample", "int").add("ids", "array<int>").add("log_probability", "double").add("inclusion", "double")
+    schema = StructType([texts.schema[key] for key in keys])
+    schema = schema.add("sample", IntegerType()).add("ids", ArrayType(IntegerType())).add("log_probability", DoubleType()).add("inclusion", DoubleType())
 
     def sample(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = pieces(model)
@@ -150,7 +151,7 @@ def sample_segmentations(texts: DataFrame, keys: list[str], model: str, k: int =
 
 def decode_segmentations(samples: DataFrame, model: str) -> DataFrame:
     """Add the decoded text to rows with a column ids."""
-    schema = StructType([*samples.schema.fields]).add("text", "string")
+    schema = StructType([*samples.schema.fields]).add("text", StringType())
 
     def decode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = pieces(model)

@@ -90,9 +90,11 @@ def surrogate(entity: str, attempt: str, key: str) -> str:
         return f"sha2(concat_ws(':', {_sql(key)}, {drawn}, {text}), 512)"
 
     whole = digest(_canonical(entity))
+    # Short names are few: from the fourth redraw on, surrogates grow by a letter each time, so that one is always free.
+    longer = f"substring(translate({whole}, '0123456789', 'ghijklmnop'), 1, greatest(0, int({attempt}) - 3))"
     domain = f"substring_index({entity}, '@', -1)"
     name = f"substring({domain}, 1, length({domain}) - length(substring_index({domain}, '.', -1)))"
-    mail = f"""concat({_scrambled(f"substring_index({entity}, '@', 1)", whole)}, '@', {_scrambled(name, digest(f'lower({domain})', "'0'"))},
+    mail = f"""concat({_scrambled(f"substring_index({entity}, '@', 1)", whole)}, {longer}, '@', {_scrambled(name, digest(f'lower({domain})', "'0'"))},
         substring_index({domain}, '.', -1))"""
     address = f"concat_ws('.', {', '.join(f'1 + pmod({_byte(whole, str(k))}, {223 if k == 0 else 254})' for k in range(4))})"
     family = f"substring_index({entity}, ' ', -1)"
@@ -102,9 +104,10 @@ def surrogate(entity: str, attempt: str, key: str) -> str:
         names = {script: f"split('{GIVEN[gender, script]}', ' ')[pmod({_byte(whole, '0')}, 16)]" for script in ("latin", "cyrillic")}
         return f"if({given} rlike {_sql(r'\p{IsCyrillic}')}, {names['cyrillic']}, {names['latin']})"
 
-    first = f"case when int({attempt}) > 8 then {_scrambled(given, whole)} when {entity} rlike {_sql('^(?:' + TITLES['f'] + ')[. ]')} then {listed('f')} else {listed('m')} end"
+    first = f"case when int({attempt}) > 3 then concat({_scrambled(given, whole)}, {longer}) when {entity} rlike {_sql('^(?:' + TITLES['f'] + ')[. ]')} then {listed('f')} else {listed('m')} end"
     person = f"""concat_ws(' ', split({entity}, ' ')[0], if(size(split({entity}, ' ')) > 2, {first}, null),
-        {_scrambled(family, digest(f'lower({family})', f"if(size(split({entity}, ' ')) > 2, '0', {attempt})"))})"""
+        concat({_scrambled(family, digest(f'lower({family})', f"if(size(split({entity}, ' ')) > 2, '0', {attempt})"))},
+            if(size(split({entity}, ' ')) > 2, '', {longer})))"""
     return f"""case when {entity} like '%@%' then {mail} when {entity} rlike {_sql(r'^\d+(\.\d+){3}$')} then {address}
         when {entity} like '% %' and {entity} rlike {_sql(r'^\p{L}')} then {person} else {_scrambled(entity, whole)} end"""
 
