@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import math
 import os
-import random
 import zlib
 from collections import Counter
 
@@ -52,16 +51,46 @@ def test_segmentations_are_distinct_decode_and_repeat(spark):
     assert sorted((r.id, r.sample, r.ids) for r in again) == sorted((r.id, r.sample, r.ids) for r in rows)
 
 
-def test_first_samples_follow_the_probabilities():
+def test_samples_without_replacement_follow_the_probabilities():
     pieces = segmentation.Pieces(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
-    pieces.scores = [-3.0] * len(pieces.scores)
-    noise, seen, logs = random.Random(7), Counter(), {}
-    for _ in range(4000):
-        ids, score, _ = pieces.sample("then", 1, noise)[0]
-        seen[tuple(ids)] += 1
-        logs[tuple(ids)] = score
+    pieces.scores[:] = -3.0
+    draws = 6000
+    seeds = np.random.default_rng(7).integers(0, 1 << 63, draws).astype(np.uint64)
+    first, pairs, logs, inverse = Counter(), Counter(), {}, Counter()
+    rows = {}
+    for number, texts, ids, scores, inclusion in pieces.sample(["then"] * draws, seeds, 2):
+        for text, own, score, share in zip(texts.tolist(), ids.to_pylist(), scores, inclusion):
+            rows.setdefault(text, []).append(tuple(own))
+            logs[tuple(own)] = score
+            inverse[tuple(own)] += 1 / share / draws
     total = sum(map(math.exp, logs.values()))
-    assert all(abs(n / 4000 - math.exp(logs[ids]) / total) < 0.04 for ids, n in seen.items())
+    chance = {ids: math.exp(score) / total for ids, score in logs.items()}
+    for one, two in rows.values():
+        first[one] += 1
+        pairs[one, two] += 1
+    assert all(abs(first[ids] / draws - p) < 0.025 for ids, p in chance.items())
+    assert all(abs(pairs[a, b] / draws - chance[a] * chance[b] / (1 - chance[a])) < 0.025 for a in chance for b in chance if a != b)
+    # Weighted by its inclusion score, every segmentation counts once on average.
+    assert all(abs(inverse[ids] - 1) < 0.15 for ids, p in chance.items() if p > 0.05)
+
+
+def test_all_segmentations_of_a_short_text_are_found_once():
+    pieces = segmentation.Pieces(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    known = {pieces.model.id_to_piece(i): i for i in range(pieces.model.get_piece_size())}
+
+    def every(text: str) -> list[tuple[int, ...]]:
+        if not text:
+            return [()]
+        return [(known[text[:n]], *rest) for n in range(1, len(text) + 1) if text[:n] in known for rest in every(text[n:])]
+
+    texts = ["the cat", "", "on", "station"]
+    found = [[] for _ in texts]
+    for _, rows, ids, _, inclusion in pieces.sample(texts, np.arange(4, dtype=np.uint64), 2000):
+        for row, own in zip(rows.tolist(), ids.to_pylist()):
+            found[row].append(tuple(own))
+        assert (inclusion == 1).all()
+    for text, own in zip(texts, found):
+        assert sorted(own) == sorted(every("▁" + text.replace(" ", "▁") if text else ""))
 
 
 def test_packing_is_gapless_and_tight(documents):

@@ -3,10 +3,17 @@
 A text has many segmentations into pieces of a vocabulary.  Each has a
 probability, the product of its pieces' probabilities, which follow Zipf's law over the
 vocabulary's order.  Adding Gumbel noise to the log-probabilities and taking
-the ``k`` largest draws ``k`` different segmentations without replacement.  An
-A* search over the lattice of pieces finds them: a partial path carries the
-largest noisy value among its completions, drawn downwards from the path
-before it, so paths leave the queue in the right order.
+the ``k`` largest draws ``k`` different segmentations without replacement.
+
+An A* search finds them.  It keeps disjoint sets of segmentations, each with the
+largest noisy value among its members, and opens the set with the best value.
+This gives the next segmentation; what remains of the set is split by the first
+place where a segmentation leaves the one found, and each part draws its own
+largest value below that of the whole.
+
+All texts of a batch are searched at the same time.  No piece crosses most places
+between words, so the lattice falls apart there into short *units*, whose
+probabilities are summed side by side.
 
 The noise depends on the row's key and ``seed`` only.  A segmentation's
 inclusion score is the probability that it beats the first one left out;
@@ -16,20 +23,81 @@ have one empty segmentation.  Characters outside the vocabulary become bytes.
 
 from __future__ import annotations
 
-import heapq
 import math
-import random
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import chain
 
+import ahocorasick
+import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StringType, StructType
 
+from traffic_lake.llm.common import text_slices
+
 SPACE = "▁"
 SAMPLES = 3
+#: Bytes of text searched at the same time, unless one text is longer.
+BATCH = 1 << 17
+_LOW = (1 << 64) - 1
+
+
+def _mixed(x):
+    """Well-mixed 64 bits of an integer, or of an array of them."""
+    x = (x ^ (x >> 30)) * 0xBF58476D1CE4E5B9 & _LOW
+    x = (x ^ (x >> 27)) * 0x94D049BB133111EB & _LOW
+    return x ^ (x >> 31)
+
+
+def _between(bits):
+    """A number between 0 and 1, both excluded."""
+    return ((bits >> 12) + 0.5) * 2.0**-52
+
+
+class Lattice:
+    """All pieces at all places of texts laid end to end, each with its probability given the place where it starts.
+
+    ``first[p]`` is the first piece that starts at place ``p``.  ``logs`` has the
+    logarithms of the probabilities, ``others`` those of choosing another piece there.
+    """
+
+    def __init__(self, start: np.ndarray, end: np.ndarray, piece: np.ndarray, score: np.ndarray, size: int) -> None:
+        order = np.argsort(start, kind="stable")
+        self.start, self.end, self.piece, self.score = start[order], end[order], piece[order], score[order]
+        start = self.start
+        self.first = np.searchsorted(start, np.arange(size + 1))
+        crossed = np.cumsum(np.bincount(start + 1, minlength=size + 2) - np.bincount(self.end, minlength=size + 2))[: size + 1]
+        cuts = np.flatnonzero(crossed == 0)
+        stop = cuts[np.searchsorted(cuts, start, side="right")]  # where the unit of each piece ends
+        after = self._completions(start, stop, size)
+        self.logs = self.score + np.where(self.end == stop, 0.0, after[self.end]) - after[start]
+        chance = np.exp(self.logs)
+        # The chance of the others is summed where it is small, since 1 - chance would lose it.
+        small = np.bincount(start, np.where(chance <= 0.5, chance, 0.0), size)
+        with np.errstate(divide="ignore"):
+            self.others = np.log(np.where(chance <= 0.5, 1 - chance, small[start]))
+        self.chance, self.sums = chance, np.cumsum(chance)
+
+    def _completions(self, start: np.ndarray, stop: np.ndarray, size: int) -> np.ndarray:
+        """For each place the log of the summed probability of all ways to the end of its unit."""
+        after, depth = np.zeros(size + 1), stop - start
+        order = np.argsort(depth, kind="stable")
+        levels = np.r_[0, np.flatnonzero(np.diff(depth[order])) + 1, len(order)]
+        for low, high in zip(levels[:-1].tolist(), levels[1:].tolist()):
+            at = order[low:high]
+            values = self.score[at] + np.where(self.end[at] == stop[at], 0.0, after[self.end[at]])
+            new = np.flatnonzero(np.diff(start[at], prepend=-1))
+            after[start[at[new]]] = np.logaddexp.reduceat(values, new)
+        return after
+
+    def draw(self, numbers: np.ndarray) -> np.ndarray:
+        """A piece for each place, drawn by the probabilities there."""
+        base = np.r_[0.0, self.sums][self.first[:-1]]
+        width = self.sums[self.first[1:] - 1] - base
+        return np.clip(np.searchsorted(self.sums, base + numbers * width, side="right"), self.first[:-1], self.first[1:] - 1)
 
 
 class Pieces:
@@ -41,75 +109,130 @@ class Pieces:
         self.model = SentencePieceProcessor(model_file=path)
         size = self.model.get_piece_size()
         total = math.log(sum(1 / (i + 10) for i in range(size)))
-        self.scores = [-math.log(i + 10) - total for i in range(size)]
-        plain = [i for i in range(size) if not (self.model.is_control(i) or self.model.is_unknown(i) or self.model.is_byte(i))]
-        self.ids = {self.model.id_to_piece(i): i for i in plain}
+        self.scores = np.array([-math.log(i + 10) - total for i in range(size)])
+        self.lengths = np.array([len(self.model.id_to_piece(i)) for i in range(size)])
         self.bytes = {int(self.model.id_to_piece(i)[1:-1], 16): i for i in range(size) if self.model.is_byte(i)}
-        self.longest = max(map(len, self.ids))
-
-    def lattice(self, text: str) -> list[list[tuple[int, float, tuple[int, ...]]]]:
-        """For each place the pieces that start there: (end, log-probability, ids)."""
-        edges = []
-        for at, char in enumerate(text):
-            own, inside = [], char != SPACE
-            for end in range(at + 1, min(at + self.longest, len(text)) + 1):
-                if inside and text[end - 1] == SPACE:  # pieces hold spaces only in front
-                    break
-                inside = inside or text[end - 1] != SPACE
-                if (piece := self.ids.get(text[at:end])) is not None:
-                    own.append((end, self.scores[piece], (piece,)))
-            if char not in self.ids:
-                ids = tuple(self.bytes[b] for b in char.encode())
-                own.append((at + 1, sum(self.scores[i] for i in ids), ids))
-            edges.append(own)
-        return edges
-
-    def sample(self, text: str, k: int, noise: random.Random) -> list[tuple[list[int], float, float]]:
-        """Up to ``k`` distinct segmentations as (ids, log-probability, inclusion score), best noisy value first."""
-        if not text:
-            return [([], 0.0, 1.0)]
-        text = SPACE + text.replace(" ", SPACE)
-        edges = self.lattice(text)
-        after = [0.0] * (len(text) + 1)  # log of the summed probability of all completions
-        for at in range(len(text) - 1, -1, -1):
-            values = [score + after[end] for end, score, _ in edges[at]]
-            top = max(values)
-            after[at] = top + math.log(sum(math.exp(v - top) for v in values)) if len(values) > 1 else top
-
-        def gumbel(mean: float) -> float:
-            return mean - math.log(-math.log(noise.random() or 1e-300))
-
-        queue = [(-gumbel(after[0]), 0, 0, 0.0, None)]
-        found, count = [], 0
-        while queue and len(found) <= k:
-            value, _, at, score, path = heapq.heappop(queue)
-            while at < len(text) and len(edges[at]) == 1:  # nothing to choose
-                end, more, ids = edges[at][0]
-                at, score, path = end, score + more, (path, ids)
-            if at == len(text):
-                found.append((-value, score, path))
-                continue
-            drawn = [gumbel(score + more + after[end]) for end, more, _ in edges[at]]
-            top = max(drawn)
-            for (end, more, ids), own in zip(edges[at], drawn):
-                # Shift the values so that their maximum is the parent's value.
-                if own == top:
-                    shifted = -value
-                else:
-                    gap = -value - own + math.log1p(-math.exp(own - top))
-                    shifted = -value - max(0.0, gap) - math.log1p(math.exp(-abs(gap)))
-                count += 1
-                heapq.heappush(queue, (-shifted, count, end, score + more, (path, ids)))
-        limit = found[k][0] if len(found) > k else -math.inf
-        out = []
-        for _, score, path in found[:k]:
-            parts = []
-            while path is not None:
-                path, ids = path
-                parts.append(ids)
-            inclusion = 1.0 if limit == -math.inf else -math.expm1(-math.exp(min(score - limit, 700)))
-            out.append(([i for ids in reversed(parts) for i in ids], score, inclusion))
-        return out
+        self.finder = ahocorasick.Automaton(ahocorasick.STORE_INTS)
+        for i in range(size):
+            if not (self.model.is_control(i) or self.model.is_unknown(i) or self.model.is_byte(i)):
+                self.finder.add_word(self.model.id_to_piece(i), i)
+        self.finder.make_automaton()
+
+    def lattice(self, text: str, bounds: np.ndarray) -> Lattice:
+        """The lattice of texts laid end to end; a piece for a character outside the vocabulary is minus its number of bytes."""
+        last, piece = np.fromiter(chain.from_iterable(self.finder.iter(text)), np.int64).reshape(-1, 2).T
+        start, end = last + 1 - self.lengths[piece], last + 1
+        inside = end <= bounds[np.searchsorted(bounds, start, side="right")]
+        start, end, piece = start[inside], end[inside], piece[inside]
+        strange = np.ones(len(text), bool)
+        strange[start[end == start + 1]] = False
+        strange = np.flatnonzero(strange)
+        raw = [text[at].encode() for at in strange.tolist()]
+        scores = [sum(self.scores[self.bytes[b]] for b in own) for own in raw]
+        widths = np.array([-len(own) for own in raw], np.int64)
+        return Lattice(np.r_[start, strange], np.r_[end, strange + 1], np.r_[piece, widths], np.r_[self.scores[piece], scores], len(text))
+
+    def sample(self, texts: list[str], seeds: np.ndarray, k: int) -> Iterator[tuple[int, np.ndarray, pa.ListArray, np.ndarray, np.ndarray]]:
+        """Up to ``k`` distinct segmentations of each text, those with the best noisy values first.
+
+        Yields places in that order (from 0), each with the indices of texts that have so
+        many, and their ids, log-probabilities and inclusion scores.
+        """
+        # An empty text gets no mark in front and takes no part in the search.
+        filled = np.array([i for i, text in enumerate(texts) if text], np.int64)
+        if len(filled) < len(texts):
+            empty = np.setdiff1d(np.arange(len(texts)), filled)
+            nothing = pa.ListArray.from_arrays(pa.array(np.zeros(len(empty) + 1, np.int32)), pa.array([], pa.int32()))
+            yield 0, empty, nothing, np.zeros(len(empty)), np.ones(len(empty))
+        if not len(filled):
+            return
+        marked = [SPACE + texts[i].replace(" ", SPACE) for i in filled.tolist()]
+        seeds, whole = seeds[filled], "".join(marked)
+        bounds = np.r_[0, np.cumsum([len(text) for text in marked])]
+        lattice = self.lattice(whole, bounds)
+        owner = np.repeat(np.arange(len(marked)), np.diff(bounds))
+        noise = _mixed(seeds[owner] + (np.arange(len(whole)) - bounds[owner] + 1).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+        best = -np.log(-np.log(_between(_mixed(seeds))))
+        paths: list[dict[int, np.ndarray]] = []
+        # One set of segmentations for each piece of a path: those that leave the path there.
+        # Its text, turn and step, the log-probability of the path before it, and its best value.
+        text, turns, steps = (np.empty(0, np.int64) for _ in range(3))
+        ahead, values = np.empty(0), np.empty(0)
+        barred: dict[tuple[int, int, int], list[int]] = {}
+        for turn in range(k + 1):
+            sets = np.zeros(len(marked), np.int64)
+            if turn:
+                best = np.full(len(marked), -np.inf)
+                np.maximum.at(best, text, values)
+                hits = np.flatnonzero((values == best[text]) & (values > -np.inf))
+                sets[text[hits]] = hits
+            if turn == k:
+                break
+            alive = np.flatnonzero(best > -np.inf)
+            if not len(alive):
+                break
+            bits = _mixed(noise + np.uint64(turn + 1))
+            numbers = _between(bits)
+            drawn = lattice.draw(numbers)
+            after, places, starts, forks, rests, kept = lattice.end[drawn].tolist(), [], [], [], [], []
+            opened = zip(*(column[sets[alive]].tolist() for column in (turns, steps))) if turn else ((0, 0) for _ in alive)
+            for own, (parent, step) in zip(alive.tolist(), opened):
+                at, stop = int(bounds[own]), int(bounds[own + 1])
+                starts.append(len(places))
+                if turn:
+                    path = paths[parent][own]
+                    kept.append(path[:step])
+                    at = int(lattice.start[path[step]])
+                    known = [*barred.pop((own, parent, step), ()), int(path[step])]
+                    options = [i for i in range(lattice.first[at], lattice.first[at + 1]) if i not in known]
+                    sums = lattice.chance[options].cumsum()
+                    chosen = min(int(sums.searchsorted(numbers[at] * sums[-1], side="right")), len(options) - 1)
+                    forks.append(options.pop(chosen))
+                    barred[own, turn, step] = known
+                    rests.append(lattice.chance[options].sum())
+                    places.append(at)
+                    at = int(lattice.end[forks[-1]])
+                while at < stop:
+                    places.append(at)
+                    at = after[at]
+            edges, starts = drawn[places], np.array(starts, np.int64)
+            sizes = np.diff(starts, append=len(places))
+            if turn:
+                edges[starts] = forks
+            ends = (starts + sizes).tolist()
+            tails = [edges[low:high] for low, high in zip(starts.tolist(), ends)]
+            paths.append(dict(zip(alive.tolist(), map(np.concatenate, zip(kept, tails)) if turn else tails)))
+            rest, logs, group = lattice.others[edges], lattice.logs[edges], np.repeat(np.arange(len(alive)), sizes)
+            base = np.zeros(len(alive))
+            if turn:
+                with np.errstate(divide="ignore"):
+                    rest[starts] = np.log(rests)
+                base = ahead[sets[alive]]
+                values[sets[alive]] = -np.inf
+            before = np.cumsum(logs) - logs
+            before += (base - before[starts])[group]
+            # The largest value of a set of this mass, given that it is below the best.
+            cost = np.log(-np.log(_between(_mixed(bits[lattice.start[edges]])))) - before - rest
+            values = np.r_[values, -np.logaddexp(-best[alive][group], cost)]
+            text, turns, ahead = np.r_[text, alive[group]], np.r_[turns, np.full(len(edges), turn)], np.r_[ahead, before]
+            depth = np.array([len(path) for path in paths[turn].values()], np.int64) - sizes
+            steps = np.r_[steps, np.arange(len(edges)) - starts[group] + depth[group]]
+        for number, found in enumerate(paths):
+            if found:
+                rows = np.fromiter(found, np.int64)
+                sizes = np.array([len(path) for path in found.values()])
+                edges, starts = np.concatenate(list(found.values())), np.cumsum(sizes) - sizes
+                logs, sums = (np.add.reduceat(figures[edges], starts) for figures in (lattice.logs, lattice.score))
+                yield number, filled[rows], self._ids(lattice, edges, starts, whole), sums, -np.expm1(-np.exp(np.minimum(logs - best[rows], 700.0)))
+
+    def _ids(self, lattice: Lattice, edges: np.ndarray, starts: np.ndarray, text: str) -> pa.ListArray:
+        """Piece ids of paths that lie end to end, with bytes for characters outside the vocabulary."""
+        piece = lattice.piece[edges]
+        widths = np.maximum(-piece, 1)
+        ids, strange = np.repeat(piece, widths), (lattice.end[edges[piece < 0]] - 1).tolist()
+        ids[ids < 0] = [self.bytes[b] for at in strange for b in text[at].encode()]
+        offsets = np.r_[(np.cumsum(widths) - widths)[starts], len(ids)]
+        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids, pa.int32()))
 
     def decode(self, ids: list[int]) -> str:
         """The text of a segmentation."""
@@ -134,17 +257,13 @@ def sample_segmentations(texts: DataFrame, keys: list[str], model: str, k: int =
 
     def sample(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = pieces(model)
-        for whole in batches:
-            for start in range(0, whole.num_rows, 1000):
-                batch, at, rows = whole.slice(start, 1000), [], []
-                for i, (text, key) in enumerate(zip(batch.column("text").to_pylist(), batch.column("_key").to_pylist())):
-                    noise = random.Random(xxhash.xxh64_intdigest(key, seed))
-                    for number, one in enumerate(vocabulary.sample(text or "", k, noise)):
-                        at.append(i)
-                        rows.append((number, *one))
-                kinds = (pa.int32(), pa.list_(pa.int32()), pa.float64(), pa.float64())
-                own = [batch.column(key).take(pa.array(at, pa.int64())) for key in keys]
-                yield pa.RecordBatch.from_arrays([*own, *(pa.array(c, t) for c, t in zip(zip(*rows), kinds))], schema.names)
+        for batch in text_slices(batches, most=BATCH):
+            texts = [text or "" for text in batch.column("text").to_pylist()]
+            noise = np.array([xxhash.xxh64_intdigest(key, seed) for key in batch.column("_key").to_pylist()], np.uint64)
+            for number, rows, ids, scores, inclusion in vocabulary.sample(texts, noise, k):
+                own = [batch.column(key).take(pa.array(rows)) for key in keys]
+                numbers = pa.array(np.full(len(rows), number, np.int32))
+                yield pa.RecordBatch.from_arrays([*own, numbers, ids, pa.array(scores), pa.array(inclusion)], schema.names)
 
     return texts.select(*keys, "text", F.to_json(F.struct(*keys)).alias("_key")).mapInArrow(sample, schema)
 
