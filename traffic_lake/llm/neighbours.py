@@ -89,9 +89,10 @@ def _valid(vector: str) -> Column:
 def nearest(vectors: DataFrame, is_query: Column, k: int = 5, miss: float = MISS, block: int = BLOCK) -> DataFrame:
     """query_id, rank (from 1), vec_id and score of the ``k`` nearest found for every row that ``is_query`` selects.
 
-    ``vectors`` has vec_id and embedding.  Ties go to the smaller vec_id.
+    ``vectors`` has vec_id and embedding; rows without a vec_id take no part.
+    Ties go to the smaller vec_id.
     """
-    valid = vectors.where(_valid("embedding")).select("vec_id", F.col("embedding").cast("array<double>").alias("embedding"))
+    valid = vectors.where(_valid("embedding") & F.col("vec_id").isNotNull()).select("vec_id", F.col("embedding").cast("array<double>").alias("embedding"))
     copies = Window.partitionBy("embedding").orderBy("vec_id")
     corpus = stored(valid.withColumn("_copy", F.row_number().over(copies)).where(F.col("_copy") <= k + 1).drop("_copy"), "distinct-vectors")
     queries = stored(valid.where(is_query), "query-vectors")

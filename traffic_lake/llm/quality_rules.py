@@ -35,6 +35,7 @@ SCORES = {
     "repeats": "n_repeat_words / greatest(n_words, 1)",
     "repeated_lines": "n_dup_lines / greatest(n_lines, 1)",
 }
+COUNTS = ["n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words"]
 #: Cutoffs tried for every score: 0.00, 0.01 ... 1.00.
 STEPS = 100
 
@@ -42,12 +43,14 @@ STEPS = 100
 def with_counts(docs: DataFrame) -> DataFrame:
     """Add n_words, word_chars, n_symbols, n_lines (those with a word), n_dup_lines and n_repeat_words.
 
+    They take the place of columns of those names.
+
     Repeated words are those inside a window of three words that occurs twice
     or more in the text.  Each window becomes a number with its hash in the
     upper 40 bits and its place in the lower 24; sorted, equal windows
     become neighbours, and neighbours with equal hashes are compared word by word.
     """
-    text = F.coalesce("text", F.lit(""))
+    docs, text = docs.drop(*COUNTS), F.coalesce("text", F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda line: F.btrim(line, F.lit(BLANKS)) != "")
     plain = docs.select(
         "*", words_of(F.col("text")).alias("_words"), (F.size(lines) - F.size(F.array_distinct(lines))).cast("long").alias("n_dup_lines"),
@@ -129,8 +132,7 @@ def judge(docs: DataFrame, labels: DataFrame, stratum: str = "lang", risk: float
     the words are repeated.  ``kept`` is false for them and for documents
     above a proven cutoff.
     """
-    scored = with_counts(docs)
-    narrow = stored(scored.select("doc_id", stratum, *[c for c in scored.columns if c not in docs.columns]), "document-counts")
+    narrow = stored(with_counts(docs.select("doc_id", stratum, "text")).drop("text"), "document-counts")
     failed = F.expr(f"n_words < {MIN_WORDS} or 100 * n_repeat_words > {MAX_REPEATED_PERCENT} * n_words")
     rules = cutoffs(narrow.where(~failed), labels, stratum, risk, doubt).groupBy("stratum").pivot("rule", list(SCORES)).agg(F.first("cutoff"))
     # A stratum has a rule only if hundreds of its labels prove it, so the table of rules is small.
@@ -142,8 +144,12 @@ def judge(docs: DataFrame, labels: DataFrame, stratum: str = "lang", risk: float
 
 
 def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents that the rules keep, with all their columns."""
-    return docs.join(judge(docs, labels).where("kept").select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
+    """The documents that the rules keep, with all their columns.
+
+    Rows that share an id, or have none, stay together if one of them is good.
+    """
+    kept = judge(docs, labels).where("kept").select(F.col("doc_id").alias("_good"))
+    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("_good")), "left_semi")
 
 
 def quality_table(docs: DataFrame, labels: DataFrame) -> DataFrame:

@@ -158,9 +158,12 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, radius: int = RADIU
 
 
 def keep_one_of_each(docs: DataFrame, shingle: int = SHINGLE, radius: int = RADIUS) -> DataFrame:
-    """The documents that have the smallest id of their near-duplicate group, with all their columns."""
-    found = near_duplicates(docs, shingle, radius)
-    return docs.join(found.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
+    """The documents that have the smallest id of their near-duplicate group, with all their columns.
+
+    Rows that share an id stay together if one of them has it; rows without an id all stay.
+    """
+    first = near_duplicates(docs, shingle, radius).where("doc_id = component_id").select(F.col("doc_id").alias("_first"))
+    return docs.join(first, F.col("doc_id") == F.col("_first"), "left_semi").union(docs.where("doc_id is null"))
 
 
 def fingerprint_table(docs: DataFrame) -> DataFrame:

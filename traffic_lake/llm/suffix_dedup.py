@@ -24,12 +24,12 @@ suffix for each chunk.  Null texts count as empty.  Texts shorter than
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import xxhash
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -42,6 +42,8 @@ GRAM = 24
 CHUNK = 4 << 20
 #: Parts that anchor hashes and suffix runs are divided into.
 PARTS = 256
+#: Stands for a missing id while texts are compared.
+NO_ID = (1 << 63) - 1
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -206,11 +208,13 @@ def _packed(docs: DataFrame, size: int) -> DataFrame:
             texts = list(text_bytes(batch))
             ids = batch.column("doc_id").to_numpy(zero_copy_only=False).astype(np.int64)
             bounds = np.r_[0, np.cumsum([len(t) for t in texts], dtype=np.int64)]
-            name = hashlib.blake2b(ids.tobytes(), digest_size=16).digest()
-            row = [name, ids.tobytes(), bounds.tobytes(), zstandard.compress(b"".join(texts), 3)]
+            whole = b"".join(texts)
+            # Chunks with equal names are equal in all, and so are the answers to them.
+            name = xxhash.xxh3_128_digest(ids.tobytes() + bounds.tobytes() + whole)
+            row = [name, ids.tobytes(), bounds.tobytes(), zstandard.compress(whole, 3)]
             yield pa.RecordBatch.from_arrays([pa.array([value], pa.binary()) for value in row], ["chunk", "ids", "bounds", "text"])
 
-    return docs.select("doc_id", "text").mapInArrow(pack, "chunk binary, ids binary, bounds binary, text binary")
+    return docs.select(F.coalesce("doc_id", F.lit(NO_ID)).alias("doc_id"), "text").mapInArrow(pack, "chunk binary, ids binary, bounds binary, text binary")
 
 
 def _chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[dict, Chunk]]:
@@ -247,7 +251,8 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, chunk_size: int = CHUN
     """Per document: doc_id, text (the bytes that stay), n_bytes, n_removed and spans, the removed (start, end) places.
 
     ``text`` is binary, since a removed string may end inside a character.
-    One row per document; doc_id must be unique and not null.
+    One row per row of ``docs``.  Rows that share an id take nothing from each
+    other; those without an id count as one last document.
     """
     chunks = stored(_packed(docs, chunk_size), "text-chunks")
     width = 2 * length - GRAM + 2
@@ -354,7 +359,8 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, chunk_size: int = CHUN
     front_coded = marked.mapInArrow(runs, "part int, chunk binary, shared binary, rest binary, docs binary")
     found = _marks(_by_part(front_coded, merge, answer), marked.withColumnRenamed("answers", "known"))
     found = found.withColumnRenamed("answers", "found").withColumnRenamed("known", "answers")
-    return found.mapInArrow(cut, "doc_id long, text binary, n_bytes long, n_removed long, spans array<struct<start: long, end: long>>")
+    cleaned = found.mapInArrow(cut, "doc_id long, text binary, n_bytes long, n_removed long, spans array<struct<start: long, end: long>>")
+    return cleaned.withColumn("doc_id", F.nullif("doc_id", F.lit(NO_ID)))
 
 
 def repeat_digests(docs: DataFrame) -> DataFrame:

@@ -15,6 +15,8 @@ without a title are not found.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -138,14 +140,17 @@ def replace_private_data(docs: DataFrame, key: str) -> DataFrame:
     ``key`` decides the surrogates: keep it secret, and the same for texts that
     are to agree with each other.
     """
+    key = hashlib.sha256(key.encode()).hexdigest()  # any key is then safe inside SQL, and no plan shows it
     again = redrawn(docs, key)
     matches = F.regexp_extract_all("text", F.lit(ENTITY), F.lit(0))
-    mentions = docs.select("doc_id", F.explode(matches).alias("entity")).select("doc_id", F.expr(_canonical("entity")).alias("same")).distinct()
     if again.isEmpty():
         listed = docs.withColumn("_again", F.lit(None).cast("map<string, int>"))
     else:
-        own = mentions.join(again, "same").groupBy("doc_id").agg(F.map_from_entries(F.collect_list(F.struct("same", "attempt"))).alias("_again"))
-        listed = docs.join(own, "doc_id", "left")
+        # Texts are told apart by their hash, so that ids may repeat or be null.
+        hashed = docs.withColumn("_text", F.xxhash64("text"))
+        mentions = hashed.select("_text", F.explode(matches).alias("entity")).select("_text", F.expr(_canonical("entity")).alias("same")).distinct()
+        own = mentions.join(again, "same").groupBy("_text").agg(F.map_from_entries(F.collect_list(F.struct("same", "attempt"))).alias("_again"))
+        listed = hashed.join(own, "_text", "left")
     attempt = f"cast(coalesce(try_element_at(_again, {_canonical('m')}), 0) as string)"
     parts = listed.withColumn("_found", matches)
     replaced = F.expr(f"transform(_found, m -> {surrogate('m', attempt, key)})")
