@@ -25,6 +25,7 @@ suffix for each chunk.  Null texts count as empty.  Texts shorter than
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -44,42 +45,76 @@ CHUNK = 4 << 20
 PARTS = 256
 #: Stands for a missing id while texts are compared.
 NO_ID = (1 << 63) - 1
+CHUNKS = "chunk binary, ids binary, bounds binary, text binary, places binary, firsts binary"
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
 class Chunk:
-    """Documents laid end to end: their bytes, ids and bounds."""
+    """Documents laid end to end: their bytes, ids and bounds, and the anchors of their strings.
 
-    def __init__(self, ids: np.ndarray, bounds: np.ndarray, text: bytes) -> None:
-        self.ids, self.bounds = ids, bounds
-        self.text = np.frombuffer(text, np.uint8)
+    ``places`` are the anchors' places and ``firsts`` the first starts of the strings they stand for.
+    """
+
+    def __init__(self, ids: np.ndarray, bounds: np.ndarray, text: bytes, places: np.ndarray, firsts: np.ndarray, length: int) -> None:
+        self.ids, self.bounds, self.length = ids, bounds, length
+        self.text, self.places, self.firsts = np.frombuffer(text, np.uint8), places, firsts
 
-    def anchors(self, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    def anchors(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """For each anchor: its hash, place and document, and the first and last start of the strings it stands for."""
-        text, window = self.text, length - GRAM + 1
-        if len(text) < length:
+        if not len(self.places):
             return (np.empty(0, np.uint64), *(np.empty(0, np.int64) for _ in range(4)))
-        words = np.lib.stride_tricks.sliding_window_view(text, 8)
-        plain = np.ascontiguousarray(words).view("<u8").ravel()
-        grams = np.zeros(len(text) - GRAM + 1, np.uint64)
-        for at in range(0, GRAM, 8):
-            grams ^= plain[at : at + len(grams)]
-            grams *= _ODD
-            grams ^= grams >> np.uint64(29)
-        least, step = grams.copy(), 1
-        while step < window:
-            more = min(step, window - step)
-            least = np.minimum(least[:-more], least[more:])
-            step += more
-        starts = np.arange(len(least))
-        sizes = np.diff(self.bounds)
-        owner = np.repeat(np.arange(len(sizes)), sizes)[: len(starts)]
-        inside = starts + length <= np.repeat(self.bounds[1:], sizes)[: len(starts)]
-        place = _first_places(grams, least, window)
-        starts, place, owner = starts[inside], place[inside], owner[inside]
-        new = np.flatnonzero(np.r_[True, (place[1:] != place[:-1]) | (owner[1:] != owner[:-1])]) if len(starts) else np.empty(0, np.int64)
-        last = np.r_[new[1:], len(starts)] - 1 if len(new) else new
-        return grams[place[new]], place[new], owner[new], starts[new], starts[last]
+        words = np.lib.stride_tricks.sliding_window_view(self.text, GRAM)[self.places].view("<u8")
+        owner = np.searchsorted(self.bounds, self.places, side="right") - 1
+        last = np.minimum(np.r_[self.firsts[1:], len(self.text)] - 1, self.bounds[owner + 1] - self.length)
+        return _hashed(list(words.T)), self.places, owner, self.firsts, last
+
+    @cached_property
+    def _windows(self) -> tuple[np.ndarray, np.ndarray]:
+        """The bytes from each place on, and those before each place counted from the end, backwards."""
+        ahead, behind = (np.r_[text, np.zeros(self.length, np.uint8)] for text in (self.text, self.text[::-1]))
+        return np.lib.stride_tricks.sliding_window_view(ahead, self.length), np.lib.stride_tricks.sliding_window_view(behind, self.length - GRAM)
+
+    def suffix_keys(self, place: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+        """Per anchor, as fixed-size rows: the bytes from it on, those before it backwards, and how many of each are meant."""
+        ahead, behind = last + self.length - place, place - first
+        forward, backward = self._windows
+        rows = np.empty((len(place), 2 * self.length - GRAM + 2), np.uint8)
+        np.multiply(forward[place], np.arange(self.length) < ahead[:, None], out=rows[:, : self.length])
+        np.multiply(backward[len(self.text) - place], np.arange(self.length - GRAM) < behind[:, None], out=rows[:, self.length : -2])
+        rows[:, -2], rows[:, -1] = ahead, behind
+        return rows
+
+
+def _hashed(words: list[np.ndarray]) -> np.ndarray:
+    """Hashes of strings that are given as 64-bit numbers: all first ones, all second ones and so on."""
+    grams = np.zeros(len(words[0]), np.uint64)
+    for part in words:
+        grams ^= part
+        grams *= _ODD
+        grams ^= grams >> np.uint64(29)
+    return grams
+
+
+def find_anchors(text: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Places of all anchors, and the first start of the strings that each stands for; both rise."""
+    window = length - GRAM + 1
+    if len(text) < length:
+        return np.empty(0, np.int64), np.empty(0, np.int64)
+    plain = np.ascontiguousarray(np.lib.stride_tricks.sliding_window_view(text, 8)).view("<u8").ravel()
+    size = len(text) - GRAM + 1
+    grams = _hashed([plain[at : at + size] for at in range(0, GRAM, 8)])
+    least, step = grams.copy(), 1
+    while step < window:
+        more = min(step, window - step)
+        least = np.minimum(least[:-more], least[more:])
+        step += more
+    sizes = np.diff(bounds)
+    inside = np.arange(len(least)) + length <= np.repeat(bounds[1:], sizes)[: len(least)]
+    starts = np.flatnonzero(inside)
+    place = _first_places(grams, least, window)[starts]
+    # Strings of two documents never share a place.
+    new = np.flatnonzero(np.diff(place, prepend=-1))
+    return place[new], starts[new]
 
 
 def _first_places(grams: np.ndarray, least: np.ndarray, window: int) -> np.ndarray:
@@ -100,19 +135,6 @@ def _first_places(grams: np.ndarray, least: np.ndarray, window: int) -> np.ndarr
     return places[found]
 
 
-def suffix_keys(chunk: Chunk, place: np.ndarray, first: np.ndarray, last: np.ndarray, length: int) -> np.ndarray:
-    """Per anchor, as fixed-size rows: the bytes from it on, those before it backwards, and how many of each are meant."""
-    ahead, behind = last + length - place, place - first
-    text, reach = chunk.text, length - GRAM
-    forward = place[:, None] + np.arange(length)
-    backward = place[:, None] - 1 - np.arange(reach)
-    rows = np.zeros((len(place), length + reach + 2), np.uint8)
-    rows[:, :length] = np.where(np.arange(length) < ahead[:, None], text[np.minimum(forward, len(text) - 1)], 0)
-    rows[:, length:-2] = np.where(np.arange(reach) < behind[:, None], text[np.maximum(backward, 0)], 0)
-    rows[:, -2], rows[:, -1] = ahead, behind
-    return rows
-
-
 def front_code(rows: np.ndarray) -> tuple[bytes, bytes]:
     """Shared prefix lengths of sorted rows, and their remaining bytes."""
     if not len(rows):
@@ -200,8 +222,19 @@ def repeated_starts(group: list[tuple[bytes, int]], length: int) -> list[int]:
     return [sum(1 << i for i, string in enumerate(own) if first[string] < doc) for own, (_, doc) in zip(strings, group)]
 
 
-def _packed(docs: DataFrame, size: int) -> DataFrame:
-    """Chunks of documents, stored compressed: chunk, doc_ids, bounds, text."""
+def _bits(places: np.ndarray, size: int) -> bytes:
+    """Rising places below ``size`` as compressed bits."""
+    marks = np.zeros(size, bool)
+    marks[places] = True
+    return zstandard.compress(np.packbits(marks).tobytes(), 1)
+
+
+def _places(bits: bytes) -> np.ndarray:
+    return np.flatnonzero(np.unpackbits(np.frombuffer(zstandard.decompress(bits), np.uint8)))
+
+
+def _packed(docs: DataFrame, size: int, length: int) -> DataFrame:
+    """Chunks of documents, compressed, with their anchors: chunk, ids, bounds, text, places, firsts."""
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, most=size):
@@ -211,17 +244,19 @@ def _packed(docs: DataFrame, size: int) -> DataFrame:
             whole = b"".join(texts)
             # Chunks with equal names are equal in all, and so are the answers to them.
             name = xxhash.xxh3_128_digest(ids.tobytes() + bounds.tobytes() + whole)
-            row = [name, ids.tobytes(), bounds.tobytes(), zstandard.compress(whole, 3)]
-            yield pa.RecordBatch.from_arrays([pa.array([value], pa.binary()) for value in row], ["chunk", "ids", "bounds", "text"])
+            anchors = [_bits(places, len(whole)) for places in find_anchors(np.frombuffer(whole, np.uint8), bounds, length)]
+            row = [name, ids.tobytes(), bounds.tobytes(), zstandard.compress(whole, 3), *anchors]
+            yield pa.RecordBatch.from_arrays([pa.array([value], pa.binary()) for value in row], CHUNKS.replace(",", "").split()[::2])
 
-    return docs.select(F.coalesce("doc_id", F.lit(NO_ID)).alias("doc_id"), "text").mapInArrow(pack, "chunk binary, ids binary, bounds binary, text binary")
+    return docs.select(F.coalesce("doc_id", F.lit(NO_ID)).alias("doc_id"), "text").mapInArrow(pack, CHUNKS)
 
 
-def _chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[dict, Chunk]]:
+def _chunks(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[tuple[dict, Chunk]]:
     for batch in batches:
         for at in range(batch.num_rows):
             row = batch.slice(at, 1).to_pylist()[0]
-            yield row, Chunk(np.frombuffer(row["ids"], np.int64), np.frombuffer(row["bounds"], np.int64), zstandard.decompress(row["text"]) if row["text"] else b"")
+            ids, bounds = (np.frombuffer(row[c], np.int64) for c in ("ids", "bounds"))
+            yield row, Chunk(ids, bounds, zstandard.decompress(row["text"]), _places(row["places"]), _places(row["firsts"]), length)
 
 
 def _one(**columns: object) -> pa.RecordBatch:
@@ -254,12 +289,12 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, chunk_size: int = CHUN
     One row per row of ``docs``.  Rows that share an id take nothing from each
     other; those without an id count as one last document.
     """
-    chunks = stored(_packed(docs, chunk_size), "text-chunks")
+    chunks = stored(_packed(docs, chunk_size, length), "text-chunks")
     width = 2 * length - GRAM + 2
 
     def hashes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row, chunk in _chunks(batches):
-            found, _, owner, _, _ = chunk.anchors(length)
+        for row, chunk in _chunks(batches, length):
+            found, _, owner, _, _ = chunk.anchors()
             for part, at in _split(found):
                 own, index = np.unique(found[at], return_inverse=True)
                 low, high = np.full(len(own), len(chunk.ids)), np.full(len(own), -1)
@@ -282,19 +317,19 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, chunk_size: int = CHUN
 
     def candidates(chunk: Chunk, answers: list[dict]) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
         """Per part: shared anchors' documents, first and last starts, sorted distinct suffixes, which one each anchor has, and their smallest document."""
-        found, place, owner, first, last = chunk.anchors(length)
+        found, place, owner, first, last = chunk.anchors()
         flags = {a["part"]: a["flags"] for a in answers or []}
         for part, at in _split(found):
             own, index = np.unique(found[at], return_inverse=True)
             at = at[np.unpackbits(np.frombuffer(flags[part], np.uint8), count=len(own)).astype(bool)[index]]
-            rows = suffix_keys(chunk, place[at], first[at], last[at], length)
+            rows = chunk.suffix_keys(place[at], first[at], last[at])
             distinct, which = np.unique(rows.view(f"V{width}").ravel(), return_inverse=True) if len(at) else (np.empty(0, f"V{width}"), at)
             least = np.full(len(distinct), np.iinfo(np.int64).max)
             np.minimum.at(least, which, chunk.ids[owner[at]])
             yield part, owner[at], first[at], last[at], distinct.view(np.uint8).reshape(-1, width), which, least
 
     def runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row, chunk in _chunks(batches):
+        for row, chunk in _chunks(batches, length):
             answers = row["answers"]
             for part, _, _, _, distinct, _, least in candidates(chunk, answers):
                 if len(distinct):
@@ -332,7 +367,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, chunk_size: int = CHUN
         return pd.DataFrame({"part": rows["part"], "chunk": rows["chunk"], "flags": [np.array(f, "<u4").tobytes() for f in flags]})
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row, chunk in _chunks(batches):
+        for row, chunk in _chunks(batches, length):
             flags = {a["part"]: np.frombuffer(a["flags"], "<u4") for a in row["found"] or []}
             edges = np.zeros(len(chunk.text) + 1, np.int32)
             for part, owner, first, last, distinct, which, least in candidates(chunk, row["answers"]):
