@@ -82,6 +82,12 @@ def test_pages_lose_everything_but_the_article(spark):
     assert (got[10], got[11], got[12], got[13]) == ("plain", "", "a < b c", "")
 
 
+def test_layout_classes_do_not_hide_the_article():
+    page = '<body class="{}"><div class="{}"><article class="{}"><h1>Head</h1><p>Some longer text.</p></article></div><div class="sidebar">side</div></body>'
+    for classes in (("single no-sidebar", "", ""), ("comments-open", "", ""), ("", "", "post has-comments"), ("", "page with-sidebar", "")):
+        assert [text for _, text, out in wrappers.blocks(page.format(*classes)) if not out] == ["Head", "Some longer text."]
+
+
 def test_alignment_makes_optional_and_repeated_groups():
     one = ["<body>", "#text", "<ul>", "#text", "</ul>", "</body>"]
     two = ["<body>", "<div.ad>", "#text", "</div.ad>", "#text", "<ul>", "#text", "</ul>", "</body>"]

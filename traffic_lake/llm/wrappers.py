@@ -42,6 +42,8 @@ CONTAINERS = {"body", "main", "article", "section", "div", "nav", "header", "foo
 #: Elements inside a line of text.
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd", "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
+#: Elements that hold the article, whatever their class says.
+WHOLE = {"body", "main", "article"}
 ASIDE = {"nav", "footer", "aside", "form", "dialog", "menu", "head"}
 #: Words in class, id or role that mark a container as not part of the article.
 ASIDE_WORDS = re.compile(
@@ -56,16 +58,25 @@ SLOT = "#text"
 SLICES = 32
 
 
-def blocks(html: str) -> Iterator[tuple[tuple[str, ...], str, bool]]:
-    """(path of containers, text, whether it is left out) of each block of text of a page."""
-    path: list[tuple[str, str, bool]] = []
+def blocks(html: str) -> list[tuple[tuple[str, ...], str, bool]]:
+    """(path of containers, text, whether it is left out) of each block of text of a page.
+
+    Words like "sidebar" in a class also name layouts ("no-sidebar"), so they say
+    nothing about body, main, article or a container with most of the page's text.
+    """
+    path: list[tuple[str, str, bool, tuple[int, ...]]] = []
     text: list[str] = []
+    found: list[tuple[tuple[str, ...], str, bool, tuple[int, ...]]] = []
+    held: list[int] = []  # text in each container whose words mark it as not part of the article
 
-    def block() -> Iterator[tuple[tuple[str, ...], str, bool]]:
+    def block() -> None:
         words = " ".join(unescape("".join(text)).split())
         text.clear()
         if words:
-            yield tuple(sign for _, sign, _ in path), words, bool(path) and path[-1][2]
+            out, marked = path[-1][2:] if path else (False, ())
+            found.append((tuple(sign for _, sign, _, _ in path), words, out, marked))
+            for container in () if out else marked:
+                held[container] += len(words)
 
     for match in TOKEN.finditer(html):
         closing, name, attributes, plain = match.group(2, 3, 4, 5)
@@ -77,21 +88,26 @@ def blocks(html: str) -> Iterator[tuple[tuple[str, ...], str, bool]]:
         name = name.lower()
         if name in INLINE:
             continue
-        yield from block()
+        block()
         if closing:
-            if any(own == name for own, _, _ in path):
+            if any(own == name for own, _, _, _ in path):
                 while path.pop()[0] != name:
                     pass
         elif (name in CONTAINERS or name in ("head", "li", "td", "p", "h1", "blockquote") and NAMES.search(attributes)) and name not in VOID:
             marks = " ".join(" ".join(filter(None, found)) for found in NAMES.findall(attributes))
             # A header inside the article holds its headline, one outside the site's.
-            site = name == "header" and not any(own in ("article", "main") for own, _, _ in path)
-            out = bool(path) and path[-1][2] or name in ASIDE or site or bool(ASIDE_WORDS.search(marks))
+            site = name == "header" and not any(own in ("article", "main") for own, _, _, _ in path)
+            out, marked = path[-1][2:] if path else (False, ())
+            if name not in WHOLE and ASIDE_WORDS.search(marks):
+                marked = (*marked, len(held))
+                held.append(0)
             if name == "p":
                 while path and path[-1][0] == "p":
                     path.pop()
-            path.append((name, f"{name}.{'.'.join(sorted(marks.split()))}" if marks else name, out))
-    yield from block()
+            path.append((name, f"{name}.{'.'.join(sorted(marks.split()))}" if marks else name, out or name in ASIDE or site, marked))
+    block()
+    total = sum(len(words) for _, words, out, _ in found if not out)
+    return [(signs, words, out or any(2 * held[container] <= total for container in marked)) for signs, words, out, marked in found]
 
 
 def folded(tokens: list[str]) -> list[str]:
@@ -200,7 +216,7 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
         for batch in text_slices(batches, "html"):
             seen: dict[tuple[str, str], Counter] = {}
             for host, html in zip(batch.column("host").to_pylist(), batch.column("html").to_pylist()):
-                found = list(blocks(html or ""))
+                found = blocks(html or "")
                 mass = seen.setdefault((host, json.dumps(structure(found))), Counter())
                 for path, text, out in found:
                     if not out:
