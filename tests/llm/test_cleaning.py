@@ -88,6 +88,16 @@ def test_layout_classes_do_not_hide_the_article():
         assert [text for _, text, out in wrappers.blocks(page.format(*classes)) if not out] == ["Head", "Some longer text."]
 
 
+def test_wording_of_the_host_and_ids_of_pages_do_not_reach_the_text(spark):
+    page = """<body class="postid-{n}"><div class="top"><p>Welcome to our site</p></div><div id="post-{n}" class="post post-{n} tag-t{n}">
+        <p>Read this first</p><h1>Head {n}</h1>{more}<p>Thanks for reading</p></div><div class="low"><p>All rights reserved, page {n}</p></div></body>"""
+    rows = [(n, f"https://a.example/{n}", page.format(n=n, more=f"<p>Body of {n}</p>" * (1 + n % 3))) for n in range(8)]
+    rows += [(n, f"https://b.example/{n}", page.format(n=1, more="<p>copy</p>")) for n in range(8, 12)]
+    got = {r.page_id: r.text for r in wrappers.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert all(got[n] == f"Head {n}" + f" Body of {n}" * (1 + n % 3) for n in range(8))
+    assert all(got[n] == "Read this first Head 1 copy Thanks for reading" for n in range(8, 12))
+
+
 def test_alignment_makes_optional_and_repeated_groups():
     one = ["<body>", "#text", "<ul>", "#text", "</ul>", "</body>"]
     two = ["<body>", "<div.ad>", "#text", "</div.ad>", "#text", "<ul>", "#text", "</ul>", "</body>"]

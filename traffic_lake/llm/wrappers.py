@@ -1,17 +1,19 @@
 """Main text of web pages, by wrappers inferred from the pages of each host.
 
-A wrapper is a regular expression without unions over the structure of a host's
-pages: container tags, text slots, optional groups and repeated groups.  It
-starts as one page's structure and is aligned with every other structure
-of the host; what only one side has becomes optional, and equal groups in a row
-become one repeated group.  Structures are folded before they are compared,
+A wrapper is a regular expression without unions over a host's pages:
+container tags, constant texts, slots for texts that vary, optional groups and
+repeated groups.  It starts as one page's tokens and is aligned with those of every
+other page of the host; what only one side has becomes optional, and equal groups in
+a row become one repeated group.  A text can only be constant if nearly all pages of
+the host have it in the same containers, so all others are slots from the start.  Structures are folded before they are compared,
 so a host has few distinct ones, and partial wrappers of slices of a host are
 aligned with each other, so no task sees all pages of a large host.
 
-The wrapper also sums how much text each container holds.  The main text of a
-page is what stands in the host's article container: the element marked as
-article or main where the wrapper has one, else the innermost container with
-most of the text.  Menus, headers of the site, footers, sidebars, notices,
+The wrapper also sums how much varying text each container holds.  A page is matched
+against its host's wrapper, and its main text is what fills slots in the host's
+article container: the element marked as article or main where there is one, else the
+innermost container with most of the text.  A page without that container is
+searched for its own.  Menus, headers of the site, footers, sidebars, notices,
 adverts, forms, scripts, styles and reader comments are left out wherever
 they stand.  Null html gives an empty text; pages whose url has no host share one wrapper.
 """
@@ -21,12 +23,15 @@ from __future__ import annotations
 import json
 import re
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Collection, Iterable, Iterator
 from difflib import SequenceMatcher
+from functools import lru_cache
 from html import unescape
+from itertools import groupby
 
 import pandas as pd
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -52,12 +57,24 @@ ASIDE_WORDS = re.compile(
     re.IGNORECASE,
 )
 MAIN_WORDS = re.compile(r"(?:^|[\s_-])(?:article|main|content|post|entry|story)(?:$|[\s_-])", re.IGNORECASE)
-NAMES = re.compile(r"(?:^|\s)(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
+NAMES = re.compile(r"(?:^|\s)(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
+#: An id that names a part of the layout and not a single page.
+LAYOUT_ID = re.compile(r"(?:(?:article|body|content|entry|inner|main|page|post|primary|site|story|text|the|wrap(?:per)?)(?:[_-]|$))+", re.IGNORECASE)
+#: Words of a class that differ from page to page.
+PAGE_WORD = re.compile(r".*\d|(?:author|category|format|status|tag|term)-", re.IGNORECASE)
 SLOT = "#text"
+#: A constant text stands on so many different pages at least, and on this share of the host's.
+FEWEST, SHARE = 3, 0.9
 #: Slices of a host that are aligned on their own first.
 SLICES = 32
 
 
+def container_name(name: str, marks: list[tuple[str, str]]) -> str:
+    """The element with those words of its class, id and role that all pages of a host share."""
+    words = {word for kind, value in marks for word in value.split() if not PAGE_WORD.match(word) and (kind != "id" or LAYOUT_ID.fullmatch(word))}
+    return ".".join([name, *sorted(words)]) if name not in WHOLE else name
+
+
 def blocks(html: str) -> list[tuple[tuple[str, ...], str, bool]]:
     """(path of containers, text, whether it is left out) of each block of text of a page.
 
@@ -88,23 +105,26 @@ def blocks(html: str) -> list[tuple[tuple[str, ...], str, bool]]:
         name = name.lower()
         if name in INLINE:
             continue
+        if name == "br":
+            text.append(" ")
+            continue
         block()
         if closing:
             if any(own == name for own, _, _, _ in path):
                 while path.pop()[0] != name:
                     pass
         elif (name in CONTAINERS or name in ("head", "li", "td", "p", "h1", "blockquote") and NAMES.search(attributes)) and name not in VOID:
-            marks = " ".join(" ".join(filter(None, found)) for found in NAMES.findall(attributes))
+            marks = [(kind.lower(), "".join(values)) for kind, *values in NAMES.findall(attributes)]
             # A header inside the article holds its headline, one outside the site's.
             site = name == "header" and not any(own in ("article", "main") for own, _, _, _ in path)
             out, marked = path[-1][2:] if path else (False, ())
-            if name not in WHOLE and ASIDE_WORDS.search(marks):
+            if name not in WHOLE and ASIDE_WORDS.search(" ".join(value for _, value in marks)):
                 marked = (*marked, len(held))
                 held.append(0)
             if name == "p":
                 while path and path[-1][0] == "p":
                     path.pop()
-            path.append((name, f"{name}.{'.'.join(sorted(marks.split()))}" if marks else name, out or name in ASIDE or site, marked))
+            path.append((name, container_name(name, marks), out or name in ASIDE or site, marked))
     block()
     total = sum(len(words) for _, words, out, _ in found if not out)
     return [(signs, words, out or any(2 * held[container] <= total for container in marked)) for signs, words, out, marked in found]
@@ -151,16 +171,23 @@ def _balanced(tokens: list[str]) -> bool:
     return not depth
 
 
-def structure(found: list[tuple[tuple[str, ...], str, bool]]) -> list[str]:
-    """Folded tokens of a page: container starts and ends around text slots."""
+def text_keys(found: list[tuple[tuple[str, ...], str, bool]]) -> list[int | None]:
+    """A hash of each text and its containers; None for what is left out anyway."""
+    return [None if out else int.from_bytes(xxhash.xxh64_digest("\n".join([*path, text])), "big", signed=True) for path, text, out in found]
+
+
+def structure(found: list[tuple[tuple[str, ...], str, bool]], constants: Collection[int] = ()) -> list[str]:
+    """Folded tokens of a page: container starts and ends around constant texts and slots."""
     tokens: list[str] = []
     before: tuple[str, ...] = ()
-    for path, _, _ in found:
+    for (path, _, _), key in zip(found, text_keys(found)):
         same = 0
         while same < min(len(path), len(before)) and path[same] == before[same]:
             same += 1
         tokens += [f"</{name}>" for name in reversed(before[same:])] + [f"<{name}>" for name in path[same:]]
-        if not tokens or tokens[-1] != SLOT:
+        if key in constants:
+            tokens.append(f"={key}")
+        elif not tokens or tokens[-1] != SLOT:
             tokens.append(SLOT)
         before = path
     return folded(tokens + [f"</{name}>" for name in reversed(before)])
@@ -192,8 +219,30 @@ def merged(wrappers: Iterable[list[str]], masses: Iterable[dict[str, int]]) -> t
     return whole or [], total
 
 
-def article_container(wrapper: list[str], mass: dict[str, int]) -> str:
-    """Path, joined by blanks, of the container that holds the host's articles."""
+def constant_texts(wrapper: list[str]) -> tuple[list[int], list[int]]:
+    """Constant texts of a wrapper in their order, and those that may come any number of times."""
+    once, often, groups = [], [], []
+    for token in reversed(wrapper):
+        if token in (")+", ")?"):
+            groups.append(token)
+        elif token == "(":
+            groups.pop()
+        elif token.startswith("="):
+            (often if ")+" in groups else once).append(int(token[1:]))
+    return once[::-1], often
+
+
+def matched(keys: list[int | None], once: list[int], often: Collection[int]) -> set[int]:
+    """Places of the texts of a page that a wrapper's constant texts match, in the wrapper's order."""
+    known = set(once)
+    runs = [(key, [at for at, _ in run]) for key, run in groupby(((at, key) for at, key in enumerate(keys) if key in known), lambda pair: pair[1])]
+    own = [key for key, _ in runs]
+    pairs = [(0, 0, len(own))] if own == once else SequenceMatcher(None, once, own, autojunk=False).get_matching_blocks()
+    return {at for _, start, size in pairs for _, run in runs[start : start + size] for at in run} | {at for at, key in enumerate(keys) if key in often}
+
+
+def article_container(mass: dict[str, int]) -> str:
+    """Path, joined by blanks, of the container that holds the articles, given the text directly in each."""
     total = sum(mass.values())
     if not total:
         return ""
@@ -202,24 +251,43 @@ def article_container(wrapper: list[str], mass: dict[str, int]) -> str:
         names = path.split(" ") if path else []
         for end in range(len(names) + 1):
             held[" ".join(names[:end])] += size
-    starts = {token[1:-1] for token in wrapper if token.startswith("<")}
-    marked = [p for p in held if p and p.split(" ")[-1] in starts and re.match(r"(?:article|main)(?:\.|$)", p.split(" ")[-1])]
+    marked = [p for p in held if p and re.match(r"(?:article|main)(?:\.|$)", p.split(" ")[-1])]
     marked = marked or [p for p in held if p and MAIN_WORDS.search(p.split(" ")[-1].replace(".", " "))]
     large = [p for p in marked if 2 * held[p] >= max(held[m] for m in marked)] or [p for p in held if 2 * held[p] > total]
     return max(large, key=lambda p: (p.count(" "), held[p], p)) if large else ""
 
 
+def repeated_texts(pages: DataFrame) -> DataFrame:
+    """(host, constants): the texts that nearly all different pages of a host have in the same containers."""
+
+    def keyed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches, "html"):
+            keys = [[key for key in text_keys(blocks(html or "")) if key is not None] for html in batch.column("html").to_pylist()]
+            same = [xxhash.xxh64_hexdigest(json.dumps(own)) for own in keys]
+            texts = pa.array([sorted(set(own)) for own in keys], pa.list_(pa.int64()))
+            yield pa.RecordBatch.from_arrays([batch.column("host"), pa.array(same, pa.string()), texts], ["host", "page", "texts"])
+
+    # Copies of a page count once, or their article would look constant.
+    different = pages.select("host", "html").mapInArrow(keyed, "host string, page string, texts array<long>").groupBy("host", "page").agg(F.first("texts").alias("texts"))
+    # A null stands for the page itself, so that one count gives both pages and texts.
+    texts = different.select("host", F.explode(F.concat("texts", F.array(F.lit(None).cast("long")))).alias("text"))
+    counts = stored(texts.groupBy("host", "text").count().where(F.col("count") >= FEWEST), "repeated-texts")
+    total = counts.where("text is null").select("host", F.col("count").alias("pages"))
+    constant = counts.where("text is not null").join(total, "host").where(F.col("count") >= SHARE * F.col("pages"))
+    return constant.groupBy("host").agg(F.sort_array(F.collect_list("text")).alias("constants"))
+
+
 def infer_wrappers(pages: DataFrame) -> DataFrame:
-    """(host, wrapper, container) for every host of ``pages`` (host, html)."""
+    """(host, wrapper, container, template) for every host of ``pages`` (host, html); the template is the wrapper's constant texts."""
 
     def fold(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "html"):
             seen: dict[tuple[str, str], Counter] = {}
-            for host, html in zip(batch.column("host").to_pylist(), batch.column("html").to_pylist()):
-                found = blocks(html or "")
-                mass = seen.setdefault((host, json.dumps(structure(found))), Counter())
-                for path, text, out in found:
-                    if not out:
+            for host, html, constants in zip(*(batch.column(name).to_pylist() for name in ("host", "html", "constants"))):
+                found, constants = blocks(html or ""), set(constants or ())
+                mass = seen.setdefault((host, json.dumps(structure(found, constants))), Counter())
+                for (path, text, out), key in zip(found, text_keys(found)):
+                    if not out and key not in constants:
                         mass[" ".join(path)] += len(text)
             rows = [(host, wrapper, json.dumps(mass)) for (host, wrapper), mass in seen.items()]
             yield pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], pa.string()) for k in range(3)], ["host", "wrapper", "mass"])
@@ -230,34 +298,56 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
         return pd.DataFrame({"host": rows["host"][:1], "wrapper": json.dumps(wrapper), "mass": json.dumps(mass)})
 
     schema = "host string, wrapper string, mass string"
-    parts = pages.select("host", "html").mapInArrow(fold, schema).withColumn("slice", F.pmod(F.xxhash64("wrapper"), F.lit(SLICES)))
+    known = pages.select("host", "html").join(stored(repeated_texts(pages), "constant-texts"), "host", "left")
+    parts = known.mapInArrow(fold, schema).withColumn("slice", F.pmod(F.xxhash64("wrapper"), F.lit(SLICES)))
     whole = parts.groupBy("host", "slice").applyInPandas(align, schema).groupBy("host").applyInPandas(align, schema)
 
     def choose(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [article_container(json.loads(w), json.loads(m)) for w, m in zip(batch.column("wrapper").to_pylist(), batch.column("mass").to_pylist())]
-            yield pa.RecordBatch.from_arrays([batch.column("host"), batch.column("wrapper"), pa.array(found, pa.string())], ["host", "wrapper", "container"])
+            found = [article_container(json.loads(mass)) for mass in batch.column("mass").to_pylist()]
+            templates = [json.dumps(constant_texts(json.loads(wrapper))) for wrapper in batch.column("wrapper").to_pylist()]
+            columns = [batch.column("host"), batch.column("wrapper"), pa.array(found, pa.string()), pa.array(templates, pa.string())]
+            yield pa.RecordBatch.from_arrays(columns, ["host", "wrapper", "container", "template"])
+
+    return whole.mapInArrow(choose, "host string, wrapper string, container string, template string")
+
+
+@lru_cache(maxsize=1024)
+def _template(text: str) -> tuple[list[int], frozenset[int]]:
+    once, often = json.loads(text)
+    return once, frozenset(often)
+
 
-    return whole.mapInArrow(choose, "host string, wrapper string, container string")
+def main_text(html: str, container: str, template: str = "[[], []]") -> str:
+    """Texts of a page that fill slots of its host's wrapper, inside the container; all its texts if none varies."""
+    found = blocks(html)
+    constant = matched(text_keys(found), *_template(template))
+    varying = [(" ".join(path), text) for at, (path, text, out) in enumerate(found) if not out and at not in constant]
+    varying = varying or [(" ".join(path), text) for path, text, out in found if not out]
 
+    def inside(container: str) -> list[str]:
+        return [text for path, text in varying if f"{path} ".startswith(f"{container} ")] if container else []
 
-def main_text(html: str, container: str) -> str:
-    """Blocks of text inside the container; of the whole page if it lacks that container."""
-    found = [(" ".join(path) + " ", text) for path, text, out in blocks(html) if not out]
-    own = [text for path, text in found if path.startswith(container + " ")] if container else []
-    return " ".join(own or [text for _, text in found])
+    own = inside(container)
+    if not own:
+        mass: Counter = Counter()
+        for path, text in varying:
+            mass[path] += len(text)
+        own = inside(article_container(mass))
+    return " ".join(own or [text for _, text in varying])
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """page_id, url, text and n_chars of every page."""
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[a-zA-Z][\w+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1)), F.lit(""))
     hosted = pages.select("page_id", "url", "html", host.alias("host"))
-    wrappers = stored(infer_wrappers(hosted), "wrappers").select("host", "container")
+    wrappers = stored(infer_wrappers(hosted), "wrappers").select("host", "container", "template")
 
     def extract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "html"):
-            texts = [main_text(html or "", container or "") for html, container in zip(batch.column("html").to_pylist(), batch.column("container").to_pylist())]
+            rows = zip(*(batch.column(name).to_pylist() for name in ("html", "container", "template")))
+            texts = [main_text(html or "", container or "", template or "[[], []]") for html, container, template in rows]
             sizes = pa.array([len(text) for text in texts], pa.int64())
             yield pa.RecordBatch.from_arrays([batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string()), sizes], ["page_id", "url", "text", "n_chars"])
 
-    return hosted.join(wrappers, "host", "left").select("page_id", "url", "html", "container").mapInArrow(extract, "page_id long, url string, text string, n_chars long")
+    return hosted.join(wrappers, "host", "left").select("page_id", "url", "html", "container", "template").mapInArrow(extract, "page_id long, url string, text string, n_chars long")
