@@ -61,6 +61,22 @@ def test_surrogates_keep_identity_and_format(documents):
     assert not any(real in " ".join(filter(None, got.values())) for real in ("4000123412341234", "10.20.30.40", "Berg", "555-0101"))
 
 
+def test_all_forms_of_phone_numbers_and_tokens_are_replaced(documents):
+    # Made-up phone numbers and credentials.
+    phones = ["+14155550123", "+49 170 1234567", "+33 6 12 34 56 78", "415 555 0123", "415.555.0123", "(415) 555-0123", "+1 (743) 555-3824", "06 12 34 56 78", "030 / 5550 1234", "+442079460958"]
+    known = ["ghp_" + "a1B2c3D4e5" * 3, "AKIA" + "Q7R8S9T0" * 2, "sk-proj-" + "x9Y8z7" * 4, "eyJhbGciOiJ9a1b2c3d4.eyJzdWIiOiIx.c2lnbmF0dXJl"]
+    said = ["token: q8w7e6r5t4", "api_key=Zx81-Cv72-Bn63", 'secret "p0o9i8u7y6"', "The key is m1n2b3v4"]
+    plain = ["on 01.02.2024 12:30", "a key feature of 2024", "version 1.2.3 of 10 000 000", "1 000 000 000 people", "5+12345", "the keyboard mk2 sold"]
+    texts = dict(enumerate([f"See {form}, please" for form in phones + known + said] + plain))
+    got = {r.doc_id: r.text for r in surrogates.replace_private_data(documents(texts), "key").collect()}
+    for at, form in enumerate(phones + known + said):
+        secret = re.split(r"[ =\"]+", form.strip('"'))[-1] if form in said else form
+        assert secret not in got[at], form
+        assert re.sub(r"\d", "0", got[at]) == re.sub(r"\d", "0", texts[at]) or form not in phones, form
+        assert form not in known or got[at].startswith(texts[at][:7]), form
+    assert [got[at] for at in range(len(texts) - len(plain), len(texts))] == plain
+
+
 def test_surrogates_stay_distinct(documents):
     # Made-up numbers: so many of one short format that first draws must collide.
     texts = {i: f"Mr {chr(65 + i // 26)}{chr(97 + i % 26)}" for i in range(300)}

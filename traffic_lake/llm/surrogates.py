@@ -2,8 +2,10 @@
 
 E-mail addresses, phone and card numbers, IPv4 addresses, access tokens and
 persons named with a title get a surrogate drawn from a keyed digest of the
-entity.  It keeps the format: digits stay digits, letters keep case and
-script, marks stay in place, titles stay and given names match their gender.
+entity.  Access tokens are long hexadecimal numbers, those that start like a
+well-known service's, and mixed letters and digits after words like "token" or "key".
+A surrogate keeps the format: digits stay digits, letters keep case and
+script, marks and the start of tokens stay in place, titles stay and given names match their gender.
 The same entity has the same surrogate in every document, also if written in
 other case or, for numbers, with other separators.  A check over all distinct
 entities draws anew wherever two of them would share a surrogate or a surrogate
@@ -22,8 +24,16 @@ from pyspark.sql import functions as F
 
 from traffic_lake.llm.common import stored
 
-#: What may stand between the parts of a phone number.
+#: What may stand between the parts of a phone number of usual grouping, and between any two digits of one.
 _GAP = r"[^\p{L}\p{N}\n]{1,6}"
+_MARKS = r"[ \u00A0./()\-]{0,3}"
+#: How access tokens of well-known services start.
+PREFIXES = (
+    r"gh[opsur]_|github_pat_|glpat-|A[KS]IA(?=[0-9A-Z]{16}(?![0-9A-Za-z]))|AIza|[prs]k[_\-](?:live[_\-]|test[_\-]|proj-|ant-)?|xox[a-z]-|xapp-"
+    r"|hf_|npm_|pypi-|dop_v1_|shp(?:at|ca|pa|ss)_|whsec_|ya29\.|SG\.|eyJ"
+)
+#: Words before a secret, with what may stand between.
+_SAID = r"(?i:token|key|secret|passwd|password|bearer)s?(?:[^\p{L}\p{N}\n]{1,4}(?i:is|was|id|value))?[^\p{L}\p{N}\n]{1,5}"
 TITLES = {
     "f": r"Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Sra|Госпожа|Г-жа",
     "m": r"Mr|Herr|Monsieur|Señor|Sr|Господин|Г-н",
@@ -31,10 +41,16 @@ TITLES = {
 PATTERNS = (
     r"[\p{L}\p{N}._%+\-]+@[\p{L}\p{N}\-]+(?:\.[\p{L}\p{N}\-]+)+",
     r"(?<![\p{L}\p{N}])[0-9a-fA-F]{32,}(?![\p{L}\p{N}])",
+    rf"(?<![\p{{L}}\p{{N}}])(?:{PREFIXES})(?=[A-Za-z_.\-]*[0-9])[A-Za-z0-9_\-]{{16,}}(?:\.[A-Za-z0-9_\-]{{8,}})*(?![\p{{L}}\p{{N}}])",
+    rf"(?<![\p{{L}}\p{{N}}])(?=[A-Za-z_+/\-]*[0-9])(?=[0-9_+/\-]*[A-Za-z])(?<={_SAID})[A-Za-z0-9_+/\-]{{8,}}={{0,2}}(?![\p{{L}}\p{{N}}])",
     r"(?<![\p{L}\p{N}.])\d{1,3}(?:\.\d{1,3}){3}(?![\p{L}\p{N}])",
     r"(?<![\p{L}\p{N}])\d{4}(?:[ \-]?\d{4}){2}[ \-]?\d{1,7}(?![\p{L}\p{N}])",
+    rf"\+1(?:{_MARKS}\d){{10}}(?![\p{{L}}\p{{N}}])",
+    rf"\+[2-9](?:{_MARKS}\d){{7,14}}(?![\p{{L}}\p{{N}}])",
     rf"\+\d{{1,3}}{_GAP}\d{{2,4}}{_GAP}\d{{3,4}}(?:{_GAP}\d{{2,4}})?(?![\p{{L}}\p{{N}}])",
-    r"(?<![\p{L}\p{N}])\(?\d{3}(?:\) ?|-)\d{3}-\d{4}(?![\p{L}\p{N}])",
+    r"(?<![\p{L}\p{N}])\(?\d{3}(?:\) ?|[ \u00A0.\-])\d{3}[ \u00A0.\-]\d{4}(?![\p{L}\p{N}])",
+    # National numbers start with 0 and an area code; dates like 01.02.2024 and the end of 1 000 000 000 do too.
+    rf"(?<![\p{{L}}\p{{N}}])(?<!\d[ \u00A0.])(?=\(?0\d{{1,4}}[ \u00A0./)\-])(?!\d\d[./\-]\d\d[./\-]\d{{4}}(?!\d))\(?0(?:{_MARKS}\d){{8,12}}(?![\p{{L}}\p{{N}}])",
     rf"(?<![\p{{L}}\p{{N}}])(?:{TITLES['f']}|{TITLES['m']})\.? \p{{Lu}}\p{{L}}+(?: \p{{Lu}}\p{{L}}+)?",
 )
 ENTITY = "|".join(PATTERNS)
@@ -110,8 +126,11 @@ def surrogate(entity: str, attempt: str, key: str) -> str:
     person = f"""concat_ws(' ', split({entity}, ' ')[0], if(size(split({entity}, ' ')) > 2, {first}, null),
         concat({_scrambled(family, digest(f'lower({family})', f"if(size(split({entity}, ' ')) > 2, '0', {attempt})"))},
             if(size(split({entity}, ' ')) > 2, '', {longer})))"""
+    start = f"regexp_extract({entity}, {_sql(f'^(?:{PREFIXES})')}, 0)"
+    token = f"concat({start}, {_scrambled(f'substring({entity}, 1 + length({start}))', whole)})"
     return f"""case when {entity} like '%@%' then {mail} when {entity} rlike {_sql(r'^\d+(\.\d+){3}$')} then {address}
-        when {entity} like '% %' and {entity} rlike {_sql(r'^\p{L}')} then {person} else {_scrambled(entity, whole)} end"""
+        when {entity} like '% %' and {entity} rlike {_sql(r'^\p{L}')} then {person}
+        when {entity} rlike {_sql(f'^(?:{PREFIXES})')} then {token} else {_scrambled(entity, whole)} end"""
 
 
 def redrawn(docs: DataFrame, key: str) -> DataFrame:
