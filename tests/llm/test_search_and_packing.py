@@ -10,7 +10,7 @@ from collections import Counter
 import numpy as np
 from pyspark.sql import functions as F
 
-from traffic_lake.llm import neighbours, packing, resharding, segmentation
+from traffic_lake.llm import neighbours, packing, queries, resharding, segmentation
 
 
 def test_neighbours_reach_nine_tenths_recall(spark):
@@ -51,6 +51,13 @@ def test_segmentations_are_distinct_decode_and_repeat(spark):
     assert sorted((r.id, r.sample, r.ids) for r in again) == sorted((r.id, r.sample, r.ids) for r in rows)
 
 
+def test_query_segments_and_decodes_whole_documents(documents, spark, tmp_path):
+    texts = {1: "Some words, " * 400, 2: None, 3: "Ünï 漢字\n"}
+    documents(texts).write.parquet(str(tmp_path / "documents.parquet"))
+    rows = queries.sampled_segmentations(spark, str(tmp_path)).collect()
+    assert {r.doc_id for r in rows} == set(texts) and all(r.text == (texts[r.doc_id] or "") for r in rows)
+
+
 def test_samples_without_replacement_follow_the_probabilities():
     pieces = segmentation.Pieces(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     pieces.scores[:] = -3.0

@@ -112,6 +112,9 @@ class Pieces:
         self.scores = np.array([-math.log(i + 10) - total for i in range(size)])
         self.lengths = np.array([len(self.model.id_to_piece(i)) for i in range(size)])
         self.bytes = {int(self.model.id_to_piece(i)[1:-1], 16): i for i in range(size) if self.model.is_byte(i)}
+        self.raw = [self.model.id_to_piece(i).encode() for i in range(size)]
+        for byte, i in self.bytes.items():
+            self.raw[i] = bytes([byte])
         self.finder = ahocorasick.Automaton(ahocorasick.STORE_INTS)
         for i in range(size):
             if not (self.model.is_control(i) or self.model.is_unknown(i) or self.model.is_byte(i)):
@@ -236,8 +239,7 @@ class Pieces:
 
     def decode(self, ids: list[int]) -> str:
         """The text of a segmentation."""
-        raw = b"".join(bytes([int(p[1:-1], 16)]) if self.model.is_byte(i) else p.encode() for i in ids for p in [self.model.id_to_piece(i)])
-        return raw.decode().replace(SPACE, " ")[1:]
+        return b"".join(map(self.raw.__getitem__, ids)).decode().replace(SPACE, " ")[1:]
 
 
 @lru_cache(maxsize=1)
