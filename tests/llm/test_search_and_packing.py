@@ -139,6 +139,21 @@ def test_shards_are_even_and_keep_copies_together(documents):
     assert len({r.shard for r in rows if 3000 <= r.doc_id < 3100}) == 1
 
 
+def test_rewritten_shards_hold_every_document_once(spark, tmp_path):
+    rows = [(i if i % 5 else None, f"text {i} " * 9, i % 3) for i in range(90)] + [(7, "same id", 0), (7, "same id", 1), (None, None, 2), (1000, "alone", 3), (1001, "stays", 4)]
+    old, new = str(tmp_path / "old"), str(tmp_path / "new")
+    spark.createDataFrame(rows, "doc_id long, text string, shard int").write.partitionBy("shard").parquet(old)
+    docs = spark.read.parquet(old)
+    placed = resharding.reshard(docs, F.col("shard"), shards=5, whole=True)
+    # Shard 3 loses its only document, and shard 4 stays as it is.
+    shard = F.when(F.col("old_shard") == 4, 4).otherwise(F.col("old_shard") % 3)
+    for at, plan in enumerate((placed, placed.withColumn("shard", shard))):
+        paths = resharding.rewrite_shards(plan, old, f"{new}{at}")
+        got = [tuple(r) for path in paths.values() for r in spark.read.parquet(path).select("doc_id", "text").collect()]
+        assert Counter(got) == Counter(row[:2] for row in rows)
+    assert sorted(paths) == [0, 1, 2, 4] and paths[4] == f"{old}/shard=4" and paths[0] == f"{new}1/shard=0"
+
+
 def test_empty_tables(documents, spark):
     empty = documents({1: "x"}).where("doc_id < 0")
     assert packing.pack_documents(empty, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")).count() == 0

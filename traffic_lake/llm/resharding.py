@@ -19,7 +19,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from traffic_lake.llm.common import stored, with_rank
-from traffic_lake.sources.tables import overwrite_partitions
 
 SHARDS = 24
 BLOCKS = 1024
@@ -91,15 +90,18 @@ def place_blocks(old: np.ndarray, sizes: np.ndarray, flow: np.ndarray) -> np.nda
         load[low] += sizes[block]
 
 
-def reshard(docs: DataFrame, old_shard: Column, shards: int = SHARDS, blocks: int = BLOCKS) -> DataFrame:
+def reshard(docs: DataFrame, old_shard: Column, shards: int = SHARDS, blocks: int = BLOCKS, whole: bool = False) -> DataFrame:
     """doc_id, size, text_crc32, old_shard and shard of every document, sizes of the new shards near equal.
 
     ``old_shard`` gives the present shard, 0 to ``shards - 1``.  A text stored
-    in several shards counts to that of its smallest doc_id.
+    in several shards counts to that of its smallest doc_id.  With ``whole``, the column
+    document has all columns of each document, since ids may repeat or be missing.
     """
     text = F.coalesce("text", F.lit(""))
+    carried = ["document"] if whole else []
     rows = stored(
         docs.select(
+            *[F.struct(*docs.columns).alias(name) for name in carried],
             "doc_id", (F.octet_length(text) + 8).cast("long").alias("size"), F.crc32(F.encode(text, "UTF-8")).alias("text_crc32"),
             F.xxhash64(text).alias("text_hash"), old_shard.cast("int").alias("old_shard"),
         ),
@@ -119,15 +121,22 @@ def reshard(docs: DataFrame, old_shard: Column, shards: int = SHARDS, blocks: in
     new = place_blocks(home, sizes, transfers(supply, capacity))
     plan = docs.sparkSession.createDataFrame([tuple(map(int, r)) for r in zip(home, block, new)], "home int, block int, shard int")
     placed = blocked.join(F.broadcast(plan), ["home", "block"])
-    return placed.select("doc_id", "size", "text_crc32", "old_shard", "shard")
+    return placed.select("doc_id", "size", "text_crc32", "old_shard", "shard", *carried)
 
 
-def rewrite_shards(docs: DataFrame, placed: DataFrame, folder: str) -> None:
-    """Rewrite, below ``folder``, the partitions ``shard=N`` of the shards that gain or lose documents; others stay."""
-    moved = placed.where("old_shard != shard")
-    changed = moved.select("shard").union(moved.select("old_shard")).distinct()
-    rows = docs.join(placed.join(F.broadcast(changed), "shard").select("doc_id", "shard"), "doc_id")
-    overwrite_partitions(stored(rows, "moved-documents"), folder, "shard")
+def rewrite_shards(placed: DataFrame, folder: str, target: str) -> dict[int, str]:
+    """Write the shards that gain or lose documents as ``shard=N`` below the new folder ``target``.
+
+    ``placed`` is the result of ``reshard`` with whole documents, read from the partitions
+    ``shard=N`` below ``folder``.  Returns the path of every shard that now has
+    documents: the new one, or the old one if nothing in it changed.  These paths
+    hold each document once; what else lies below ``folder`` is out of date and stays.
+    """
+    pairs = placed.select("old_shard", "shard").distinct().collect()  # bounded by the square of the number of shards
+    changed = {n for pair in pairs if pair.old_shard != pair.shard for n in pair}
+    rows = placed.where(F.col("shard").isin(sorted(changed))).select("document.*", F.col("shard").alias("_new"))
+    rows.drop("shard").withColumnRenamed("_new", "shard").hint("rebalance", "shard").write.partitionBy("shard").parquet(target)
+    return {n: f"{target if n in changed else folder}/shard={n}" for n in sorted({pair.shard for pair in pairs})}
 
 
 def balanced_shards(docs: DataFrame) -> DataFrame:
