@@ -68,4 +68,4 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def sampled_segmentations(spark: SparkSession, folder: str) -> DataFrame:
     """Three sampled segmentations of every document, each with the text it decodes to; the model lies in ``$TOKENIZER_DIR``."""
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    return segmentation.decode_segmentations(segmentation.sample_segmentations(_documents(spark, folder), ["doc_id"], model), model)
+    return segmentation.sample_segmentations(_documents(spark, folder), ["doc_id"], model, decoded=True)

@@ -248,14 +248,16 @@ def pieces(path: str) -> Pieces:
     return Pieces(path)
 
 
-def sample_segmentations(texts: DataFrame, keys: list[str], model: str, k: int = SAMPLES, seed: int = 0) -> DataFrame:
+def sample_segmentations(texts: DataFrame, keys: list[str], model: str, k: int = SAMPLES, seed: int = 0, decoded: bool = False) -> DataFrame:
     """Per row up to ``k`` segmentations: the keys, sample (from 0), ids, log_probability and inclusion.
 
     ``model`` is the path of a SentencePiece model on the executors.  A text that
-    holds the space mark U+2581 itself decodes to a blank there.
+    holds the space mark U+2581 itself decodes to a blank there.  With ``decoded``, a column
+    text has what the ids decode to, without a second Python worker for each task.
     """
     schema = StructType([texts.schema[key] for key in keys])
     schema = schema.add("sample", IntegerType()).add("ids", ArrayType(IntegerType())).add("log_probability", DoubleType()).add("inclusion", DoubleType())
+    schema = schema.add("text", StringType()) if decoded else schema
 
     def sample(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = pieces(model)
@@ -265,7 +267,8 @@ def sample_segmentations(texts: DataFrame, keys: list[str], model: str, k: int =
             for number, rows, ids, scores, inclusion in vocabulary.sample(texts, noise, k):
                 own = [batch.column(key).take(pa.array(rows)) for key in keys]
                 numbers = pa.array(np.full(len(rows), number, np.int32))
-                yield pa.RecordBatch.from_arrays([*own, numbers, ids, pa.array(scores), pa.array(inclusion)], schema.names)
+                back = [pa.array([vocabulary.decode(path.as_py()) for path in ids], pa.string())] if decoded else []
+                yield pa.RecordBatch.from_arrays([*own, numbers, ids, pa.array(scores), pa.array(inclusion), *back], schema.names)
 
     return texts.select(*keys, "text", F.to_json(F.struct(*keys)).alias("_key")).mapInArrow(sample, schema)
 
