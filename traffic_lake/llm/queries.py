@@ -7,7 +7,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from traffic_lake.llm import line_dedup, neighbours, packing, quality_rules, resharding, segmentation, simhash, suffix_dedup, surrogates, wrappers
+from traffic_lake.llm import (
+    language,
+    line_dedup,
+    neighbours,
+    packing,
+    quality_rules,
+    ranked_search,
+    resharding,
+    segmentation,
+    simhash,
+    suffix_dedup,
+    surrogates,
+    wrappers,
+)
 from traffic_lake.sources.tables import table_path
 
 
@@ -69,3 +82,13 @@ def sampled_segmentations(spark: SparkSession, folder: str) -> DataFrame:
     """Three sampled segmentations of every document, each with the text it decodes to; the model lies in ``$TOKENIZER_DIR``."""
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     return segmentation.sample_segmentations(_documents(spark, folder), ["doc_id"], model, decoded=True)
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return ranked_search.rank_documents(_documents(spark, folder), spark.read.parquet(table_path(folder, "benchmark")))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learnt from two thirds of them."""
+    return language.held_out_predictions(_documents(spark, folder))
