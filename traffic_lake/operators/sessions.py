@@ -85,10 +85,12 @@ def number_sessions(requests: DataFrame, gap_seconds: int = 1800, slice_seconds:
     return numbered.drop("__t", "__slice")
 
 
-def client_sessions(requests: DataFrame, gap_seconds: int = 1800, slice_seconds: int = 600) -> DataFrame:
-    """One row per session: client, session_no, start, end, requests, bytes, distinct endpoints."""
-    _check(gap_seconds, slice_seconds)
-    per_endpoint = _sliced(requests, slice_seconds).groupBy("client_ip", "__slice", "endpoint").agg(
+def slice_figures(requests: DataFrame, slice_seconds: int = 600) -> DataFrame:
+    """Requests with a time reduced to one row per client, time slice and endpoint.
+
+    Figures of several sets of requests can be put together before ``sessions_from_slices``.
+    """
+    return _sliced(requests, slice_seconds).groupBy("client_ip", "__slice", "endpoint").agg(
         F.count(F.lit(1)).alias("hits"),
         F.sum("bytes").alias("total_bytes"),
         F.min("local_time").alias("start"),
@@ -96,6 +98,10 @@ def client_sessions(requests: DataFrame, gap_seconds: int = 1800, slice_seconds:
         F.min("__t").alias("__first"),
         F.max("__t").alias("__last"),
     )
+
+
+def sessions_from_slices(per_endpoint: DataFrame, gap_seconds: int = 1800) -> DataFrame:
+    """The sessions that ``slice_figures`` add up to, as ``client_sessions`` gives them."""
     slices = per_endpoint.groupBy("client_ip", "__slice").agg(F.min("__first").alias("__first"), F.max("__last").alias("__last"))
     tagged = per_endpoint.join(slice_sessions(slices, gap_seconds), ["client_ip", "__slice"])
     per_session_endpoint = tagged.groupBy("client_ip", "session_no", "endpoint").agg(
@@ -110,6 +116,12 @@ def client_sessions(requests: DataFrame, gap_seconds: int = 1800, slice_seconds:
     )
 
 
+def client_sessions(requests: DataFrame, gap_seconds: int = 1800, slice_seconds: int = 600) -> DataFrame:
+    """One row per session: client, session_no, start, end, requests, bytes, distinct endpoints."""
+    _check(gap_seconds, slice_seconds)
+    return sessions_from_slices(slice_figures(requests, slice_seconds), gap_seconds)
+
+
 def daily_session_stats(requests: DataFrame, gap_seconds: int = 1800) -> DataFrame:
     """Per date of session start: sessions, mean length in seconds and mean requests per session."""
     sessions = client_sessions(requests, gap_seconds)

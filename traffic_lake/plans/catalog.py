@@ -9,12 +9,31 @@ touches are scanned and filters reach the Parquet reader.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from traffic_lake import schemas
-from traffic_lake.operators import agents, approx, bots, daily, filters, forecast, graph, overall, parse, quality, sessions, trends
-from traffic_lake.plans import ingest, layers, report
+from traffic_lake.operators import (
+    agents,
+    approx,
+    bots,
+    daily,
+    filters,
+    forecast,
+    graph,
+    networks,
+    outages,
+    overall,
+    parse,
+    quality,
+    routes,
+    sessions,
+    trends,
+    visits,
+)
+from traffic_lake.plans import ingest, layers, pseudonyms, report
 from traffic_lake.sources import sinks, zipped
 from traffic_lake.sources.tables import read_table, shared_work_dir, table_path, write_table
 
@@ -395,3 +414,40 @@ def client_retention_cohorts(spark: SparkSession, folder: str) -> DataFrame:
 
 def missing_log_files(spark: SparkSession, folder: str) -> DataFrame:
     return trends.missing_log_files(log_lines_table(spark, folder))
+
+
+# Visits, routes, outages and networks.
+
+
+def entry_exit_pages(spark: SparkSession, folder: str) -> DataFrame:
+    return visits.entry_exit_pages(requests_table(spark, folder))
+
+
+def frequent_page_paths(spark: SparkSession, folder: str) -> DataFrame:
+    return visits.frequent_page_paths(requests_table(spark, folder))
+
+
+def concurrent_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    return visits.concurrent_sessions(requests_table(spark, folder))
+
+
+def recovery_after_errors(spark: SparkSession, folder: str) -> DataFrame:
+    return outages.recovery_after_errors(requests_table(spark, folder))
+
+
+def busy_networks(spark: SparkSession, folder: str) -> DataFrame:
+    return networks.busy_networks(requests_table(spark, folder))
+
+
+def endpoint_templates(spark: SparkSession, folder: str) -> DataFrame:
+    return routes.endpoint_templates(requests_table(spark, folder))
+
+
+def pseudonymise_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """A stored copy of requests with pseudonyms for the client addresses.
+
+    The session setting ``traffic_lake.pseudonym.key`` holds the secret key.  Without it a
+    new random key is used, so that the pseudonyms match those of no other run.
+    """
+    key = spark.conf.get("traffic_lake.pseudonym.key", None) or secrets.token_hex(16)
+    return pseudonyms.pseudonymise_requests(requests_table(spark, folder), key, shared_work_dir(spark, "pseudonymise_requests"))
