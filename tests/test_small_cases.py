@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from traffic_lake import schemas
-from traffic_lake.operators import daily, filters, overall, parse
+from traffic_lake.operators import agents, daily, filters, overall, parse
 from traffic_lake.plans.report import traffic_report
 
 D = dt.date
@@ -175,3 +175,32 @@ def test_strict_typing_fails_before_writing(spark, scratch):
     assert os.path.exists(paths.fields) and not os.path.exists(paths.requests) and not os.path.exists(paths.daily)
     daily_rows = layers.run_log_layers(lines, scratch).collect()
     assert len(daily_rows) == 1 and daily_rows[0].hits == 1
+
+
+def test_agents_and_referrers_with_escaped_quotes(spark):
+    # Made-up Combined-format lines.
+    start = '10.0.0.1 - - [05/Mar/2024:10:00:00 +0000] "GET / HTTP/1.1" 200 7 '
+    tails = [r'"-" "Reader\"s Choice/2.0 \\"', r'"https://a.example/?q=\"x\"" "Reader\"s/1"', '"-" "' + "a" * 20000 + r'\"' * 20000 + '"', r'"-" "cut\"']
+    lines = spark.createDataFrame([("/f.log", n, start + tail) for n, tail in enumerate(tails)], schemas.LINES)
+    assert sorted(r.agent[:10] for r in agents.combined_tails(lines).collect()) == ['Reader\\"s ', 'Reader\\"s/', "a" * 10]
+    assert {r.referrer_domain: r.requests for r in agents.referrer_domains(lines).collect()} == {"(direct)": 2, "a.example": 1}
+
+
+def test_sizes_stay_as_written(spark):
+    size = "1234567890123456789012345"
+    line = f'10.0.0.1 - - [05/Mar/2024:10:00:00 +0000] "GET /a b HTTP/1.1" 200 {size}'
+    lines = spark.createDataFrame([("/f.log", 1, line), ("/f.log", 2, "05/Mar/2024:10:00:00\n200\n5\nc\nGET /")], schemas.LINES)
+    first, second = parse.parse_log_lines(lines).orderBy("line_no").collect()
+    assert tuple(first)[2:] == ("10.0.0.1", "05/Mar/2024:10:00:00 +0000", "GET", "/a b", "HTTP/1.1", "200", size)
+    assert set(tuple(second)[2:]) == {""}
+    assert [r.reason for r in parse.quarantine_bad_lines(lines).orderBy("line_no").collect()] == ["bad_size", "unparsed"]
+
+
+def test_lines_are_parsed_once_for_requests_and_rejects(spark):
+    lines, stored = spark.createDataFrame([("/f.log", 1, "x")], schemas.LINES), []
+    parse.lines_to_requests(lines, store=lambda tagged: stored.append(tagged) or tagged)
+    plan = stored[0]._jdf.queryExecution().optimizedPlan().toString()
+    requests, _ = parse.lines_to_requests(lines)
+    filtered = requests._jdf.queryExecution().optimizedPlan().toString()
+    below = filtered[filtered.index("Generate"):]
+    assert "Filter" not in below and len(stored) == 1 and "Generate" in plan

@@ -77,21 +77,27 @@ def parse_size(size_text: Column) -> Column:
 
 
 def line_fields(value: Column) -> dict[str, Column]:
-    """The seven raw fields of a line, as written; ``''`` where the line does not match."""
-    request = F.regexp_extract(value, LINE_PATTERN, 3)
-    size = F.regexp_extract(value, LINE_PATTERN, 5)
+    """The seven raw fields of a line, as written; ``''`` where the line does not match.
+
+    All parts come from one match of the line and one of its request: each is
+    rewritten with its parts in front, apart from the one that may hold anything, and then
+    split.  Time, status, size and client hold no line feed, method and protocol no
+    blank.  In one projection Spark evaluates the shared expressions once.
+    """
+    parts = F.split(F.regexp_replace(value, LINE_PATTERN + r"|^.*\z", "$2\n$4\n$5\n$1\n$3"), "\n", 5)
+    request = F.split(F.regexp_replace(parts[4], REQUEST_PATTERN, "$1 $3 $2"), " ", 3)
     return {
-        "client_ip": F.regexp_extract(value, LINE_PATTERN, 1),
-        "time_text": F.regexp_extract(value, LINE_PATTERN, 2),
-        "method": F.regexp_extract(request, REQUEST_PATTERN, 1),
-        "endpoint": F.regexp_extract(request, REQUEST_PATTERN, 2),
-        "protocol": F.regexp_extract(request, REQUEST_PATTERN, 3),
-        "status_text": F.regexp_extract(value, LINE_PATTERN, 4),
-        "size_text": F.when(size == "-", F.lit("")).otherwise(size),
+        "client_ip": parts[3],
+        "time_text": parts[0],
+        "method": request[0],
+        "endpoint": request[2],
+        "protocol": request[1],
+        "status_text": parts[1],
+        "size_text": F.when(parts[2] == "-", F.lit("")).otherwise(parts[2]),
     }
 
 
-def line_verdict(value: Column, fields: dict[str, Column] | None = None) -> Column:
+def line_verdict(value: Column, fields: dict[str, Column] | None = None, local_time: Column | None = None) -> Column:
     """Why a line cannot become a request, or null when it is accepted.
 
     ``'unparsed'`` when it does not have the grammar's shape, else
@@ -99,11 +105,13 @@ def line_verdict(value: Column, fields: dict[str, Column] | None = None) -> Colu
     ``'bad_size'`` when the size does not fit a ``bigint``.  ``fields`` may be
     the columns of already extracted fields, which saves matching the line again:
     the status group is never empty on a match, so an empty status means no match.
+    ``local_time`` may be the column of the already parsed time.
     """
     fields = fields or line_fields(value)
+    local_time = parse_log_time(fields["time_text"]) if local_time is None else local_time
     status = fields["status_text"]
     return (
         F.when(status.isNull() | (status == ""), F.lit("unparsed"))
-        .when(parse_log_time(fields["time_text"]).isNull(), F.lit("bad_time"))
+        .when(local_time.isNull(), F.lit("bad_time"))
         .when(parse_size(fields["size_text"]).isNull(), F.lit("bad_size"))
     )

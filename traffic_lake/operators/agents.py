@@ -12,8 +12,11 @@ from pyspark.sql import functions as F
 
 from traffic_lake.operators.parse import PARSED_LINES_SQL, classify_lines
 
+# Text between quotes; servers write a quote inside it as \".
+QUOTED = r'([^"\\]*+(?:\\.[^"\\]*+)*+)'
+
 # The Combined-format tail after status and size: referrer, then user agent.
-COMBINED_TAIL = r'" [0-9]{3} (?:[0-9]+|-) "([^"]*)" "([^"]*)"\s*\z'
+COMBINED_TAIL = rf'" [0-9]{{3}} (?:[0-9]+|-) "{QUOTED}" "{QUOTED}"\s*\z'
 
 # The family is the agent's first product name: the text before its first '/' or blank.
 FAMILY = r"^([^/ ]+)"
@@ -57,11 +60,11 @@ def referrer_domains(lines: DataFrame) -> DataFrame:
     return _count_with_clients(named, "referrer_domain")
 
 
-# Reference SQL (DuckDB, over a view ``log_lines``).
+# Reference SQL (DuckDB, over a view ``log_lines``), whose patterns never go back and need no possessive marks.
+_TAIL = COMBINED_TAIL.replace("*+", "*")
 _TAILS_SQL = f"""
-SELECT c AS client_ip, regexp_extract(value, '{COMBINED_TAIL}', 1) AS referrer,
-       regexp_extract(value, '{COMBINED_TAIL}', 2) AS agent
-FROM ({PARSED_LINES_SQL}) WHERE reason IS NULL AND regexp_matches(value, '{COMBINED_TAIL}')
+SELECT c AS client_ip, regexp_extract(value, '{_TAIL}', 1) AS referrer, regexp_extract(value, '{_TAIL}', 2) AS agent
+FROM ({PARSED_LINES_SQL}) WHERE reason IS NULL AND regexp_matches(value, '{_TAIL}')
 """
 
 USER_AGENT_FAMILIES_SQL = f"""

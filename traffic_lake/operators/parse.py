@@ -8,6 +8,8 @@ equals the input.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,14 +28,24 @@ from traffic_lake.schemas import FIELD_COLUMNS
 _TYPED_PASS_THROUGH = ["client_ip", "method", "endpoint", "protocol"]
 
 
-def _extract(lines: DataFrame, column: str, keys: list[str]) -> DataFrame:
-    """One projection that matches each line once per field and keeps the raw text."""
-    fields = line_fields(F.col(column))
-    return lines.select(*keys, F.col(column).alias("__line"), *[expr.alias(name) for name, expr in fields.items()])
+def _kept_together(df: DataFrame) -> DataFrame:
+    """The same rows, behind a generator of one row each.
+
+    Spark moves filters below projections and repeats their expressions there, so a filter on
+    parsed fields would parse every line again.  It cannot move them below a generator.
+    """
+    return df.select(F.inline(F.array(F.struct(*df.columns))))
 
 
-def _verdict_of_extracted() -> Column:
-    return line_verdict(F.col("__line"), {name: F.col(name) for name in FIELD_COLUMNS})
+def _extract(lines: DataFrame, column: str, keys: list[str]) -> DataFrame:
+    """The keys, the raw line (``__line``), its seven fields as written, its time (``__time``) and ``__reason``.
+
+    The reason is null for lines that can become requests.  Each line is matched once.
+    """
+    fields = line_fields(F.col(column))
+    parts = lines.select(*keys, F.col(column).alias("__line"), *[expr.alias(name) for name, expr in fields.items()])
+    timed = parts.withColumn("__time", parse_log_time(F.col("time_text")))
+    return timed.withColumn("__reason", line_verdict(F.col("__line"), {name: F.col(name) for name in FIELD_COLUMNS}, F.col("__time")))
 
 
 def parse_log_lines(lines: DataFrame, column: str = "value", keep_line_as: str | None = None) -> DataFrame:
@@ -41,19 +53,19 @@ def parse_log_lines(lines: DataFrame, column: str = "value", keep_line_as: str |
 
     The line column is replaced by ``client_ip, time_text, method, endpoint,
     protocol, status_text, size_text``; other columns are kept in front.  A
-    line that the grammar does not accept (wrong shape, impossible time or a
-    size beyond ``bigint``) gets ``''`` in all seven.  With ``keep_line_as`` the
-    raw text is kept under that name, after the fields.
+    line that does not have the grammar's shape, or names an impossible time,
+    gets ``''`` in all seven.  Sizes stay as written, also those beyond
+    ``bigint``, which are rejected only when fields are typed.  With
+    ``keep_line_as`` the raw text is kept under that name, after the fields.
     """
     keys = [c for c in lines.columns if c != column]
-    extracted = _extract(lines, column, keys).withColumn("__ok", _verdict_of_extracted().isNull())
+    extracted = _extract(lines, column, keys).withColumn("__ok", F.coalesce(F.col("__reason") == "bad_size", F.lit(True)))
     projected = [F.when(F.col("__ok"), F.col(name)).otherwise(F.lit("")).alias(name) for name in FIELD_COLUMNS]
     extra = [F.col("__line").alias(keep_line_as)] if keep_line_as else []
     return extracted.select(*keys, *projected, *extra)
 
 
-def _typed_from_extracted() -> list[Column]:
-    local_time = parse_log_time(F.col("time_text"))
+def _typed_from_extracted(local_time: Column) -> list[Column]:
     return [
         *[F.col(c) for c in _TYPED_PASS_THROUGH],
         F.col("status_text").cast("int").alias("status"),
@@ -64,22 +76,28 @@ def _typed_from_extracted() -> list[Column]:
 
 
 def classify_lines(lines: DataFrame, column: str = "value", keys: list[str] | None = None) -> DataFrame:
-    """Keys, raw line (``__line``), the seven raw fields and ``__reason`` (null when accepted)."""
+    """Keys, raw line (``__line``), the seven raw fields, ``__time`` and ``__reason`` (null when accepted)."""
     keys = keys if keys is not None else [c for c in lines.columns if c != column]
-    return _extract(lines, column, keys).withColumn("__reason", _verdict_of_extracted())
+    return _kept_together(_extract(lines, column, keys))
 
 
-def lines_to_requests(lines: DataFrame, column: str = "value", keys: list[str] | None = None) -> tuple[DataFrame, DataFrame]:
+def lines_to_requests(
+    lines: DataFrame, column: str = "value", keys: list[str] | None = None, store: Callable[[DataFrame], DataFrame] | None = None
+) -> tuple[DataFrame, DataFrame]:
     """Parse and type lines in one pass.
 
     Returns ``(requests, rejects)``.  ``requests`` has ``keys`` (default: every
     column but the line) followed by the eight request columns; ``rejects`` has
     the keys, ``line`` (the raw text) and ``reason`` (``unparsed``, ``bad_time``
-    or ``bad_size``, the first that applies).
+    or ``bad_size``, the first that applies).  Jobs that use both pass a function that
+    stores a DataFrame and reads it back, so that lines are read and parsed only once.
     """
     keys = keys if keys is not None else [c for c in lines.columns if c != column]
     tagged = classify_lines(lines, column, keys)
-    requests = tagged.where(F.col("__reason").isNull()).select(*keys, *_typed_from_extracted())
+    if store is not None:
+        # Only rejected lines are needed again as text.
+        tagged = store(tagged.withColumn("__line", F.when(F.col("__reason").isNotNull(), F.col("__line"))))
+    requests = tagged.where(F.col("__reason").isNull()).select(*keys, *_typed_from_extracted(F.col("__time")))
     rejects = tagged.where(F.col("__reason").isNotNull()).select(
         *keys, F.col("__line").alias("line"), F.col("__reason").alias("reason")
     )
@@ -92,11 +110,11 @@ def quarantine_bad_lines(lines: DataFrame, column: str = "value") -> DataFrame:
     return rejects
 
 
-def fields_verdict(fields: DataFrame) -> Column:
-    """Why a row of extracted fields cannot be typed, or null when it can."""
-    time_text, status_text, size_text = F.col("time_text"), F.col("status_text"), F.col("size_text")
+def fields_verdict(local_time: Column) -> Column:
+    """Why a row of extracted fields, with its parsed time, cannot be typed, or null when it can."""
+    status_text, size_text = F.col("status_text"), F.col("size_text")
     return (
-        F.when(parse_log_time(time_text).isNull(), F.lit("bad_time"))
+        F.when(local_time.isNull(), F.lit("bad_time"))
         .when(status_text.isNull() | ~status_text.rlike(r"^[0-9]{3}\z"), F.lit("bad_status"))
         .when(size_text.isNull() | parse_size(size_text).isNull(), F.lit("bad_size"))
     )
@@ -110,8 +128,9 @@ def split_typed_requests(fields: DataFrame) -> tuple[DataFrame, DataFrame]:
     ``size_text`` is ``''`` or digits fitting ``bigint``.  Rejects keep all
     input columns and add ``reason``.
     """
-    tagged = fields.withColumn("__reason", fields_verdict(fields))
-    requests = tagged.where(F.col("__reason").isNull()).select(*_typed_from_extracted())
+    timed = fields.withColumn("__time", parse_log_time(F.col("time_text")))
+    tagged = _kept_together(timed.withColumn("__reason", fields_verdict(F.col("__time"))))
+    requests = tagged.where(F.col("__reason").isNull()).select(*_typed_from_extracted(F.col("__time")))
     rejects = tagged.where(F.col("__reason").isNotNull()).select(
         *fields.columns, F.col("__reason").alias("reason")
     )
@@ -172,13 +191,13 @@ FROM f
 
 PARSE_LOG_LINES_SQL = f"""
 SELECT source_file, line_no,
-  CASE WHEN reason IS NULL THEN c ELSE '' END AS client_ip,
-  CASE WHEN reason IS NULL THEN t ELSE '' END AS time_text,
-  CASE WHEN reason IS NULL THEN method ELSE '' END AS method,
-  CASE WHEN reason IS NULL THEN endpoint ELSE '' END AS endpoint,
-  CASE WHEN reason IS NULL THEN protocol ELSE '' END AS protocol,
-  CASE WHEN reason IS NULL THEN st ELSE '' END AS status_text,
-  CASE WHEN reason IS NULL THEN size_text ELSE '' END AS size_text
+  CASE WHEN reason IS NULL OR reason = 'bad_size' THEN c ELSE '' END AS client_ip,
+  CASE WHEN reason IS NULL OR reason = 'bad_size' THEN t ELSE '' END AS time_text,
+  CASE WHEN reason IS NULL OR reason = 'bad_size' THEN method ELSE '' END AS method,
+  CASE WHEN reason IS NULL OR reason = 'bad_size' THEN endpoint ELSE '' END AS endpoint,
+  CASE WHEN reason IS NULL OR reason = 'bad_size' THEN protocol ELSE '' END AS protocol,
+  CASE WHEN reason IS NULL OR reason = 'bad_size' THEN st ELSE '' END AS status_text,
+  CASE WHEN reason IS NULL OR reason = 'bad_size' THEN size_text ELSE '' END AS size_text
 FROM ({PARSED_LINES_SQL})
 """
 

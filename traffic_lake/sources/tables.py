@@ -101,11 +101,16 @@ def shared_work_dir(spark: SparkSession, name: str) -> str:
     return f"{base.rstrip('/')}/traffic_lake/{name}-{uuid.uuid4().hex}"
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once to the shared folder and read back, so that several uses of it do not compute it again."""
+    path = f"{shared_work_dir(df.sparkSession, name)}/table"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def stored_small(df: DataFrame, name: str) -> DataFrame:
     """Write a small result to the shared folder and read it back.
 
     Spark then knows its size, and broadcasts it in joins if that is within the session's limit.
     """
-    path = f"{shared_work_dir(df.sparkSession, name)}/table"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return stored(df, name)
