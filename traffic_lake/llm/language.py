@@ -25,12 +25,14 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from traffic_lake.llm.common import text_slices
+from traffic_lake.llm.common import stored, text_slices
 
 #: Longest context, in bytes.
 ORDER = 4
 LEARNT_TEXTS = 1000
 LEARNT_CHARS = 1000
+#: Different outcomes of a draw by hash.
+DRAWS = 1 << 40
 #: Language of texts that have none: null ones and those without letters.
 UNKNOWN = "und"
 #: Line feeds before a text stand for the context of its first bytes.
@@ -122,9 +124,14 @@ def learn(docs: DataFrame) -> dict[str, ContextTree]:
     Rows without a language, or without letters, teach nothing.  The result's
     size is bounded by the sample taken from each language.
     """
+    docs = docs.where(F.col("lang").isNotNull()).select("doc_id", "text", "lang")
+    sizes = stored(docs.groupBy(F.col("lang").alias("_lang")).count(), "language-sizes")
+    # A draw from a large language first leaves a few times the wanted number, so that the ranking stays small.
+    draw = F.xxhash64("doc_id", F.lit("learn"))
+    few = F.pmod(draw, F.lit(DRAWS)) * F.col("count") < F.lit(DRAWS) * 4.0 * LEARNT_TEXTS
+    known = docs.join(sizes, F.col("lang") == F.col("_lang")).where(few & has_letters(F.col("text")))
     place = F.pmod(F.xxhash64("doc_id"), F.greatest(F.length("text") - LEARNT_CHARS, F.lit(0)) + 1).cast("int") + 1
-    known = docs.where(F.col("lang").isNotNull() & has_letters(F.col("text")))
-    passages = known.select("lang", F.xxhash64("doc_id", F.lit("learn")).alias("draw"), F.substring("text", place, F.lit(LEARNT_CHARS)).alias("text"))
+    passages = known.select("lang", draw.alias("draw"), F.substring("text", place, F.lit(LEARNT_CHARS)).alias("text"))
     drawn = passages.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("draw", "text"))).where(F.col("rank") <= LEARNT_TEXTS)
     padded = drawn.select("lang", F.concat(F.lit(BEFORE), F.lower("text")).alias("text"))
     counted = padded.mapInArrow(_count_windows, "lang string, code long, count long").groupBy("lang", "code").agg(F.sum("count").alias("count"))

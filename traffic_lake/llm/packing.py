@@ -6,7 +6,7 @@ at most ``size`` numbers however many documents there are.  Branch and bound
 over those numbers finds the fillings: around the largest piece left, fillings
 of one, two and more further pieces are enumerated, each ending in the
 largest piece that still fits (any other ending is dominated), until one
-leaves no waste.  The best filling so far is kept and starts as the best-fit
+leaves no more waste than any must.  If none does, the sums of all further pieces are tried at once.  The best filling so far is kept and starts as the best-fit
 one.  A filling is used for as many sequences as the numbers allow.  Pieces
 then find their places by their rank within their length.
 
@@ -52,9 +52,12 @@ class WordTokens(dict):
 
     @staticmethod
     def _parts(word: str) -> tuple[str, ...]:
-        """A word apart from the marks that end it, which the tokenizer never joins to letters."""
+        """A word apart from the marks that end it, which the tokenizer never joins to letters.
+
+        Some capitals, such as a dotted I, are a letter and a mark of their own in lower case.
+        """
         stem = word.rstrip(MARKS)
-        return (stem, word[len(stem) :]) if stem.isalpha() and len(stem) < len(word) else (word,)
+        return (stem, word[len(stem) :]) if stem.lower().isalpha() and len(stem) < len(word) else (word,)
 
     def ids(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts, one after the other, and where each text starts and the last one ends."""
@@ -141,23 +144,56 @@ def _filling(free: int, counts: np.ndarray, depth: int) -> tuple[int, list[int]]
     return best
 
 
-def fillings(counts: np.ndarray, size: int = SIZE, depth: int = 3) -> list[tuple[int, list[int]]]:
+def _fullest(free: int, counts: np.ndarray, sizes: np.ndarray) -> list[int]:
+    """Lengths of pieces, of any number, whose sum is the largest possible up to ``free``.
+
+    Bit n of ``sums`` says whether pieces add up to n; lengths join one after the other.
+    """
+    groups, sums, within = [], [1], (1 << free + 1) - 1
+    for size in sizes[::-1].tolist():
+        left, together = min(int(counts[size]), free // size), 1
+        while left:
+            together = min(together, left)
+            groups.append((size, together))
+            sums.append((sums[-1] | sums[-1] << size * together) & within)
+            left, together = left - together, 2 * together
+        if sums[-1] >> free:
+            break
+    total, held = sums[-1].bit_length() - 1, []
+    for (size, together), before in zip(groups[::-1], sums[-2::-1]):
+        if not before >> total & 1:
+            held += [size] * together
+            total -= size * together
+    return held
+
+
+def _best_filling(free: int, counts: np.ndarray) -> list[int]:
+    """Lengths of the pieces that leave the least waste in ``free`` tokens.
+
+    If no filling of up to three pieces leaves as little as any must, all others are tried at once.
+    """
+    sizes = np.flatnonzero(counts[: free + 1])
+    if not len(sizes):
+        return []
+    # All sums of pieces are multiples of the lengths' common divisor.
+    least = free % int(np.gcd.reduce(sizes))
+    for most in (1, 2, 3):
+        waste, held = _filling(free, counts, most)
+        if waste <= least:
+            return held
+    return _fullest(free, counts, sizes)
+
+
+def fillings(counts: np.ndarray, size: int = SIZE) -> list[tuple[int, list[int]]]:
     """(number of sequences, piece lengths) until all pieces are placed; ``counts[n]`` pieces have length n."""
     counts, found = counts.copy(), []
     while len(left := np.flatnonzero(counts)):
         largest = int(left[-1])
         counts[largest] -= 1
-        held, free = [largest], size - largest
-        while True:
-            for most in range(1, depth + 1):
-                waste, more = _filling(free, counts, most)
-                if not waste:
-                    break
-            if not more:
-                break
-            for length in more:
-                counts[length] -= 1
-            held, free = held + more, waste
+        more = _best_filling(size - largest, counts)
+        for length in more:
+            counts[length] -= 1
+        held = [largest, *more]
         need = Counter(held)
         times = 1 + min(int(counts[length]) // n for length, n in need.items())
         for length, n in need.items():

@@ -46,9 +46,8 @@ def with_counts(docs: DataFrame) -> DataFrame:
     They take the place of columns of those names.
 
     Repeated words are those inside a window of three words that occurs twice
-    or more in the text.  Each window becomes a number with its hash in the
-    upper 40 bits and its place in the lower 24; sorted, equal windows
-    become neighbours, and neighbours with equal hashes are compared word by word.
+    or more in the text.  Windows are sorted by their hash and place, so that equal
+    ones become neighbours, and neighbours with equal hashes are compared word by word.
     """
     docs, text = docs.drop(*COUNTS), F.coalesce("text", F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda line: F.btrim(line, F.lit(BLANKS)) != "")
@@ -58,16 +57,14 @@ def with_counts(docs: DataFrame) -> DataFrame:
         (F.length(text) - F.length(F.translate(text, SYMBOLS, ""))).cast("long").alias("n_symbols"),
         F.size(lines).cast("long").alias("n_lines"),
     )
-    place = (1 << 24) - 1
     windows = plain.withColumn("n_words", F.size("_words").cast("long")).withColumn(
         "_windows",
-        F.expr(f"""sort_array(transform(if(n_words < 3, array(), sequence(0, cast(n_words as int) - 3)),
-            i -> (xxhash64(_words[i], _words[i + 1], _words[i + 2]) & ~{place}L) | i))"""),
+        F.expr("""sort_array(transform(if(n_words < 3, array(), sequence(0, cast(n_words as int) - 3)),
+            i -> struct(xxhash64(_words[i], _words[i + 1], _words[i + 2]) as hash, i as at)))"""),
     )
-    same = f"""(x & ~{place}L) = (y & ~{place}L) and _words[int(x & {place})] = _words[int(y & {place})]
-        and _words[int(x & {place}) + 1] = _words[int(y & {place}) + 1] and _words[int(x & {place}) + 2] = _words[int(y & {place}) + 2]"""
+    same = """x.hash = y.hash and _words[x.at] = _words[y.at] and _words[x.at + 1] = _words[y.at + 1] and _words[x.at + 2] = _words[y.at + 2]"""
     pairs = F.expr(f"""zip_with(slice(_windows, 1, greatest(size(_windows) - 1, 0)), slice(_windows, 2, greatest(size(_windows) - 1, 0)),
-        (x, y) -> if({same}, array(int(x & {place}), int(y & {place})), null))""")
+        (x, y) -> if({same}, array(x.at, y.at), null))""")
     places = windows.withColumn("_places", F.array_sort(F.array_distinct(F.flatten(F.filter(pairs, lambda pair: pair.isNotNull())))))
     covered = F.expr("""aggregate(_places, struct(0L as n, -3 as last),
         (state, at) -> struct(state.n + least(3, at - state.last) as n, at as last), state -> state.n)""")

@@ -39,7 +39,8 @@ TITLES = {
     "m": r"Mr|Herr|Monsieur|Señor|Sr|Господин|Г-н",
 }
 PATTERNS = (
-    r"[\p{L}\p{N}._%+\-]+@[\p{L}\p{N}\-]+(?:\.[\p{L}\p{N}\-]+)+",
+    # Never goes back into a part it has read, so that long words and addresses take time in proportion and no stack.
+    r"(?<![\p{L}\p{N}._%+\-])[\p{L}\p{N}._%+\-]++@[\p{L}\p{N}\-]++(?:\.[\p{L}\p{N}\-]++)++",
     r"(?<![\p{L}\p{N}])[0-9a-fA-F]{32,}(?![\p{L}\p{N}])",
     rf"(?<![\p{{L}}\p{{N}}])(?:{PREFIXES})(?=[A-Za-z_.\-]*[0-9])[A-Za-z0-9_\-]{{16,}}(?:\.[A-Za-z0-9_\-]{{8,}})*(?![\p{{L}}\p{{N}}])",
     rf"(?<![\p{{L}}\p{{N}}])(?=[A-Za-z_+/\-]*[0-9])(?=[0-9_+/\-]*[A-Za-z])(?<={_SAID})[A-Za-z0-9_+/\-]{{8,}}={{0,2}}(?![\p{{L}}\p{{N}}])",
@@ -54,6 +55,8 @@ PATTERNS = (
     rf"(?<![\p{{L}}\p{{N}}])(?:{TITLES['f']}|{TITLES['m']})\.? \p{{Lu}}\p{{L}}+(?: \p{{Lu}}\p{{L}}+)?",
 )
 ENTITY = "|".join(PATTERNS)
+#: Country codes of phone numbers; those not listed have three digits.
+COUNTRY = r"^\+(1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
 #: Given names by gender and script.
 GIVEN = {
     ("f", "latin"): "Alma Berta Clara Dora Elena Flora Greta Helga Irma Julia Karla Laura Marta Nora Olga Paula",
@@ -84,21 +87,26 @@ def _byte(digest: str, at: str) -> str:
 
 
 def _scrambled(text: str, digest: str) -> str:
-    """``text`` with every digit and letter exchanged for another of its kind; a country code stays."""
+    """``text`` with every digit and letter exchanged for another of its kind; a country code stays.
+
+    What holds for the whole text is worked out once and carried along from character to character.
+    """
+    byte = _byte("s.digest", "s.k")
 
     def letter(alphabet: str) -> str:
-        drawn = f"substring('{alphabet}', 1 + pmod({_byte(digest, 's.k')}, {len(alphabet)}), 1)"
+        drawn = f"substring('{alphabet}', 1 + pmod({byte}, {len(alphabet)}), 1)"
         return f"if(ch = lower(ch), {drawn}, upper({drawn}))"
 
-    digit = f"if(s.k = 0 and {text} like '+%', ch, cast(pmod({_byte(digest, 's.k')}, 10) as string))"
-    hexadecimal = f"substring('abcdef', 1 + pmod({_byte(digest, 's.k')}, 6), 1)"
-    new = f"""case when ch rlike '[0-9]' then {digit}
-        when {text} rlike '^[0-9a-fA-F]+$' then if(ch = lower(ch), {hexadecimal}, upper({hexadecimal}))
+    new = f"""case when ch rlike '[0-9]' then if(s.k < s.code, ch, cast(pmod({byte}, 10) as string))
+        when s.hexadecimal then {letter('abcdef')}
         when ch rlike {_sql(r'\p{IsCyrillic}')} then {letter(LETTERS['cyrillic'])}
         when ch rlike {_sql(r'\p{IsGreek}')} then {letter(LETTERS['greek'])}
         when ch rlike {_sql(r'\p{L}')} then {letter(LETTERS['latin'])} else ch end"""
+    start = f"""struct(0 as k, '' as out, {text} rlike '^[0-9a-fA-F]+$' as hexadecimal,
+        length(regexp_extract({text}, {_sql(COUNTRY)}, 1)) as code, {digest} as digest)"""
     counted = f"s.k + int(ch rlike {_sql(r'[\p{L}\p{N}]')})"
-    return f"aggregate(split({text}, ''), struct(0 as k, '' as out), (s, ch) -> struct({counted} as k, concat(s.out, {new}) as out), s -> s.out)"
+    step = f"struct({counted} as k, concat(s.out, {new}) as out, s.hexadecimal as hexadecimal, s.code as code, s.digest as digest)"
+    return f"aggregate(split({text}, ''), {start}, (s, ch) -> {step}, s -> s.out)"
 
 
 def surrogate(entity: str, attempt: str, key: str) -> str:
