@@ -7,6 +7,7 @@ import random
 import re
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from traffic_lake.llm import quality_rules, surrogates, wrappers
@@ -104,13 +105,43 @@ def test_layout_classes_do_not_hide_the_article():
         assert [text for _, text, out in wrappers.blocks(page.format(*classes)) if not out] == ["Head", "Some longer text."]
 
 
+@pytest.mark.parametrize(
+    ("html", "text"),
+    [
+        ("<article><h1>Head</h1><section id='related-work'><h2>Related work</h2><p>Others did it.</p></section></article>", "Head Related work Others did it."),
+        ("<article><h1>Head</h1><p>Body text of it</p><section id=search><p>How to find it</p></section></article>", "Head Body text of it How to find it"),
+        ("<article><h1>Head</h1><p>Body text of some length</p><div id=related><a href=x>Other story</a></div></article>", "Head Body text of some length"),
+        ("<article><p>Body text of some length</p><div class='related-posts'>Another</div><div class=google-ads>Buy</div></article>", "Body text of some length"),
+        ("<article><p title=it's>One</p><p>Two</p><p title=that's>Three</p></article>", "One Two Three"),
+        ('<article><p class="x"">One</p><p data-x="a > b">Two</p></article>', "One Two"),
+        ("<article><svg class=i /><p>One</p></article>", "One"),
+        ("<div><h1>Head</h1><p>Short.</p></div><div id='comments'><p>A comment that is much longer than the article</p></div>", "Head Short."),
+        ("<div class=post><h1>Head</h1><div class='entry-content'><p>Long body of the article</p></div></div><div>else</div>", "Head Long body of the article"),
+    ],
+)
+def test_whole_article_and_nothing_else(html, text):
+    whole = f"<html><body><nav>menu</nav>{html}<footer>foot</footer></body></html>"
+    assert wrappers.main_text(whole, "") == text
+
+
+def test_headings_that_all_articles_of_a_host_share_stay(spark):
+    page = "<body><div class=top>Our kitchen</div><article><h1>Dish {n}</h1><h2>Ingredients</h2><p>{n} eggs</p><h2>Method</h2><p>Boil for {n} minutes</p></article></body>"
+    rows = [(n, f"https://food.example/{n}", page.format(n=n)) for n in range(5)]
+    got = {r.page_id: r.text for r in wrappers.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {n: f"Dish {n} Ingredients {n} eggs Method Boil for {n} minutes" for n in range(5)}
+
+
+def test_no_pages(spark):
+    assert wrappers.extract_main_text(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
+
+
 def test_wording_of_the_host_and_ids_of_pages_do_not_reach_the_text(spark):
     page = """<body class="postid-{n}"><div class="top"><p>Welcome to our site</p></div><div id="post-{n}" class="post post-{n} tag-t{n}">
         <p>Read this first</p><h1>Head {n}</h1>{more}<p>Thanks for reading</p></div><div class="low"><p>All rights reserved, page {n}</p></div></body>"""
     rows = [(n, f"https://a.example/{n}", page.format(n=n, more=f"<p>Body of {n}</p>" * (1 + n % 3))) for n in range(8)]
     rows += [(n, f"https://b.example/{n}", page.format(n=1, more="<p>copy</p>")) for n in range(8, 12)]
     got = {r.page_id: r.text for r in wrappers.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
-    assert all(got[n] == f"Head {n}" + f" Body of {n}" * (1 + n % 3) for n in range(8))
+    assert all(got[n] == f"Read this first Head {n}" + f" Body of {n}" * (1 + n % 3) + " Thanks for reading" for n in range(8))
     assert all(got[n] == "Read this first Head 1 copy Thanks for reading" for n in range(8, 12))
 
 

@@ -13,9 +13,10 @@ The wrapper also sums how much varying text each container holds.  A page is mat
 against its host's wrapper, and its main text is what fills slots in the host's
 article container: the element marked as article or main where there is one, else the
 innermost container with most of the text.  A page without that container is
-searched for its own.  Menus, headers of the site, footers, sidebars, notices,
-adverts, forms, scripts, styles and reader comments are left out wherever
-they stand.  Null html gives an empty text; pages whose url has no host share one wrapper.
+searched for its own.  Constant texts help to find the container; inside it they
+stay, since articles of one kind share headings.  Menus, headers of the site, footers,
+sidebars, notices, adverts, forms, scripts, styles and reader comments are left out
+wherever they stand.  Null html gives an empty text; pages whose url has no host share one wrapper.
 """
 
 from __future__ import annotations
@@ -39,8 +40,10 @@ from traffic_lake.llm.common import stored, text_slices
 
 #: Elements whose content is never text of the page.
 HIDDEN = "script|style|noscript|template|textarea|select|button|svg|iframe|object|title"
+#: Attributes of an element; a quote opens a value only after an equals sign.
+ATTRIBUTES = r"""(?:=\s*"[^"]*"|=\s*'[^']*'|[^>])*+"""
 TOKEN = re.compile(
-    rf"<!--.*?(?:-->|$)|<({HIDDEN})\b[^>]*>.*?(?:</\1\s*>|$)|<(/?)([a-zA-Z][\w:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|<[/!?][^>]*>|([^<]+|<)",
+    rf"<!--.*?(?:-->|$)|<svg\b[^>]*/>|<({HIDDEN})(?=[\s/>]){ATTRIBUTES}>.*?(?:</\1\s*>|$)|<(/?)([a-zA-Z][\w:-]*)({ATTRIBUTES})>|<[/!?][^>]*>|([^<]+|<)",
     re.DOTALL | re.IGNORECASE,
 )
 CONTAINERS = {"body", "main", "article", "section", "div", "nav", "header", "footer", "aside", "form", "ul", "ol", "dl", "table", "dialog", "menu", "figure"}
@@ -51,12 +54,25 @@ VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "met
 WHOLE = {"body", "main", "article"}
 ASIDE = {"nav", "footer", "aside", "form", "dialog", "menu", "head"}
 #: Words in class, id or role that mark a container as not part of the article.
-ASIDE_WORDS = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|cookies?|disqus|footer|gdpr|masthead|menu|modal|nav|navbar|navigation"
-    r"|newsletter|notices?|popup|promo\w*|related|repl(?:y|ies)|respond|search|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])",
+ASIDE_WORD = re.compile(
+    r"ads?|advert\w*|breadcrumbs?|complementary|consent|contentinfo|cookies?|footer|gdpr|masthead|modal|nav|navbar"
+    r"|newsletter|popup|promo\w*|sidebar|sponsor\w*|subscribe|toolbar|widget"
+)
+#: Such words that articles also have sections about.
+TOPIC_WORD = re.compile(r"banner|menu|navigation|notices?|related|repl(?:y|ies)|search|share|sharing|social")
+#: Words that say nothing about what a container holds.
+PART_WORD = re.compile(
+    r"\w*\d\w*|area|articles?|bar|block|bottom|box|buttons?|container|content|entry|form|group|icons?|inner|items?|left|links?|list|main"
+    r"|page|panel|posts?|primary|right|row|secondary|section|site|stories|text|top|wrap(?:per)?|"
+)
+#: Names of containers that hold what readers wrote.
+COMMENTS = re.compile(
+    r"(?:(?:article|blog|fb|page|post|reader|site|user)s?[_-])?comments?(?:[_-]?(?:area|block|body|box|container|content|form|list|section|thread|wrap(?:per)?))?|disqus(?:[_-]thread)?|respond",
     re.IGNORECASE,
 )
 MAIN_WORDS = re.compile(r"(?:^|[\s_-])(?:article|main|content|post|entry|story)(?:$|[\s_-])", re.IGNORECASE)
+#: A class of containers with a whole article, its headline included.
+STORY = re.compile(r"\.(?:article|blog-post|entry|hentry|post|story)(?:\.|$)", re.IGNORECASE)
 NAMES = re.compile(r"(?:^|\s)(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
 #: An id that names a part of the layout and not a single page.
 LAYOUT_ID = re.compile(r"(?:(?:article|body|content|entry|inner|main|page|post|primary|site|story|text|the|wrap(?:per)?)(?:[_-]|$))+", re.IGNORECASE)
@@ -75,35 +91,62 @@ def container_name(name: str, marks: list[tuple[str, str]]) -> str:
     return ".".join([name, *sorted(words)]) if name not in WHOLE else name
 
 
+def aside_signs(marks: list[tuple[str, str]], in_article: bool) -> tuple[bool, bool]:
+    """Whether class, id or role name something beside the article, and whether they may instead name a section of it.
+
+    A section about a subject ("related-work") shows two of three signs: a word that is
+    also a subject, further words that tell one, and an id inside an article.
+    """
+    found = [
+        (kind == "id" and in_article, [word for word in words if ASIDE_WORD.fullmatch(word)], [word for word in words if TOPIC_WORD.fullmatch(word)], words)
+        for kind, value in marks
+        for words in [re.split("[_-]+", token.lower()) for token in value.split()]
+    ]
+    clear = [
+        anchor + (not aside) + any(not PART_WORD.fullmatch(word) for word in words if word not in aside and word not in topics) < 2
+        for anchor, aside, topics, words in found
+        if aside or topics
+    ]
+    return bool(clear), not any(clear)
+
+
 def blocks(html: str) -> list[tuple[tuple[str, ...], str, bool]]:
     """(path of containers, text, whether it is left out) of each block of text of a page.
 
     Words like "sidebar" in a class also name layouts ("no-sidebar"), so they say
     nothing about body, main, article or a container with most of the page's text.
+    Where they may name a section of the article, it is left out only if half of its text is links.
+    Reader comments are left out however long they are.
     """
     path: list[tuple[str, str, bool, tuple[int, ...]]] = []
     text: list[str] = []
     found: list[tuple[tuple[str, ...], str, bool, tuple[int, ...]]] = []
-    held: list[int] = []  # text in each container whose words mark it as not part of the article
+    held: list[list[int]] = []  # text in each marked container, text of links there, and whether links decide
+    link, linked = False, 0
 
     def block() -> None:
+        nonlocal linked
         words = " ".join(unescape("".join(text)).split())
         text.clear()
         if words:
             out, marked = path[-1][2:] if path else (False, ())
             found.append((tuple(sign for _, sign, _, _ in path), words, out, marked))
             for container in () if out else marked:
-                held[container] += len(words)
+                held[container][0] += len(words)
+                held[container][1] += min(linked, len(words))
+        linked = 0
 
     for match in TOKEN.finditer(html):
         closing, name, attributes, plain = match.group(2, 3, 4, 5)
         if plain is not None:
             text.append(plain)
+            linked += len(plain) if link else 0
             continue
         if name is None:
             continue
         name = name.lower()
         if name in INLINE:
+            link = not closing if name == "a" else link
             continue
         if name == "br":
             text.append(" ")
@@ -117,17 +160,20 @@ def blocks(html: str) -> list[tuple[tuple[str, ...], str, bool]]:
             marks = [(kind.lower(), "".join(values)) for kind, *values in NAMES.findall(attributes)]
             # A header inside the article holds its headline, one outside the site's.
             site = name == "header" and not any(own in ("article", "main") for own, _, _, _ in path)
+            comments = name not in ("body", "main") and any(COMMENTS.fullmatch(token) for _, value in marks for token in value.split())
             out, marked = path[-1][2:] if path else (False, ())
-            if name not in WHOLE and ASIDE_WORDS.search(" ".join(value for _, value in marks)):
+            beside, unsure = aside_signs(marks, any(own == "article" for own, _, _, _ in path))
+            if beside and name not in WHOLE:
                 marked = (*marked, len(held))
-                held.append(0)
+                held.append([0, 0, unsure])
             if name == "p":
                 while path and path[-1][0] == "p":
                     path.pop()
-            path.append((name, container_name(name, marks), out or name in ASIDE or site, marked))
+            path.append((name, container_name(name, marks), out or name in ASIDE or site or comments, marked))
     block()
     total = sum(len(words) for _, words, out, _ in found if not out)
-    return [(signs, words, out or any(2 * held[container] <= total for container in marked)) for signs, words, out, marked in found]
+    beside = [2 * size <= total and (not unsure or 2 * links >= size) for size, links, unsure in held]
+    return [(signs, words, out or any(beside[container] for container in marked)) for signs, words, out, marked in found]
 
 
 def folded(tokens: list[str]) -> list[str]:
@@ -254,7 +300,10 @@ def article_container(mass: dict[str, int]) -> str:
     marked = [p for p in held if p and re.match(r"(?:article|main)(?:\.|$)", p.split(" ")[-1])]
     marked = marked or [p for p in held if p and MAIN_WORDS.search(p.split(" ")[-1].replace(".", " "))]
     large = [p for p in marked if 2 * held[p] >= max(held[m] for m in marked)] or [p for p in held if 2 * held[p] > total]
-    return max(large, key=lambda p: (p.count(" "), held[p], p)) if large else ""
+    chosen = max(large, key=lambda p: (p.count(" "), held[p], p)) if large else ""
+    names = chosen.split(" ")
+    # The headline may stand beside the element with the body of the article.
+    return next((" ".join(names[: end + 1]) for end, name in enumerate(names) if STORY.search(name)), chosen)
 
 
 def repeated_texts(pages: DataFrame) -> DataFrame:
@@ -319,22 +368,25 @@ def _template(text: str) -> tuple[list[int], frozenset[int]]:
 
 
 def main_text(html: str, container: str, template: str = "[[], []]") -> str:
-    """Texts of a page that fill slots of its host's wrapper, inside the container; all its texts if none varies."""
+    """Texts of a page inside its host's article container.
+
+    A page without that container has its own where most of the text that fills slots of
+    the wrapper stands; if no container holds most of it, all text in slots is returned.
+    """
     found = blocks(html)
     constant = matched(text_keys(found), *_template(template))
-    varying = [(" ".join(path), text) for at, (path, text, out) in enumerate(found) if not out and at not in constant]
-    varying = varying or [(" ".join(path), text) for path, text, out in found if not out]
+    shown = [(" ".join(path), text, at not in constant) for at, (path, text, out) in enumerate(found) if not out]
 
     def inside(container: str) -> list[str]:
-        return [text for path, text in varying if f"{path} ".startswith(f"{container} ")] if container else []
+        return [text for path, text, _ in shown if f"{path} ".startswith(f"{container} ")] if container else []
 
     own = inside(container)
     if not own:
         mass: Counter = Counter()
-        for path, text in varying:
-            mass[path] += len(text)
+        for path, text, varies in shown:
+            mass[path] += len(text) * varies
         own = inside(article_container(mass))
-    return " ".join(own or [text for _, text in varying])
+    return " ".join(own or [text for _, text, varies in shown if varies] or [text for _, text, _ in shown])
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
