@@ -26,11 +26,10 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import chain
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -57,6 +56,64 @@ def _between(bits):
     return ((bits >> 12) + 0.5) * 2.0**-52
 
 
+class Trie:
+    """The pieces of a vocabulary, looked up at all places of a text at once.
+
+    Steps from node to node lie in a hash table with open addressing, so that one step
+    of all places together is a handful of array operations.
+    """
+
+    BITS = 20
+
+    def __init__(self, words: dict[str, int]) -> None:
+        steps: dict[int, int] = {}
+        ends = {}
+        for word, number in words.items():
+            node = 0
+            for char in word:
+                node = steps.setdefault(node << 21 | ord(char), len(steps) + 1)
+            ends[node] = number
+        self.numbers = np.full(len(steps) + 1, -1, np.int32)
+        self.numbers[list(ends)] = list(ends.values())
+        self.bits = max(self.BITS, (4 * len(steps)).bit_length())
+        self.keys, self.nodes = np.full(1 << self.bits, -1, np.int64), np.zeros(1 << self.bits, np.int32)
+        keys, nodes = np.fromiter(steps, np.int64), np.fromiter(steps.values(), np.int32)
+        slots = self._slots(keys)
+        while len(keys):
+            free = np.flatnonzero(self.keys[slots] < 0)
+            _, first = np.unique(slots[free], return_index=True)
+            placed = free[first]
+            self.keys[slots[placed]], self.nodes[slots[placed]] = keys[placed], nodes[placed]
+            keys, nodes, slots = (np.delete(column, placed) for column in (keys, nodes, slots))
+            slots = (slots + 1) & ((1 << self.bits) - 1)
+
+    def _slots(self, keys: np.ndarray) -> np.ndarray:
+        return (keys.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - self.bits)).view(np.int64)
+
+    def find(self, text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Start, end and number of every word at every place of ``text``, the shorter ones first."""
+        chars = np.frombuffer(text.encode("utf-32-le"), "<u4").astype(np.int64)
+        at, node, found, depth = np.arange(len(chars)), np.zeros(len(chars), np.int64), [], 0
+        while len(at):
+            keys = node << 21 | chars[at + depth]
+            slots = self._slots(keys)
+            held = self.keys[slots]
+            astray = np.flatnonzero((held != keys) & (held >= 0))
+            while len(astray):
+                slots[astray] = (slots[astray] + 1) & ((1 << self.bits) - 1)
+                held[astray] = self.keys[slots[astray]]
+                astray = astray[(held[astray] != keys[astray]) & (held[astray] >= 0)]
+            hits = np.flatnonzero(held == keys)
+            at, node, depth = at[hits], self.nodes[slots[hits]].astype(np.int64), depth + 1
+            numbers = self.numbers[node]
+            whole = np.flatnonzero(numbers >= 0)
+            found.append((at[whole], at[whole] + depth, numbers[whole].astype(np.int64)))
+            more = at + depth < len(chars)
+            at, node = at[more], node[more]
+        start, end, number = (np.concatenate(column) for column in zip(*found))
+        return start, end, number
+
+
 class Lattice:
     """All pieces at all places of texts laid end to end, each with its probability given the place where it starts.
 
@@ -65,13 +122,18 @@ class Lattice:
     """
 
     def __init__(self, start: np.ndarray, end: np.ndarray, piece: np.ndarray, score: np.ndarray, size: int) -> None:
-        order = np.argsort(start, kind="stable")
+        self.first = np.r_[0, np.cumsum(np.bincount(start, minlength=size))]
+        order, free = np.empty(len(start), np.int64), self.first[:-1].copy()
+        rises = np.r_[0, np.flatnonzero(np.diff(start) <= 0) + 1, len(start)]
+        for low, high in zip(rises[:-1].tolist(), rises[1:].tolist()):  # in each part, starts rise and so differ
+            order[free[start[low:high]]] = np.arange(low, high)
+            free[start[low:high]] += 1
         self.start, self.end, self.piece, self.score = start[order], end[order], piece[order], score[order]
         start = self.start
-        self.first = np.searchsorted(start, np.arange(size + 1))
         crossed = np.cumsum(np.bincount(start + 1, minlength=size + 2) - np.bincount(self.end, minlength=size + 2))[: size + 1]
-        cuts = np.flatnonzero(crossed == 0)
-        stop = cuts[np.searchsorted(cuts, start, side="right")]  # where the unit of each piece ends
+        self.cut = crossed == 0
+        cuts = np.flatnonzero(self.cut)
+        stop = np.repeat(cuts[1:], np.diff(cuts))[start]  # where the unit of each piece ends
         after = self._completions(start, stop, size)
         self.logs = self.score + np.where(self.end == stop, 0.0, after[self.end]) - after[start]
         chance = np.exp(self.logs)
@@ -84,7 +146,7 @@ class Lattice:
     def _completions(self, start: np.ndarray, stop: np.ndarray, size: int) -> np.ndarray:
         """For each place the log of the summed probability of all ways to the end of its unit."""
         after, depth = np.zeros(size + 1), stop - start
-        order = np.argsort(depth, kind="stable")
+        order = np.argsort(depth.astype(np.uint16) if depth.max() < 1 << 16 else depth, kind="stable")
         levels = np.r_[0, np.flatnonzero(np.diff(depth[order])) + 1, len(order)]
         for low, high in zip(levels[:-1].tolist(), levels[1:].tolist()):
             at = order[low:high]
@@ -93,11 +155,31 @@ class Lattice:
             after[start[at[new]]] = np.logaddexp.reduceat(values, new)
         return after
 
-    def draw(self, numbers: np.ndarray) -> np.ndarray:
-        """A piece for each place, drawn by the probabilities there."""
-        base = np.r_[0.0, self.sums][self.first[:-1]]
-        width = self.sums[self.first[1:] - 1] - base
-        return np.clip(np.searchsorted(self.sums, base + numbers * width, side="right"), self.first[:-1], self.first[1:] - 1)
+    def draw(self, places: np.ndarray, numbers: np.ndarray) -> np.ndarray:
+        """A piece for each of the places, drawn by the probabilities there."""
+        low, high = self.first[places], self.first[places + 1] - 1
+        base = self.sums[low] - self.chance[low]
+        return np.clip(np.searchsorted(self.sums, base + numbers * (self.sums[high] - base), side="right"), low, high)
+
+    def walk(self, noise: np.ndarray, firsts: np.ndarray, edges: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The places, in order, and the pieces of paths that are drawn with ``noise`` up to their stops.
+
+        Each path begins at a place in ``firsts``, with the piece in ``edges`` if there are any.
+        All paths pass the bounds of units, so all units are walked side by side.
+        """
+        drawn, size = np.full(len(self.cut), -1, np.int64), len(self.cut)
+        begins = self.end[edges] if len(edges) else firsts
+        drawn[firsts[: len(edges)]] = edges
+        inside = np.cumsum(np.bincount(begins, minlength=size) - np.bincount(stops, minlength=size)) > 0
+        starts = self.cut & inside
+        starts[begins[begins < stops]] = True
+        at = np.flatnonzero(starts)
+        while len(at):
+            drawn[at] = own = self.draw(at, _between(_mixed(noise[at])))
+            at = self.end[own]
+            at = at[~self.cut[at]]
+        places = np.flatnonzero(drawn >= 0)
+        return places, drawn[places]
 
 
 class Pieces:
@@ -110,22 +192,18 @@ class Pieces:
         size = self.model.get_piece_size()
         total = math.log(sum(1 / (i + 10) for i in range(size)))
         self.scores = np.array([-math.log(i + 10) - total for i in range(size)])
-        self.lengths = np.array([len(self.model.id_to_piece(i)) for i in range(size)])
         self.bytes = {int(self.model.id_to_piece(i)[1:-1], 16): i for i in range(size) if self.model.is_byte(i)}
         self.raw = [self.model.id_to_piece(i).encode() for i in range(size)]
         for byte, i in self.bytes.items():
             self.raw[i] = bytes([byte])
-        self.finder = ahocorasick.Automaton(ahocorasick.STORE_INTS)
-        for i in range(size):
-            if not (self.model.is_control(i) or self.model.is_unknown(i) or self.model.is_byte(i)):
-                self.finder.add_word(self.model.id_to_piece(i), i)
-        self.finder.make_automaton()
+        self.shown = pa.array([raw.replace(SPACE.encode(), b" ") for raw in self.raw], pa.binary())
+        plain = (i for i in range(size) if not (self.model.is_control(i) or self.model.is_unknown(i) or self.model.is_byte(i)))
+        self.finder = Trie({self.model.id_to_piece(i): i for i in plain})
 
     def lattice(self, text: str, bounds: np.ndarray) -> Lattice:
         """The lattice of texts laid end to end; a piece for a character outside the vocabulary is minus its number of bytes."""
-        last, piece = np.fromiter(chain.from_iterable(self.finder.iter(text)), np.int64).reshape(-1, 2).T
-        start, end = last + 1 - self.lengths[piece], last + 1
-        inside = end <= bounds[np.searchsorted(bounds, start, side="right")]
+        start, end, piece = self.finder.find(text)
+        inside = end <= np.repeat(bounds[1:], np.diff(bounds))[start]
         start, end, piece = start[inside], end[inside], piece[inside]
         strange = np.ones(len(text), bool)
         strange[start[end == start + 1]] = False
@@ -174,34 +252,25 @@ class Pieces:
             alive = np.flatnonzero(best > -np.inf)
             if not len(alive):
                 break
-            bits = _mixed(noise + np.uint64(turn + 1))
-            numbers = _between(bits)
-            drawn = lattice.draw(numbers)
-            after, places, starts, forks, rests, kept = lattice.end[drawn].tolist(), [], [], [], [], []
-            opened = zip(*(column[sets[alive]].tolist() for column in (turns, steps))) if turn else ((0, 0) for _ in alive)
-            for own, (parent, step) in zip(alive.tolist(), opened):
-                at, stop = int(bounds[own]), int(bounds[own + 1])
-                starts.append(len(places))
-                if turn:
+            fresh = noise + np.uint64(turn + 1)
+            firsts, forks, rests, kept = bounds[alive], [], [], []
+            if turn:
+                opened = [column[sets[alive]].tolist() for column in (turns, steps)]
+                firsts = lattice.start[[paths[parent][own][step] for own, parent, step in zip(alive.tolist(), *opened)]]
+                numbers = _between(_mixed(fresh[firsts])).tolist()
+                for own, parent, step, at, number in zip(alive.tolist(), *opened, firsts.tolist(), numbers):
                     path = paths[parent][own]
-                    kept.append(path[:step])
-                    at = int(lattice.start[path[step]])
                     known = [*barred.pop((own, parent, step), ()), int(path[step])]
                     options = [i for i in range(lattice.first[at], lattice.first[at + 1]) if i not in known]
                     sums = lattice.chance[options].cumsum()
-                    chosen = min(int(sums.searchsorted(numbers[at] * sums[-1], side="right")), len(options) - 1)
+                    chosen = min(int(sums.searchsorted(number * sums[-1], side="right")), len(options) - 1)
+                    kept.append(path[:step])
                     forks.append(options.pop(chosen))
                     barred[own, turn, step] = known
                     rests.append(lattice.chance[options].sum())
-                    places.append(at)
-                    at = int(lattice.end[forks[-1]])
-                while at < stop:
-                    places.append(at)
-                    at = after[at]
-            edges, starts = drawn[places], np.array(starts, np.int64)
+            places, edges = lattice.walk(fresh, firsts, np.array(forks, np.int64), bounds[alive + 1])
+            starts = np.searchsorted(places, firsts)
             sizes = np.diff(starts, append=len(places))
-            if turn:
-                edges[starts] = forks
             ends = (starts + sizes).tolist()
             tails = [edges[low:high] for low, high in zip(starts.tolist(), ends)]
             paths.append(dict(zip(alive.tolist(), map(np.concatenate, zip(kept, tails)) if turn else tails)))
@@ -215,7 +284,7 @@ class Pieces:
             before = np.cumsum(logs) - logs
             before += (base - before[starts])[group]
             # The largest value of a set of this mass, given that it is below the best.
-            cost = np.log(-np.log(_between(_mixed(bits[lattice.start[edges]])))) - before - rest
+            cost = np.log(-np.log(_between(_mixed(_mixed(fresh[places]))))) - before - rest
             values = np.r_[values, -np.logaddexp(-best[alive][group], cost)]
             text, turns, ahead = np.r_[text, alive[group]], np.r_[turns, np.full(len(edges), turn)], np.r_[ahead, before]
             depth = np.array([len(path) for path in paths[turn].values()], np.int64) - sizes
@@ -237,9 +306,14 @@ class Pieces:
         offsets = np.r_[(np.cumsum(widths) - widths)[starts], len(ids)]
         return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids, pa.int32()))
 
-    def decode(self, ids: list[int]) -> str:
-        """The text of a segmentation."""
-        return b"".join(map(self.raw.__getitem__, ids)).decode().replace(SPACE, " ")[1:]
+    def decode(self, ids: pa.ListArray) -> pa.StringArray:
+        """The texts of segmentations."""
+        shown = self.shown.take(ids.flatten())
+        ends = np.frombuffer(shown.buffers()[1], np.int32)[shown.offset : shown.offset + len(shown) + 1] if len(shown) else np.zeros(1, np.int32)
+        sizes = ids.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
+        bounds = ends[np.r_[0, np.cumsum(sizes)]]
+        texts = pa.BinaryArray.from_buffers(pa.binary(), len(ids), [None, pa.py_buffer(bounds.astype(np.int32)), shown.buffers()[2]])
+        return pc.utf8_slice_codeunits(texts.cast(pa.string()), 1)  # without the mark in front
 
 
 @lru_cache(maxsize=1)
@@ -267,7 +341,7 @@ def sample_segmentations(texts: DataFrame, keys: list[str], model: str, k: int =
             for number, rows, ids, scores, inclusion in vocabulary.sample(texts, noise, k):
                 own = [batch.column(key).take(pa.array(rows)) for key in keys]
                 numbers = pa.array(np.full(len(rows), number, np.int32))
-                back = [pa.array([vocabulary.decode(path.as_py()) for path in ids], pa.string())] if decoded else []
+                back = [vocabulary.decode(ids)] if decoded else []
                 yield pa.RecordBatch.from_arrays([*own, numbers, ids, pa.array(scores), pa.array(inclusion), *back], schema.names)
 
     return texts.select(*keys, "text", F.to_json(F.struct(*keys)).alias("_key")).mapInArrow(sample, schema)
@@ -280,7 +354,6 @@ def decode_segmentations(samples: DataFrame, model: str) -> DataFrame:
     def decode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = pieces(model)
         for batch in batches:
-            texts = [vocabulary.decode(ids) for ids in batch.column("ids").to_pylist()]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], schema.names)
+            yield pa.RecordBatch.from_arrays([*batch.columns, vocabulary.decode(batch.column("ids"))], schema.names)
 
     return samples.mapInArrow(decode, schema)
