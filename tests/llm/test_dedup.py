@@ -53,11 +53,15 @@ def test_passages_match_brute_force(documents):
     parts = ["".join(draw.choices("abcé \n", k=draw.choice([20, 49, 50, 51, 120]))) for _ in range(25)]
     texts = ODD | {i: "".join(draw.choice(parts)[draw.randrange(9) :] for _ in range(draw.randrange(5))) for i in range(20, 90)}
     expected = without_repeats(texts)
-    for size in (1500, 1 << 20):
-        got = suffix_dedup.remove_repeats(documents(texts), chunk_size=size).collect()
+    for size, part in ((1500, 1 << 30), (1 << 20, 1 << 30), (1500, 8)):
+        got = suffix_dedup.remove_repeats(documents(texts), chunk_size=size, part_size=part).collect()
         assert {r.doc_id: (bytes(r.text), [tuple(s) for s in r.spans]) for r in got} == expected
 
 
+def test_parts_grow_with_the_text():
+    assert [1 << suffix_dedup.part_bits(size) for size in (0, 1 << 30, 1 << 38, (1 << 38) + 1, 10**14)] == [256, 256, 256, 512, 1 << 17]
+
+
 def test_loser_tree_merges_sorted_runs():
     draw = random.Random(1)
     runs = [np.array(sorted([draw.choice(b"ab") for _ in range(6)] for _ in range(n)), np.uint8).reshape(-1, 6) for n in (0, 1, 7, 20)]

@@ -41,8 +41,10 @@ LENGTH = 50
 GRAM = 24
 #: Bytes of text in a chunk, unless one document is longer.
 CHUNK = 4 << 20
-#: Parts that anchor hashes and suffix runs are divided into.
-PARTS = 256
+#: Anchor hashes and suffix runs are divided into so many parts at least, and more where a part would stand for more bytes of text.
+PARTS, PART = 256, 1 << 30
+#: With more parts than this, chunks grow too, so that what each sends to a part does not get ever smaller.
+MANY = 1 << 13
 #: Stands for a missing id while texts are compared.
 NO_ID = (1 << 63) - 1
 CHUNKS = "chunk binary, ids binary, bounds binary, text binary, places binary, firsts binary"
@@ -263,11 +265,16 @@ def _one(**columns: object) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array([v], pa.int32() if isinstance(v, int) else None) for v in columns.values()], list(columns))
 
 
-def _split(hashes: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    """(part, indices) of anchors by the upper bits of their hash."""
-    part = (hashes >> np.uint64(56)).astype(np.int64)
+def part_bits(text_bytes: int, part_size: int = PART) -> int:
+    """How many upper bits of a hash name its part, so that parts do not grow with the text."""
+    return max(PARTS - 1, (text_bytes - 1) // part_size).bit_length()
+
+
+def _split(hashes: np.ndarray, bits: int) -> Iterator[tuple[int, np.ndarray]]:
+    """(part, indices) of anchors by the upper ``bits`` of their hash."""
+    part = (hashes >> np.uint64(64 - bits)).astype(np.int64)
     order = np.argsort(part, kind="stable")
-    bounds = np.searchsorted(part[order], np.arange(PARTS + 1))
+    bounds = np.searchsorted(part[order], np.arange((1 << bits) + 1))
     for number in np.flatnonzero(np.diff(bounds)).tolist():
         yield number, order[bounds[number] : bounds[number + 1]]
 
@@ -282,26 +289,27 @@ def _marks(answers: DataFrame, chunks: DataFrame) -> DataFrame:
     return chunks.join(gathered, "chunk", "left")
 
 
-def remove_repeats(docs: DataFrame, length: int = LENGTH, chunk_size: int = CHUNK) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = LENGTH, chunk_size: int = CHUNK, part_size: int = PART) -> DataFrame:
     """Per document: doc_id, text (the bytes that stay), n_bytes, n_removed and spans, the removed (start, end) places.
 
     ``text`` is binary, since a removed string may end inside a character.
     One row per row of ``docs``.  Rows that share an id take nothing from each
     other; those without an id count as one last document.
     """
-    chunks = stored(_packed(docs, chunk_size, length), "text-chunks")
+    bits = part_bits(docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0, part_size)
+    chunks = stored(_packed(docs, chunk_size * max(1, (1 << bits) // MANY), length), "text-chunks")
     width = 2 * length - GRAM + 2
 
     def hashes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row, chunk in _chunks(batches, length):
             found, _, owner, _, _ = chunk.anchors()
-            for part, at in _split(found):
+            for part, at in _split(found, bits):
                 own, index = np.unique(found[at], return_inverse=True)
                 low, high = np.full(len(own), len(chunk.ids)), np.full(len(own), -1)
                 np.minimum.at(low, index, owner[at])
                 np.maximum.at(high, index, owner[at])
                 # 32 bits tell anchors of a part apart well enough: a false match only sends a suffix in vain.
-                short = (own >> np.uint64(24)).astype(np.uint32)
+                short = (own >> np.uint64(32 - bits)).astype(np.uint32)
                 yield _one(part=part, chunk=row["chunk"], hashes=zstandard.compress(np.diff(short, prepend=np.uint32(0)).view(np.uint8).reshape(-1, 4).T.tobytes(), 1), many=np.packbits(low != high).tobytes())
 
     def shared(rows: pd.DataFrame) -> pd.DataFrame:
@@ -319,7 +327,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, chunk_size: int = CHUN
         """Per part: shared anchors' documents, first and last starts, sorted distinct suffixes, which one each anchor has, and their smallest document."""
         found, place, owner, first, last = chunk.anchors()
         flags = {a["part"]: a["flags"] for a in answers or []}
-        for part, at in _split(found):
+        for part, at in _split(found, bits):
             own, index = np.unique(found[at], return_inverse=True)
             at = at[np.unpackbits(np.frombuffer(flags[part], np.uint8), count=len(own)).astype(bool)[index]]
             rows = chunk.suffix_keys(place[at], first[at], last[at])
