@@ -7,6 +7,7 @@ import re
 from collections import defaultdict
 
 import numpy as np
+import xxhash
 
 from traffic_lake.llm import line_dedup, simhash, suffix_dedup
 from traffic_lake.llm.components import components
@@ -106,3 +107,30 @@ def test_empty_tables(documents, spark):
     empty = documents({1: "x"}).where("doc_id < 0")
     for result in (line_dedup.drop_repeated_lines(empty), suffix_dedup.remove_repeats(empty), simhash.near_duplicates(empty)):
         assert result.count() == 0
+
+
+def test_fingerprints_match_a_plain_calculation(documents):
+    draw = random.Random(5)
+    texts = {i: "".join(draw.choice(["One", "two", "É", "x"]) + draw.choice([" ", "\n", " \t", "\x0b"]) for _ in range(i)) for i in range(40)}
+    texts |= {50: None, 51: " \n", 52: "\u00a0a\u3000b c"}  # other blanks than the six of ASCII join words
+
+    def fingerprint(text: str) -> str:
+        lower = re.sub("[A-Z]+", lambda match: match[0].lower(), text)
+        words = re.findall(r"[^\x20\x09-\x0D]+", lower)
+        shingles = [" ".join(words[at : at + 3]) for at in range(max(len(words) - 2, 1))] if words else []
+        hashes = [xxhash.xxh64_intdigest(shingle.encode(), 42) for shingle in shingles]
+        return f"{sum(1 << bit for bit in range(64) if 2 * sum(h >> bit & 1 for h in hashes) > len(hashes)):016x}"
+
+    expected = {i: fingerprint(text or "") for i, text in texts.items()}
+
+    def linked(start: int) -> set[int]:
+        met, due = {start}, [start]
+        while due:
+            own = int(expected[due.pop()], 16)
+            new = {i for i, other in expected.items() if i not in met and (own ^ int(other, 16)).bit_count() <= 2}
+            met |= new
+            due += new
+        return met
+
+    got = {r.doc_id: (r.fingerprint, r.component_id) for r in simhash.fingerprint_table(documents(texts)).collect()}
+    assert got == {i: (own, min(linked(i))) for i, own in expected.items()}
