@@ -43,6 +43,17 @@ def test_next_success_is_strictly_later(spark):
     assert [(r.endpoint, r.recovered_at) for r in got.where("seconds is null").collect()] == [("/y", None)]
 
 
+def test_a_busy_endpoint_takes_one_pass(spark):
+    # Made-up requests: an error at every one of 80,000 moments of a day, and one success at its end.
+    moments = spark.range(80_001).selectExpr(
+        "'/x' as endpoint", "timestamp_ntz'2024-03-01 00:00:00' + make_dt_interval(0, 0, 0, id) as local_time", "if(id = 80000, 200, 500) as status"
+    )
+    found = outages.recovery_after_errors(moments)
+    assert found.selectExpr("count(*)", "min(seconds)", "max(seconds)", "sum(seconds)").first() == (80_000, 1, 80_000, 80_000 * 80_001 // 2)
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "unboundedpreceding$" in plan and "unboundedfollowing$" not in plan
+
+
 def test_sessions_are_open_at_their_last_request(spark):
     late = 12 * 3600 - 10
     got = visits.concurrent_sessions(

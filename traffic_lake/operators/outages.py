@@ -21,10 +21,11 @@ def recovery_after_errors(requests: DataFrame) -> DataFrame:
     rows = requests.where("endpoint is not null and local_time is not null and (status between 200 and 399 or status between 500 and 599)")
     moments = rows.groupBy("endpoint", "local_time").agg(F.count_if(is_server_error()).alias("errors"), F.count_if(~is_server_error()).alias("successes"))
     moments = moments.withColumn("day", F.to_date("local_time")).withColumn("success", F.when(F.col("successes") > 0, F.col("local_time")))
-    later = Window.partitionBy("endpoint", "day").orderBy("local_time").rowsBetween(1, Window.unboundedFollowing)
+    # Latest first: Spark carries a minimum forward in one pass, but works out a frame that reaches to the end anew for each row.
+    later = Window.partitionBy("endpoint", "day").orderBy(F.desc("local_time")).rowsBetween(Window.unboundedPreceding, -1)
     errors = moments.withColumn("same_day", F.min("success").over(later)).where(F.col("errors") > 0)
     days = moments.groupBy("endpoint", "day").agg(F.min("success").alias("first_success"))
-    later_days = Window.partitionBy("endpoint").orderBy("day").rowsBetween(1, Window.unboundedFollowing)
+    later_days = Window.partitionBy("endpoint").orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, -1)
     next_day = days.select("endpoint", "day", F.min("first_success").over(later_days).alias("later_day"))
     found = errors.join(next_day, ["endpoint", "day"]).withColumn("recovered_at", F.coalesce("same_day", "later_day"))
     # Whole seconds, rounded down where times have fractions.
