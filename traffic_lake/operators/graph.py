@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from traffic_lake.operators.sessions import with_previous
+from traffic_lake.sources.tables import stored
 
 
 def transition_edges(requests: DataFrame, gap_seconds: int = 1800) -> DataFrame:
@@ -26,9 +27,9 @@ def transition_edges(requests: DataFrame, gap_seconds: int = 1800) -> DataFrame:
     steps = paired.where(
         F.col("__prev_key").isNotNull()
         & (F.col("__t") - F.col("__prev_t") <= gap_seconds)
-        & (F.col("__prev_key") != F.col("endpoint"))
+        & (F.col("__prev_key") != F.col("__key"))
     )
-    return steps.groupBy(F.col("__prev_key").alias("src"), F.col("endpoint").alias("dst")).agg(F.count(F.lit(1)).alias("weight"))
+    return steps.groupBy(F.col("__prev_key").alias("src"), F.col("__key").alias("dst")).agg(F.count(F.lit(1)).alias("weight"))
 
 
 def pagerank(
@@ -43,23 +44,25 @@ def pagerank(
     Each step is one join of the ranks with the links and one aggregate per
     destination.  Every node also has a zero-weight link to itself, which
     keeps nodes without in-links and carries each node's old rank to the
-    same row, so a step reads the previous ranks once.  Steps are persisted
+    same row, so a step reads the previous ranks once.  As every step reads all links,
+    they are stored with numbers in place of endpoints.  Steps are persisted
     and checkpointed every ``checkpoint_every`` steps to cut the lineage.
     """
+    edges = stored(edges, "rank-edges")
     out_weight = edges.groupBy("src").agg(F.sum("weight").alias("out"))
-    nodes = (
-        endpoints.toDF("node")
-        .distinct()
-        .join(out_weight.withColumnRenamed("src", "node"), "node", "left")
-        .select("node", F.col("out").isNull().alias("dangling"))
-        .checkpoint(eager=True)
-    )
+    weighted = endpoints.toDF("endpoint").distinct().join(out_weight.withColumnRenamed("src", "endpoint"), "endpoint", "left")
+    nodes = stored(weighted.select("endpoint", F.monotonically_increasing_id().alias("node"), "out"), "rank-nodes")
+    nodes = nodes.withColumn("dangling", F.col("out").isNull())
     n = nodes.count()
     if n == 0:
-        return nodes.select(F.col("node").alias("endpoint"), F.lit(0.0).alias("rank"))
-    moves = edges.join(out_weight, "src").select("src", "dst", (F.col("weight") / F.col("out")).alias("p"), F.lit(False).alias("self"))
-    stays = nodes.select(F.col("node").alias("src"), F.col("node").alias("dst"), F.lit(0.0).alias("p"), F.lit(True).alias("self"))
-    links = moves.unionByName(stays).join(nodes.withColumnRenamed("node", "src"), "src").checkpoint(eager=True)
+        return nodes.select("endpoint", F.lit(0.0).alias("rank"))
+    sources = nodes.select(F.col("endpoint").alias("src"), F.col("node").alias("__src"), "out")
+    targets = nodes.select(F.col("endpoint").alias("dst"), F.col("node").alias("__dst"))
+    moves = edges.join(sources, "src").join(targets, "dst").select(
+        F.col("__src").alias("src"), F.col("__dst").alias("dst"), (F.col("weight") / F.col("out")).alias("p"), F.lit(False).alias("self"), F.lit(False).alias("dangling")
+    )
+    stays = nodes.select(F.col("node").alias("src"), F.col("node").alias("dst"), F.lit(0.0).alias("p"), F.lit(True).alias("self"), "dangling")
+    links = stored(moves.unionByName(stays), "rank-links")
 
     ranks = nodes.select("node", F.lit(1.0 / n).alias("rank"))
     dangling_mass, held = nodes.agg(F.count_if("dangling")).first()[0] / n, None
@@ -83,7 +86,7 @@ def pagerank(
         dangling_mass = summary.dangling_mass or 0.0
         if summary.change <= tolerance:
             break
-    return ranks.select(F.col("node").alias("endpoint"), "rank")
+    return nodes.join(ranks, "node").select("endpoint", "rank")
 
 
 def endpoint_transition_rank(requests: DataFrame) -> DataFrame:
