@@ -129,3 +129,11 @@ def test_unknown_save_mode_is_an_error(spark, scratch):
     except ValueError:
         return
     raise AssertionError("unknown modes must fail")
+
+
+def test_copies_are_compared_in_one_pass(spark):
+    requests = _requests(spark)
+    copies = {"same": requests, "short": requests.distinct(), "none": requests.limit(0)}
+    checks = sinks.round_trip_checks(requests, copies)
+    assert [tuple(r) for r in checks.collect()] == [("same", 4, 6000000005, True), ("short", 3, 3000000005, False), ("none", 0, 0, False)]
+    assert "Join" not in sinks.same_rows(requests, requests)._jdf.queryExecution().optimizedPlan().toString()
