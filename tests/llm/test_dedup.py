@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 from collections import defaultdict
 
 import numpy as np
@@ -63,6 +64,31 @@ def test_parts_grow_with_the_text():
     assert [1 << suffix_dedup.part_bits(size) for size in (0, 1 << 30, 1 << 38, (1 << 38) + 1, 10**14)] == [256, 256, 256, 512, 1 << 17]
 
 
+def test_anchors_spread_evenly_over_parts():
+    text = np.random.default_rng(0).integers(97, 123, 200_000).astype(np.uint8)
+    bounds = np.array([0, len(text)])
+    found = suffix_dedup.Chunk(np.array([1]), bounds, text.tobytes(), *suffix_dedup.find_anchors(text, bounds, 50), 50).anchors()[0]
+    sizes = np.bincount((found >> np.uint64(60)).astype(np.int64), minlength=16)
+    assert sizes.max() < 1.2 * sizes.mean()
+
+
+def test_strings_around_a_frequent_anchor_are_not_held_all_at_once():
+    draw, anchor = random.Random(2), bytes(range(24))
+    group = [(anchor + bytes(draw.choices(b"ab", k=26)) + bytes(draw.choices(b"ab", k=26)) + b"\x32\x1a", draw.randrange(900)) for _ in range(3000)]
+    first, strings = {}, []
+    for row, doc in group:
+        whole = row[50:76][::-1] + row[:50]
+        strings.append([whole[i : i + 50] for i in range(27)])
+        for string in strings[-1]:
+            first[string] = min(first.get(string, doc), doc)
+    expected = [sum(1 << i for i, string in enumerate(own) if first[string] < doc) for own, (_, doc) in zip(strings, group)]
+    tracemalloc.start()
+    assert suffix_dedup.repeated_starts(group, 50) == expected
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 3 << 20 and any(expected)
+
+
 def test_loser_tree_merges_sorted_runs():
     draw = random.Random(1)
     runs = [np.array(sorted([draw.choice(b"ab") for _ in range(6)] for _ in range(n)), np.uint8).reshape(-1, 6) for n in (0, 1, 7, 20)]

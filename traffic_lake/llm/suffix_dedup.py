@@ -24,6 +24,7 @@ suffix for each chunk.  Null texts count as empty.  Texts shorter than
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Callable, Iterable, Iterator
 from functools import cached_property
 
@@ -68,7 +69,8 @@ class Chunk:
         words = np.lib.stride_tricks.sliding_window_view(self.text, GRAM)[self.places].view("<u8")
         owner = np.searchsorted(self.bounds, self.places, side="right") - 1
         last = np.minimum(np.r_[self.firsts[1:], len(self.text)] - 1, self.bounds[owner + 1] - self.length)
-        return _hashed(list(words.T)), self.places, owner, self.firsts, last
+        # Anchors have the smallest of some hashes, so these would nearly all begin alike and meet in the same few parts.
+        return _hashed([_hashed(list(words.T))]), self.places, owner, self.firsts, last
 
     @cached_property
     def _windows(self) -> tuple[np.ndarray, np.ndarray]:
@@ -209,19 +211,20 @@ class LoserTree:
 
 def repeated_starts(group: list[tuple[bytes, int]], length: int) -> list[int]:
     """Per suffix of one anchor, (row, smallest document): bit i is set if its i-th string starts in a smaller document."""
+    found = [0] * len(group)
     if len(group) == 1:
-        return [0]
-    first: dict[bytes, int] = {}
-    strings = []
-    for row, doc in group:
-        ahead, behind = row[-2], row[-1]
-        whole = row[length : length + behind][::-1] + row[:ahead]
-        own = [whole[i : i + length] for i in range(len(whole) - length + 1)]
-        strings.append(own)
-        for string in own:
+        return found
+    # Equal strings have their anchor at the same place, so only strings with one such place are held at a time.
+    for back in range(min(length - row[-2] for row, _ in group), max(row[-1] for row, _ in group) + 1):
+        first: dict[bytes | None, int] = {}
+        strings = [row[length : length + back] + row[: length - back] if length - row[-2] <= back <= row[-1] else None for row, _ in group]
+        for string, (_, doc) in zip(strings, group):
             if first.get(string, doc) >= doc:
                 first[string] = doc
-    return [sum(1 << i for i, string in enumerate(own) if first[string] < doc) for own, (_, doc) in zip(strings, group)]
+        for number, (string, (row, doc)) in enumerate(zip(strings, group)):
+            if first[string] < doc and string is not None:
+                found[number] |= 1 << row[-1] - back
+    return found
 
 
 def _bits(places: np.ndarray, size: int) -> bytes:
@@ -345,8 +348,8 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, chunk_size: int = CHUN
                     yield _one(part=part, chunk=row["chunk"], shared=zstandard.compress(prefix, 1), rest=zstandard.compress(rest, 1), docs=least.tobytes())
 
     def merge(rows: pd.DataFrame) -> pd.DataFrame:
-        owners = [np.frombuffer(d, np.int64).tolist() for d in rows["docs"]]
-        flags = [[] for _ in owners]
+        owners = [array("q", d) for d in rows["docs"]]
+        flags = [array("I") for _ in owners]
         tree = LoserTree([decoded(zstandard.decompress(s), zstandard.decompress(r) if r else b"", width) for s, r in zip(rows["shared"], rows["rest"])])
         group: list[tuple[bytes, int]] = []
         holders: list[list[tuple[int, int, int]]] = []
@@ -372,7 +375,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, chunk_size: int = CHUN
                 holders.append([(run, at, doc)])
         if group:
             answer()
-        return pd.DataFrame({"part": rows["part"], "chunk": rows["chunk"], "flags": [np.array(f, "<u4").tobytes() for f in flags]})
+        return pd.DataFrame({"part": rows["part"], "chunk": rows["chunk"], "flags": [f.tobytes() for f in flags]})
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row, chunk in _chunks(batches, length):
