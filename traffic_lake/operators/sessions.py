@@ -32,14 +32,22 @@ def _sliced(requests: DataFrame, slice_seconds: int) -> DataFrame:
 
 
 def slice_sessions(slices: DataFrame, gap_seconds: int) -> DataFrame:
-    """(client_ip, __slice, session_no) from per-slice first and last times (``__first``, ``__last``)."""
+    """(client_ip, __slice, session_no, __alone) from per-slice first and last times (``__first``, ``__last``).
+
+    ``__alone`` marks slices that hold their whole session.
+    """
     by_client = Window.partitionBy("client_ip").orderBy("__slice")
     previous_last = F.lag("__last").over(by_client)
+    next_first = F.lead("__first").over(by_client)
     starts = slices.select(
-        "client_ip", "__slice", (previous_last.isNull() | (F.col("__first") - previous_last > gap_seconds)).cast("int").alias("__start")
+        "client_ip",
+        "__slice",
+        (previous_last.isNull() | (F.col("__first") - previous_last > gap_seconds)).cast("int").alias("__start"),
+        (next_first.isNull() | (next_first - F.col("__last") > gap_seconds)).alias("__ends"),
     )
     running = by_client.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return starts.select("client_ip", "__slice", F.sum("__start").over(running).cast("int").alias("session_no"))
+    alone = ((F.col("__start") == 1) & F.col("__ends")).alias("__alone")
+    return starts.select("client_ip", "__slice", F.sum("__start").over(running).cast("int").alias("session_no"), alone)
 
 
 def _check(gap_seconds: int, slice_seconds: int) -> None:
@@ -82,15 +90,17 @@ def number_sessions(requests: DataFrame, gap_seconds: int = 1800, slice_seconds:
     rows = _sliced(requests, slice_seconds)
     slices = rows.groupBy("client_ip", "__slice").agg(F.min("__t").alias("__first"), F.max("__t").alias("__last"))
     numbered = rows.join(slice_sessions(slices, gap_seconds), ["client_ip", "__slice"])
-    return numbered.drop("__t", "__slice")
+    return numbered.drop("__t", "__slice", "__alone")
 
 
-def slice_figures(requests: DataFrame, slice_seconds: int = 600) -> DataFrame:
+def slice_figures(requests: DataFrame, slice_seconds: int = 600, dealt_by: tuple[str, ...] = ()) -> DataFrame:
     """Requests with a time reduced to one row per client, time slice and endpoint.
 
     Figures of several sets of requests can be put together before ``sessions_from_slices``.
+    Requests that are already dealt out by columns that follow from these three stay where they are
+    if ``dealt_by`` names the columns.
     """
-    return _sliced(requests, slice_seconds).groupBy("client_ip", "__slice", "endpoint").agg(
+    return _sliced(requests, slice_seconds).groupBy(*dealt_by, "client_ip", "__slice", "endpoint").agg(
         F.count(F.lit(1)).alias("hits"),
         F.sum("bytes").alias("total_bytes"),
         F.min("local_time").alias("start"),
@@ -104,10 +114,16 @@ def sessions_from_slices(per_endpoint: DataFrame, gap_seconds: int = 1800) -> Da
     """The sessions that ``slice_figures`` add up to, as ``client_sessions`` gives them."""
     slices = per_endpoint.groupBy("client_ip", "__slice").agg(F.min("__first").alias("__first"), F.max("__last").alias("__last"))
     tagged = per_endpoint.join(slice_sessions(slices, gap_seconds), ["client_ip", "__slice"])
-    per_session_endpoint = tagged.groupBy("client_ip", "session_no", "endpoint").agg(
+    # The join has brought a slice's rows together, so sessions within one slice are summed up on the spot.
+    short = _summed(tagged.where("__alone"), "client_ip", "__slice", "session_no").drop("__slice")
+    return short.unionByName(_summed(tagged.where("NOT __alone"), "client_ip", "session_no"))
+
+
+def _summed(tagged: DataFrame, *session: str) -> DataFrame:
+    per_endpoint = tagged.groupBy(*session, "endpoint").agg(
         F.sum("hits").alias("hits"), F.sum("total_bytes").alias("total_bytes"), F.min("start").alias("start"), F.max("end").alias("end")
     )
-    return per_session_endpoint.groupBy("client_ip", "session_no").agg(
+    return per_endpoint.groupBy(*session).agg(
         F.min("start").alias("session_start"),
         F.max("end").alias("session_end"),
         F.sum("hits").alias("hits"),
