@@ -100,6 +100,28 @@ def test_all_segmentations_of_a_short_text_are_found_once():
         assert sorted(own) == sorted(every("▁" + text.replace(" ", "▁") if text else ""))
 
 
+def test_a_word_that_comes_again_is_not_worked_out_again(monkeypatch):
+    sizes = []
+
+    class Counted(segmentation.Lattice):
+        def __init__(self, *parts):
+            sizes.append(parts[-1])
+            super().__init__(*parts)
+
+    monkeypatch.setattr(segmentation, "Lattice", Counted)
+    pieces = segmentation.Pieces(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    texts, seeds = ["the station, the cat\n" * 100, "on the station"], np.arange(2, dtype=np.uint64)
+
+    def samples() -> list[tuple]:
+        return [(number, ids.to_pylist(), scores.tolist()) for number, _, ids, scores, _ in pieces.sample(texts, seeds, 3)]
+
+    first = samples()
+    assert len(sizes) == 1 and sizes[0] < 40
+    assert samples() == first and len(sizes) == 1
+    monkeypatch.setattr(segmentation, "KEPT", 0)  # all words are forgotten and met anew
+    assert samples() == first and len(sizes) == 2
+
+
 def test_packing_is_gapless_and_tight(documents):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     tokenizer = packing.WordTokens(path).tokenizer

@@ -13,7 +13,8 @@ largest value below that of the whole.
 
 All texts of a batch are searched at the same time.  No piece crosses most places
 between words, so the lattice falls apart there into short *units*, whose
-probabilities are summed side by side.
+probabilities are summed side by side.  A word has the same lattice wherever it stands,
+so it is worked out once and looked up when the word comes again.
 
 The noise depends on the row's key and ``seed`` only.  A segmentation's
 inclusion score is the probability that it beats the first one left out;
@@ -24,8 +25,10 @@ have one empty segmentation.  Characters outside the vocabulary become bytes.
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import chain, filterfalse
 
 import numpy as np
 import pyarrow as pa
@@ -41,6 +44,10 @@ SPACE = "▁"
 SAMPLES = 3
 #: Bytes of text searched at the same time, unless one text is longer.
 BATCH = 1 << 17
+#: Pieces at places of words beyond which a worker forgets the words it has met, before its next batch.
+KEPT = 1 << 21
+#: Ways to split a text into words, the finest first: letters, single digits, other signs, each after its blanks; blanks only; not at all.
+SPLITS = (f"{SPACE}*(?:[^\\W\\d_²³¹]+|\\d|(?:(?![{SPACE}\n])[\\W_²³¹])+)|{SPACE}+|\n", f"{SPACE}+[^{SPACE}\n]*|[^{SPACE}\n]+|\n", "(?s:.+)")
 _LOW = (1 << 64) - 1
 
 
@@ -115,24 +122,26 @@ class Trie:
 
 
 class Lattice:
-    """All pieces at all places of texts laid end to end, each with its probability given the place where it starts.
+    """All pieces at all places of words laid end to end, each with its probability given the place where it starts.
 
-    ``first[p]`` is the first piece that starts at place ``p``.  ``logs`` has the
-    logarithms of the probabilities, ``others`` those of choosing another piece there.
+    ``first[p]`` and ``last[p]`` are the first and last piece that start at place ``p``, and ``cut[p]``
+    tells whether a unit begins there.  ``logs`` has the logarithms of the probabilities, ``others`` those of
+    choosing another piece there, ``below`` the summed probabilities of the pieces before it there.
     """
 
     def __init__(self, start: np.ndarray, end: np.ndarray, piece: np.ndarray, score: np.ndarray, size: int) -> None:
-        self.first = np.r_[0, np.cumsum(np.bincount(start, minlength=size))]
-        order, free = np.empty(len(start), np.int64), self.first[:-1].copy()
+        bounds = np.r_[0, np.cumsum(np.bincount(start, minlength=size))]
+        self.first, self.last = bounds[:-1], bounds[1:] - 1
+        order, free = np.empty(len(start), np.int64), self.first.copy()
         rises = np.r_[0, np.flatnonzero(np.diff(start) <= 0) + 1, len(start)]
         for low, high in zip(rises[:-1].tolist(), rises[1:].tolist()):  # in each part, starts rise and so differ
             order[free[start[low:high]]] = np.arange(low, high)
             free[start[low:high]] += 1
-        self.start, self.end, self.piece, self.score = start[order], end[order], piece[order], score[order]
-        start = self.start
+        start, self.end, self.piece, self.score = start[order], end[order], piece[order], score[order]
+        self.width = self.end - start
         crossed = np.cumsum(np.bincount(start + 1, minlength=size + 2) - np.bincount(self.end, minlength=size + 2))[: size + 1]
-        self.cut = crossed == 0
-        cuts = np.flatnonzero(self.cut)
+        cuts = np.flatnonzero(crossed == 0)
+        self.cut = crossed[:-1] == 0
         stop = np.repeat(cuts[1:], np.diff(cuts))[start]  # where the unit of each piece ends
         after = self._completions(start, stop, size)
         self.logs = self.score + np.where(self.end == stop, 0.0, after[self.end]) - after[start]
@@ -141,7 +150,8 @@ class Lattice:
         small = np.bincount(start, np.where(chance <= 0.5, chance, 0.0), size)
         with np.errstate(divide="ignore"):
             self.others = np.log(np.where(chance <= 0.5, 1 - chance, small[start]))
-        self.chance, self.sums = chance, np.cumsum(chance)
+        sums = np.cumsum(chance) - chance
+        self.below = sums - sums[self.first][start]
 
     def _completions(self, start: np.ndarray, stop: np.ndarray, size: int) -> np.ndarray:
         """For each place the log of the summed probability of all ways to the end of its unit."""
@@ -155,29 +165,78 @@ class Lattice:
             after[start[at[new]]] = np.logaddexp.reduceat(values, new)
         return after
 
+
+class Words:
+    """Lattices of all words met so far as one, with the place where each word begins."""
+
+    PLACES = ("first", "last", "cut")
+    EDGES = ("width", "piece", "score", "logs", "others", "below")
+
+    def __init__(self) -> None:
+        self.forget()
+
+    def forget(self) -> None:
+        """Start anew in the same memory."""
+        self.begins: dict[str, int] = {}
+        self.places = self.edges = 0
+
+    def add(self, words: list[str], lattice: Lattice) -> None:
+        """Append the lattice of new words that lie end to end."""
+        sizes = np.array([len(word) for word in words])
+        self.begins.update(zip(words, (self.places + np.cumsum(sizes) - sizes).tolist()))
+        lattice.first += self.edges
+        lattice.last += self.edges
+        self.places = self._append(self.PLACES, self.places, lattice)
+        self.edges = self._append(self.EDGES, self.edges, lattice)
+
+    def _append(self, names: tuple[str, ...], used: int, lattice: Lattice) -> int:
+        """Put columns behind the ``used`` rows, in twice the room if there is too little; returns the rows then used."""
+        for name in names:
+            new = getattr(lattice, name)
+            column, full = getattr(self, name, new[:0]), used + len(new)
+            if full > len(column):
+                column = np.concatenate([column[:used], np.empty(2 * full - used, new.dtype)])
+                setattr(self, name, column)
+            column[used:full] = new
+        return full
+
+    def find(self, words: list[str]) -> np.ndarray:
+        """The place here of every character of known words that lie end to end."""
+        begins = np.fromiter(map(self.begins.__getitem__, words), np.int64, len(words))
+        sizes = np.fromiter(map(len, words), np.int64, len(words))
+        ends = np.cumsum(sizes)
+        return np.arange(ends[-1]) + np.repeat(begins - ends + sizes, sizes)
+
     def draw(self, places: np.ndarray, numbers: np.ndarray) -> np.ndarray:
         """A piece for each of the places, drawn by the probabilities there."""
-        low, high = self.first[places], self.first[places + 1] - 1
-        base = self.sums[low] - self.chance[low]
-        return np.clip(np.searchsorted(self.sums, base + numbers * (self.sums[high] - base), side="right"), low, high)
-
-    def walk(self, noise: np.ndarray, firsts: np.ndarray, edges: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        drawn = self.last[places]
+        high = np.flatnonzero(self.below[drawn] > numbers)
+        while len(high):
+            drawn[high] -= 1
+            high = high[self.below[drawn[high]] > numbers[high]]
+        return drawn
+
+    def walk(
+        self, met: np.ndarray, noise: np.ndarray, firsts: np.ndarray, edges: np.ndarray, stops: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
         """The places, in order, and the pieces of paths that are drawn with ``noise`` up to their stops.
 
-        Each path begins at a place in ``firsts``, with the piece in ``edges`` if there are any.
+        ``met`` has the place here of every place of the texts.  Each path begins at a
+        place in ``firsts``, with the piece in ``edges`` if there are any.
         All paths pass the bounds of units, so all units are walked side by side.
         """
-        drawn, size = np.full(len(self.cut), -1, np.int64), len(self.cut)
-        begins = self.end[edges] if len(edges) else firsts
+        cut, size = np.r_[self.cut[met], True], len(met) + 1
+        drawn = np.full(size, -1, np.int64)
+        begins = firsts + self.width[edges] if len(edges) else firsts
         drawn[firsts[: len(edges)]] = edges
         inside = np.cumsum(np.bincount(begins, minlength=size) - np.bincount(stops, minlength=size)) > 0
-        starts = self.cut & inside
+        starts = cut & inside
         starts[begins[begins < stops]] = True
         at = np.flatnonzero(starts)
         while len(at):
-            drawn[at] = own = self.draw(at, _between(_mixed(noise[at])))
-            at = self.end[own]
-            at = at[~self.cut[at]]
+            drawn[at] = own = self.draw(met[at], _between(_mixed(noise[at])))
+            at = at + self.width[own]
+            at = at[~cut[at]]
         places = np.flatnonzero(drawn >= 0)
         return places, drawn[places]
 
@@ -197,21 +256,35 @@ class Pieces:
         for byte, i in self.bytes.items():
             self.raw[i] = bytes([byte])
         self.shown = pa.array([raw.replace(SPACE.encode(), b" ") for raw in self.raw], pa.binary())
-        plain = (i for i in range(size) if not (self.model.is_control(i) or self.model.is_unknown(i) or self.model.is_byte(i)))
-        self.finder = Trie({self.model.id_to_piece(i): i for i in plain})
-
-    def lattice(self, text: str, bounds: np.ndarray) -> Lattice:
-        """The lattice of texts laid end to end; a piece for a character outside the vocabulary is minus its number of bytes."""
+        plain = [i for i in range(size) if not (self.model.is_control(i) or self.model.is_unknown(i) or self.model.is_byte(i))]
+        found = {self.model.id_to_piece(i): i for i in plain}
+        self.finder, self.words = Trie(found), Words()
+        # Texts are split only where no piece of the vocabulary crosses.
+        self.split = next(split for split in (re.compile(way).findall for way in SPLITS) if all(len(split(piece)) == 1 for piece in found))
+
+    def lattice(self, words: list[str]) -> Lattice:
+        """The lattice of words laid end to end; a piece for a character outside the vocabulary is the complement of its code point."""
+        text, sizes = "".join(words), np.array([len(word) for word in words])
         start, end, piece = self.finder.find(text)
-        inside = end <= np.repeat(bounds[1:], np.diff(bounds))[start]
+        inside = end <= np.repeat(np.cumsum(sizes), sizes)[start]
         start, end, piece = start[inside], end[inside], piece[inside]
         strange = np.ones(len(text), bool)
         strange[start[end == start + 1]] = False
         strange = np.flatnonzero(strange)
-        raw = [text[at].encode() for at in strange.tolist()]
-        scores = [sum(self.scores[self.bytes[b]] for b in own) for own in raw]
-        widths = np.array([-len(own) for own in raw], np.int64)
-        return Lattice(np.r_[start, strange], np.r_[end, strange + 1], np.r_[piece, widths], np.r_[self.scores[piece], scores], len(text))
+        chars = [text[at] for at in strange.tolist()]
+        scores = [sum(self.scores[self.bytes[b]] for b in char.encode()) for char in chars]
+        codes = np.array([~ord(char) for char in chars], np.int64)
+        return Lattice(np.r_[start, strange], np.r_[end, strange + 1], np.r_[piece, codes], np.r_[self.scores[piece], scores], len(text))
+
+    def meet(self, texts: list[str]) -> np.ndarray:
+        """The place in ``self.words`` of every character of texts laid end to end, once all their words are there."""
+        words = list(chain.from_iterable(map(self.split, texts)))
+        if self.words.edges > KEPT:
+            self.words.forget()
+        new = list(filterfalse(self.words.begins.__contains__, dict.fromkeys(words)))
+        if new:
+            self.words.add(new, self.lattice(new))
+        return self.words.find(words)
 
     def sample(self, texts: list[str], seeds: np.ndarray, k: int) -> Iterator[tuple[int, np.ndarray, pa.ListArray, np.ndarray, np.ndarray]]:
         """Up to ``k`` distinct segmentations of each text, those with the best noisy values first.
@@ -228,16 +301,15 @@ class Pieces:
         if not len(filled):
             return
         marked = [SPACE + texts[i].replace(" ", SPACE) for i in filled.tolist()]
-        seeds, whole = seeds[filled], "".join(marked)
-        bounds = np.r_[0, np.cumsum([len(text) for text in marked])]
-        lattice = self.lattice(whole, bounds)
+        seeds, bounds = seeds[filled], np.r_[0, np.cumsum([len(text) for text in marked])]
+        met, words = self.meet(marked), self.words
         owner = np.repeat(np.arange(len(marked)), np.diff(bounds))
-        noise = _mixed(seeds[owner] + (np.arange(len(whole)) - bounds[owner] + 1).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+        noise = _mixed(seeds[owner] + (np.arange(len(met)) - bounds[owner] + 1).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
         best = -np.log(-np.log(_between(_mixed(seeds))))
         paths: list[dict[int, np.ndarray]] = []
         # One set of segmentations for each piece of a path: those that leave the path there.
-        # Its text, turn and step, the log-probability of the path before it, and its best value.
-        text, turns, steps = (np.empty(0, np.int64) for _ in range(3))
+        # Its text, turn, step and place, the log-probability of the path before it, and its best value.
+        text, turns, steps, spots = (np.empty(0, np.int64) for _ in range(4))
         ahead, values = np.empty(0), np.empty(0)
         barred: dict[tuple[int, int, int], list[int]] = {}
         for turn in range(k + 1):
@@ -256,25 +328,26 @@ class Pieces:
             firsts, forks, rests, kept = bounds[alive], [], [], []
             if turn:
                 opened = [column[sets[alive]].tolist() for column in (turns, steps)]
-                firsts = lattice.start[[paths[parent][own][step] for own, parent, step in zip(alive.tolist(), *opened)]]
+                firsts = spots[sets[alive]]
                 numbers = _between(_mixed(fresh[firsts])).tolist()
-                for own, parent, step, at, number in zip(alive.tolist(), *opened, firsts.tolist(), numbers):
+                for own, parent, step, at, number in zip(alive.tolist(), *opened, met[firsts].tolist(), numbers):
                     path = paths[parent][own]
                     known = [*barred.pop((own, parent, step), ()), int(path[step])]
-                    options = [i for i in range(lattice.first[at], lattice.first[at + 1]) if i not in known]
-                    sums = lattice.chance[options].cumsum()
+                    options = [i for i in range(words.first[at], words.last[at] + 1) if i not in known]
+                    chances = np.exp(words.logs[options])
+                    sums = chances.cumsum()
                     chosen = min(int(sums.searchsorted(number * sums[-1], side="right")), len(options) - 1)
                     kept.append(path[:step])
                     forks.append(options.pop(chosen))
                     barred[own, turn, step] = known
-                    rests.append(lattice.chance[options].sum())
-            places, edges = lattice.walk(fresh, firsts, np.array(forks, np.int64), bounds[alive + 1])
+                    rests.append(np.delete(chances, chosen).sum())
+            places, edges = words.walk(met, fresh, firsts, np.array(forks, np.int64), bounds[alive + 1])
             starts = np.searchsorted(places, firsts)
             sizes = np.diff(starts, append=len(places))
             ends = (starts + sizes).tolist()
             tails = [edges[low:high] for low, high in zip(starts.tolist(), ends)]
             paths.append(dict(zip(alive.tolist(), map(np.concatenate, zip(kept, tails)) if turn else tails)))
-            rest, logs, group = lattice.others[edges], lattice.logs[edges], np.repeat(np.arange(len(alive)), sizes)
+            rest, logs, group = words.others[edges], words.logs[edges], np.repeat(np.arange(len(alive)), sizes)
             base = np.zeros(len(alive))
             if turn:
                 with np.errstate(divide="ignore"):
@@ -288,21 +361,24 @@ class Pieces:
             values = np.r_[values, -np.logaddexp(-best[alive][group], cost)]
             text, turns, ahead = np.r_[text, alive[group]], np.r_[turns, np.full(len(edges), turn)], np.r_[ahead, before]
             depth = np.array([len(path) for path in paths[turn].values()], np.int64) - sizes
-            steps = np.r_[steps, np.arange(len(edges)) - starts[group] + depth[group]]
+            steps, spots = np.r_[steps, np.arange(len(edges)) - starts[group] + depth[group]], np.r_[spots, places]
         for number, found in enumerate(paths):
             if found:
                 rows = np.fromiter(found, np.int64)
                 sizes = np.array([len(path) for path in found.values()])
                 edges, starts = np.concatenate(list(found.values())), np.cumsum(sizes) - sizes
-                logs, sums = (np.add.reduceat(figures[edges], starts) for figures in (lattice.logs, lattice.score))
-                yield number, filled[rows], self._ids(lattice, edges, starts, whole), sums, -np.expm1(-np.exp(np.minimum(logs - best[rows], 700.0)))
+                logs, sums = (np.add.reduceat(figures[edges], starts) for figures in (words.logs, words.score))
+                yield number, filled[rows], self._ids(edges, starts), sums, -np.expm1(-np.exp(np.minimum(logs - best[rows], 700.0)))
 
-    def _ids(self, lattice: Lattice, edges: np.ndarray, starts: np.ndarray, text: str) -> pa.ListArray:
+    def _ids(self, edges: np.ndarray, starts: np.ndarray) -> pa.ListArray:
         """Piece ids of paths that lie end to end, with bytes for characters outside the vocabulary."""
-        piece = lattice.piece[edges]
-        widths = np.maximum(-piece, 1)
-        ids, strange = np.repeat(piece, widths), (lattice.end[edges[piece < 0]] - 1).tolist()
-        ids[ids < 0] = [self.bytes[b] for at in strange for b in text[at].encode()]
+        ids = self.words.piece[edges]
+        strange = np.flatnonzero(ids < 0)
+        widths = np.ones(len(ids), np.int64)
+        raw = [chr(~code).encode() for code in ids[strange].tolist()]
+        widths[strange] = [len(own) for own in raw]
+        ids = np.repeat(ids, widths)
+        ids[ids < 0] = [self.bytes[b] for own in raw for b in own]
         offsets = np.r_[(np.cumsum(widths) - widths)[starts], len(ids)]
         return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids, pa.int32()))
 
