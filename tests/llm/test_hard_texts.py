@@ -46,6 +46,28 @@ def test_word_tokens_are_those_of_whole_texts():
     assert [ids[a:b].tolist() for a, b in zip(bounds, bounds[1:])] == whole
 
 
+def test_new_words_are_tokenised_many_at_a_time():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    draw = random.Random(3)
+    # Made-up words; the letters U+0958 and U+FB1D are taken apart by the tokenizer.
+    words = ["".join(draw.choices("abcdeéüßжя漢", k=draw.randint(1, 9))) + draw.choice(["", ".", ",", "?!"]) for _ in range(3000)]
+    texts = [" ".join(words), "\u0958. \ufb1d, don't 12,5 x\u00a0y \u2003 ... a-b! <|endoftext|> <|ENDOFTEXT|>", " ".join(words[::-1])]
+    tokens, sizes = packing.WordTokens(path), []
+
+    class Counted:
+        def encode_batch_fast(self, parts, **options):
+            sizes.append(len(parts))
+            return whole.encode_batch_fast(parts, **options)
+
+    whole, tokens.tokenizer = tokens.tokenizer, Counted()
+    for closing in (tokens.closing, ~tokens.closing):  # the second time, ends of words are not recognised
+        tokens.closing = closing
+        tokens.forget()
+        ids, bounds = tokens.ids(pa.array(texts))
+        assert [ids[a:b].tolist() for a, b in zip(bounds, bounds[1:])] == [found.ids for found in whole.encode_batch(texts, add_special_tokens=False)]
+    assert sum(sizes[:2]) < 50 < 1000 < sum(sizes[2:])
+
+
 def test_fillings_waste_as_little_as_possible():
     def sequences(lengths, size):
         found = packing.fillings(np.bincount(lengths, minlength=size + 1), size)

@@ -20,6 +20,7 @@ import zlib
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from unicodedata import normalize
 
 import numpy as np
 import pyarrow as pa
@@ -34,11 +35,26 @@ END = 1
 #: Words whose tokens a Python worker keeps, about 200 MB.
 KEPT_WORDS = 1_000_000
 MARKS = ".,;:!?#*%&$|"
+#: What the last token of a word ends with, in a tokenizer's vocabulary.
+WORD_END = "</w>"
+#: Words of letters that are tokenised as one text.
+JOINED = 500
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
-class WordTokens(dict):
-    """Token ids of words, as little-endian 32-bit numbers; each word is tokenised once.
+def _gathered(table: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Stretches of ``table`` laid end to end, and where each of them starts and the last one ends."""
+    ends = np.r_[0, np.cumsum(sizes)]
+    return table[np.repeat(starts - ends[:-1], sizes) + np.arange(ends[-1])], ends
+
+
+def _strings(words: pa.Array) -> np.ndarray:
+    """Python strings of an Arrow array, made much faster than by ``to_pylist``."""
+    return words.to_numpy(zero_copy_only=False)
+
+
+class WordTokens:
+    """Token ids of words, each tokenised once.
 
     Needs a tokenizer that ignores case and joins no text across blanks, nor
     letters and the marks after them.
@@ -49,15 +65,62 @@ class WordTokens(dict):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        vocabulary = self.tokenizer.get_vocab()
+        self.closing = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.closing[[number for token, number in vocabulary.items() if token.endswith(WORD_END)]] = True
+        self.forget()
+
+    def forget(self) -> None:
+        """Start anew without any word."""
+        self.numbers: dict[str, int] = {}
+        self.table, self.bounds = np.empty(0, "<u4"), np.zeros(1, np.int64)
 
     @staticmethod
-    def _parts(word: str) -> tuple[str, ...]:
-        """A word apart from the marks that end it, which the tokenizer never joins to letters.
+    def _of_letters(words: Iterable[str]) -> np.ndarray:
+        """Which words are letters only, as the tokenizer sees them.
+
+        Some letters, such as a capital dotted I, are a letter and a mark of their own there.
+        """
+        return np.array([normalize("NFC", word).lower().isalpha() for word in words], bool)
+
+    def _encoded(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(found.ids, "<u4") for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _tokens(self, parts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Ids of different parts of words in one table, and where each part starts there and its number of ids.
 
-        Some capitals, such as a dotted I, are a letter and a mark of their own in lower case.
+        Words of letters are tokenised many at a time: each ends with the only token that closes a word.
         """
-        stem = word.rstrip(MARKS)
-        return (stem, word[len(stem) :]) if stem.lower().isalpha() and len(stem) < len(word) else (word,)
+        letters = self._of_letters(parts)
+        joined = parts[letters].tolist()
+        together = np.concatenate([np.empty(0, "<u4"), *self._encoded([" ".join(joined[at : at + JOINED]) for at in range(0, len(joined), JOINED)])])
+        ends = np.flatnonzero(self.closing[together]) + 1
+        if len(ends) != len(joined):
+            letters[:], together, ends = False, together[:0], ends[:0]
+        alone = self._encoded(parts[~letters].tolist())
+        sizes = np.empty(len(parts), np.int64)
+        sizes[letters], sizes[~letters] = np.diff(ends, prepend=0), [len(ids) for ids in alone]
+        order = np.r_[np.flatnonzero(letters), np.flatnonzero(~letters)]
+        starts = np.empty(len(parts), np.int64)
+        starts[order] = np.cumsum(sizes[order]) - sizes[order]
+        return np.concatenate([together, *alone]), starts, sizes
+
+    def _learn(self, words: pa.Array) -> None:
+        """Add new words, each as its letters and the marks that end it if it is made so, or else whole."""
+        names, stems = _strings(words), pc.utf8_rtrim(words, MARKS)
+        sizes, stem_sizes = (pc.binary_length(column).to_numpy().astype(np.int64) for column in (words, stems))
+        ends = np.cumsum(sizes)
+        bounds = np.zeros(2 * len(words) + 1, np.int32)
+        bounds[1::2] = ends - sizes + np.where(self._of_letters(_strings(stems)), stem_sizes, sizes)
+        bounds[2::2] = ends
+        text = pa.py_buffer("".join(names).encode())
+        parts = pa.StringArray.from_buffers(2 * len(words), pa.py_buffer(bounds), text).dictionary_encode()
+        table, starts, lengths = self._tokens(_strings(parts.dictionary))
+        codes = parts.indices.to_numpy()
+        ids, bounds = _gathered(table, starts[codes], lengths[codes])
+        self.numbers.update(zip(names, range(len(self.numbers), len(self.numbers) + len(names))))
+        self.bounds = np.r_[self.bounds, bounds[2::2] + len(self.table)]
+        self.table = np.r_[self.table, ids]
 
     def ids(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts, one after the other, and where each text starts and the last one ends."""
@@ -65,24 +128,15 @@ class WordTokens(dict):
         lower = pc.if_else(pc.match_substring(texts, "<|"), texts, pc.ascii_lower(texts))
         split = pc.ascii_split_whitespace(lower)
         words = split.flatten().dictionary_encode()
-        if len(self) > KEPT_WORDS:
-            self.clear()
-        distinct = words.dictionary.to_pylist()
-        new = {word: self._parts(word) for word in distinct if word not in self}
-        parts = list({part for pair in new.values() for part in pair if part not in self})
-        for part, tokens in zip(parts, self.tokenizer.encode_batch_fast(parts, add_special_tokens=False)):
-            self[part] = np.array(tokens.ids, "<u4").tobytes()
-        for word, pair in new.items():
-            if len(pair) > 1:
-                self[word] = self[pair[0]] + self[pair[1]]
-        known = list(map(self.__getitem__, distinct))
-        table = np.frombuffer(b"".join(known), "<u4")
-        sizes = np.fromiter(map(len, known), np.int64, len(known)) // 4
-        codes = words.indices.to_numpy()
-        starts, lengths = (np.cumsum(sizes) - sizes)[codes], sizes[codes]
-        ends = np.r_[0, np.cumsum(lengths)]
-        at = np.repeat(starts - ends[:-1], lengths) + np.arange(ends[-1])
-        return table[at], ends[np.asarray(split.offsets) - split.offsets[0].as_py()]
+        if len(self.numbers) > KEPT_WORDS:
+            self.forget()
+        distinct = _strings(words.dictionary)
+        new = [word not in self.numbers for word in distinct]
+        if any(new):
+            self._learn(words.dictionary.filter(pa.array(new)))
+        known = np.fromiter(map(self.numbers.__getitem__, distinct), np.int64, len(distinct))[words.indices.to_numpy()]
+        ids, ends = _gathered(self.table, self.bounds[known], self.bounds[known + 1] - self.bounds[known])
+        return ids, ends[np.asarray(split.offsets) - split.offsets[0].as_py()]
 
 
 @lru_cache(maxsize=1)
@@ -97,12 +151,12 @@ def pieces(docs: DataFrame, tokenizer: str, size: int = SIZE, end: int = END) ->
         tokens = word_tokens(tokenizer)
         for batch in text_slices(batches, most=4 << 20):
             ids, bounds = tokens.ids(pc.fill_null(batch.column("text"), ""))
+            ids, bounds = np.insert(ids, bounds[1:], end), (bounds + np.arange(len(bounds))).tolist()
             rows = []
             for doc, first, stop in zip(batch.column("doc_id").to_pylist(), bounds, bounds[1:]):
-                own = np.r_[ids[first:stop], np.uint32(end)]
-                for piece, start in enumerate(range(0, len(own), size)):
-                    part = own[start : start + size]
-                    rows.append((doc, piece, start, len(part), zlib.crc32(part.tobytes())))
+                for piece, start in enumerate(range(first, stop, size)):
+                    part = ids[start : min(start + size, stop)]
+                    rows.append((doc, piece, start - first, len(part), zlib.crc32(part)))
             kinds = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64())
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], PIECES.replace(",", "").split()[::2])
 
