@@ -122,6 +122,26 @@ def test_a_word_that_comes_again_is_not_worked_out_again(monkeypatch):
     assert samples() == first and len(sizes) == 2
 
 
+def test_long_texts_are_met_together_and_split_early(monkeypatch):
+    pieces = segmentation.Pieces(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    letters = "".join(np.random.default_rng(2).choice(list("aeinorst 1_\n"), 9000))  # made up, with many likely segmentations
+    texts, seeds = [letters, "a", "漢字" * 200, "some other words " * 40], np.arange(4, dtype=np.uint64)
+    lattices, looked, costs, lattice = [], [], segmentation.Pieces._costs, pieces.lattice
+    monkeypatch.setattr(segmentation, "BATCH", 1000)  # so that the texts are searched one by one
+    monkeypatch.setattr(pieces, "lattice", lambda words: lattices.append(len(words)) or lattice(words))
+    monkeypatch.setattr(pieces, "_costs", lambda noise, masses: looked.append(len(noise)) or costs(noise, masses))
+
+    def samples() -> dict:
+        looked.clear()
+        found = pieces.sample(texts, seeds, 4)
+        return {(text, number): own for number, rows, ids, scores, shares in found for text, *own in zip(rows.tolist(), ids.to_pylist(), scores.tolist(), shares.tolist())}
+
+    first, few = samples(), sum(looked)
+    assert len(lattices) == 1
+    monkeypatch.setattr(segmentation, "FAR", math.inf)  # every set is looked at
+    assert samples() == first and 2 * few < sum(looked)
+
+
 def test_packing_is_gapless_and_tight(documents):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     tokenizer = packing.WordTokens(path).tokenizer

@@ -28,7 +28,7 @@ import math
 import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import chain, filterfalse
+from itertools import filterfalse
 
 import numpy as np
 import pyarrow as pa
@@ -42,12 +42,23 @@ from traffic_lake.llm.common import text_slices
 
 SPACE = "▁"
 SAMPLES = 3
-#: Bytes of text searched at the same time, unless one text is longer.
+#: Characters of text searched at the same time, unless one text is longer.
 BATCH = 1 << 17
+#: Bytes of text whose words are looked up at the same time, unless one text is longer.
+GROUP = 1 << 19
 #: Pieces at places of words beyond which a worker forgets the words it has met, before its next batch.
-KEPT = 1 << 21
+KEPT = 5 << 20
+#: The most that noise adds to a logarithm, as ``_between`` draws it, and how far down a path's probability its sets are looked at first.
+NOISE, FAR = 37.0, 45.0
+#: Kinds of characters, which tell where words begin.
+BLANK, LETTER, DIGIT, OTHER, FEED = range(5)
 #: Ways to split a text into words, the finest first: letters, single digits, other signs, each after its blanks; blanks only; not at all.
-SPLITS = (f"{SPACE}*(?:[^\\W\\d_²³¹]+|\\d|(?:(?![{SPACE}\n])[\\W_²³¹])+)|{SPACE}+|\n", f"{SPACE}+[^{SPACE}\n]*|[^{SPACE}\n]+|\n", "(?s:.+)")
+#: For a character of each kind, the kinds that begin a new word after it.
+SPLITS = (
+    ((FEED,), (BLANK, DIGIT, OTHER, FEED), (BLANK, LETTER, DIGIT, OTHER, FEED), (BLANK, LETTER, DIGIT, FEED), (BLANK, LETTER, DIGIT, OTHER, FEED)),
+    ((FEED,), (BLANK, FEED), (BLANK, FEED), (BLANK, FEED), (BLANK, LETTER, DIGIT, OTHER, FEED)),
+    ((), (), (), (), ()),
+)
 _LOW = (1 << 64) - 1
 
 
@@ -58,6 +69,18 @@ def _mixed(x):
     return x ^ (x >> 31)
 
 
+def _codes(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4")
+
+
+def _kinds() -> np.ndarray:
+    """The kind of every character."""
+    every, kinds = "".join(map(chr, range(0x110000))), np.full(0x110000, OTHER, np.uint8)
+    for kind, pattern in ((LETTER, r"[^\W\d_²³¹]+"), (DIGIT, r"\d+"), (BLANK, SPACE), (FEED, "\n")):
+        kinds[_codes("".join(re.findall(pattern, every)))] = kind
+    return kinds
+
+
 def _between(bits):
     """A number between 0 and 1, both excluded."""
     return ((bits >> 12) + 0.5) * 2.0**-52
@@ -138,7 +161,7 @@ class Lattice:
             order[free[start[low:high]]] = np.arange(low, high)
             free[start[low:high]] += 1
         start, self.end, self.piece, self.score = start[order], end[order], piece[order], score[order]
-        self.width = self.end - start
+        self.width = (self.end - start).astype(np.int32)
         crossed = np.cumsum(np.bincount(start + 1, minlength=size + 2) - np.bincount(self.end, minlength=size + 2))[: size + 1]
         cuts = np.flatnonzero(crossed == 0)
         self.cut = crossed[:-1] == 0
@@ -170,7 +193,7 @@ class Words:
     """Lattices of all words met so far as one, with the place where each word begins."""
 
     PLACES = ("first", "last", "cut")
-    EDGES = ("width", "piece", "score", "logs", "others", "below")
+    EDGES = ("width", "piece", "logs", "others", "below")
 
     def __init__(self) -> None:
         self.forget()
@@ -182,7 +205,7 @@ class Words:
 
     def add(self, words: list[str], lattice: Lattice) -> None:
         """Append the lattice of new words that lie end to end."""
-        sizes = np.array([len(word) for word in words])
+        sizes = np.fromiter(map(len, words), np.int64, len(words))
         self.begins.update(zip(words, (self.places + np.cumsum(sizes) - sizes).tolist()))
         lattice.first += self.edges
         lattice.last += self.edges
@@ -195,18 +218,11 @@ class Words:
             new = getattr(lattice, name)
             column, full = getattr(self, name, new[:0]), used + len(new)
             if full > len(column):
-                column = np.concatenate([column[:used], np.empty(2 * full - used, new.dtype)])
+                column = np.concatenate([column[:used], np.empty(max(full, 2 * used) - used, new.dtype)])
                 setattr(self, name, column)
             column[used:full] = new
         return full
 
-    def find(self, words: list[str]) -> np.ndarray:
-        """The place here of every character of known words that lie end to end."""
-        begins = np.fromiter(map(self.begins.__getitem__, words), np.int64, len(words))
-        sizes = np.fromiter(map(len, words), np.int64, len(words))
-        ends = np.cumsum(sizes)
-        return np.arange(ends[-1]) + np.repeat(begins - ends + sizes, sizes)
-
     def draw(self, places: np.ndarray, numbers: np.ndarray) -> np.ndarray:
         """A piece for each of the places, drawn by the probabilities there."""
         drawn = self.last[places]
@@ -217,15 +233,15 @@ class Words:
         return drawn
 
     def walk(
-        self, met: np.ndarray, noise: np.ndarray, firsts: np.ndarray, edges: np.ndarray, stops: np.ndarray
+        self, met: np.ndarray, cut: np.ndarray, noise: np.ndarray, firsts: np.ndarray, edges: np.ndarray, stops: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
         """The places, in order, and the pieces of paths that are drawn with ``noise`` up to their stops.
 
-        ``met`` has the place here of every place of the texts.  Each path begins at a
-        place in ``firsts``, with the piece in ``edges`` if there are any.
+        ``met`` has the place here of every place of the texts, and ``cut`` tells whether a unit begins or
+        the last text ends there.  Each path begins at a place in ``firsts``, with the piece in ``edges`` if there are any.
         All paths pass the bounds of units, so all units are walked side by side.
         """
-        cut, size = np.r_[self.cut[met], True], len(met) + 1
+        size = len(cut)
         drawn = np.full(size, -1, np.int64)
         begins = firsts + self.width[edges] if len(edges) else firsts
         drawn[firsts[: len(edges)]] = edges
@@ -260,11 +276,20 @@ class Pieces:
         found = {self.model.id_to_piece(i): i for i in plain}
         self.finder, self.words = Trie(found), Words()
         # Texts are split only where no piece of the vocabulary crosses.
-        self.split = next(split for split in (re.compile(way).findall for way in SPLITS) if all(len(split(piece)) == 1 for piece in found))
+        self.kinds, sizes = _kinds(), np.array([len(piece) for piece in found])
+        ways = (np.array([[kind in after for kind in range(5)] for after in way]) for way in SPLITS)
+        self.split = next(way for way in ways if self._begins("".join(found), np.cumsum(sizes) - sizes, way).sum() == len(found))
+
+    def _begins(self, text: str, firsts: np.ndarray, split: np.ndarray) -> np.ndarray:
+        """Whether a word begins at each place of texts that lie end to end and begin at ``firsts``."""
+        kinds, begins = self.kinds[_codes(text)], np.zeros(len(text), bool)
+        begins[1:] = split.ravel()[kinds[:-1] * np.uint8(5) + kinds[1:]]
+        begins[firsts] = True
+        return begins
 
     def lattice(self, words: list[str]) -> Lattice:
         """The lattice of words laid end to end; a piece for a character outside the vocabulary is the complement of its code point."""
-        text, sizes = "".join(words), np.array([len(word) for word in words])
+        text, sizes = "".join(words), np.fromiter(map(len, words), np.int64, len(words))
         start, end, piece = self.finder.find(text)
         inside = end <= np.repeat(np.cumsum(sizes), sizes)[start]
         start, end, piece = start[inside], end[inside], piece[inside]
@@ -273,18 +298,23 @@ class Pieces:
         strange = np.flatnonzero(strange)
         chars = [text[at] for at in strange.tolist()]
         scores = [sum(self.scores[self.bytes[b]] for b in char.encode()) for char in chars]
-        codes = np.array([~ord(char) for char in chars], np.int64)
-        return Lattice(np.r_[start, strange], np.r_[end, strange + 1], np.r_[piece, codes], np.r_[self.scores[piece], scores], len(text))
+        codes = np.array([~ord(char) for char in chars], np.int32)
+        return Lattice(np.r_[start, strange], np.r_[end, strange + 1], np.r_[piece.astype(np.int32), codes], np.r_[self.scores[piece], scores], len(text))
 
-    def meet(self, texts: list[str]) -> np.ndarray:
+    def meet(self, texts: list[str], firsts: np.ndarray) -> np.ndarray:
         """The place in ``self.words`` of every character of texts laid end to end, once all their words are there."""
-        words = list(chain.from_iterable(map(self.split, texts)))
+        text = "".join(texts)
+        begins, raw = np.flatnonzero(self._begins(text, firsts, self.split)), text.encode()
+        chars = np.flatnonzero(np.frombuffer(raw, np.int8) >= -64)  # a character's other bytes are below
+        found = pa.LargeStringArray.from_buffers(len(begins), pa.py_buffer(np.r_[chars[begins], len(raw)]), pa.py_buffer(raw)).dictionary_encode()
+        words = found.dictionary.to_numpy(zero_copy_only=False).tolist()
         if self.words.edges > KEPT:
             self.words.forget()
-        new = list(filterfalse(self.words.begins.__contains__, dict.fromkeys(words)))
+        new = list(filterfalse(self.words.begins.__contains__, words))
         if new:
             self.words.add(new, self.lattice(new))
-        return self.words.find(words)
+        known = np.fromiter(map(self.words.begins.__getitem__, words), np.int64, len(words))[found.indices.to_numpy()]
+        return np.arange(len(text)) + np.repeat(known - begins, np.diff(begins, append=len(text)))
 
     def sample(self, texts: list[str], seeds: np.ndarray, k: int) -> Iterator[tuple[int, np.ndarray, pa.ListArray, np.ndarray, np.ndarray]]:
         """Up to ``k`` distinct segmentations of each text, those with the best noisy values first.
@@ -302,8 +332,17 @@ class Pieces:
             return
         marked = [SPACE + texts[i].replace(" ", SPACE) for i in filled.tolist()]
         seeds, bounds = seeds[filled], np.r_[0, np.cumsum([len(text) for text in marked])]
-        met, words = self.meet(marked), self.words
-        owner = np.repeat(np.arange(len(marked)), np.diff(bounds))
+        met = self.meet(marked, bounds[:-1])
+        parts = np.r_[np.flatnonzero(np.diff(bounds[:-1] // BATCH, prepend=-1)), len(marked)].tolist()
+        for low, high in zip(parts, parts[1:]):
+            first, last = bounds[[low, high]].tolist()
+            for number, rows, *found in self._search(met[first:last], bounds[low : high + 1] - first, seeds[low:high], k):
+                yield number, filled[low:high][rows], *found
+
+    def _search(self, met: np.ndarray, bounds: np.ndarray, seeds: np.ndarray, k: int) -> Iterator[tuple[int, np.ndarray, pa.ListArray, np.ndarray, np.ndarray]]:
+        """The same for texts that are not empty, begin at ``bounds`` and have their characters at the places ``met`` of ``self.words``."""
+        words, count, cut = self.words, len(seeds), np.r_[self.words.cut[met], True]
+        owner = np.repeat(np.arange(count), np.diff(bounds))
         noise = _mixed(seeds[owner] + (np.arange(len(met)) - bounds[owner] + 1).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
         best = -np.log(-np.log(_between(_mixed(seeds))))
         paths: list[dict[int, np.ndarray]] = []
@@ -313,9 +352,9 @@ class Pieces:
         ahead, values = np.empty(0), np.empty(0)
         barred: dict[tuple[int, int, int], list[int]] = {}
         for turn in range(k + 1):
-            sets = np.zeros(len(marked), np.int64)
+            sets = np.zeros(count, np.int64)
             if turn:
-                best = np.full(len(marked), -np.inf)
+                best = np.full(count, -np.inf)
                 np.maximum.at(best, text, values)
                 hits = np.flatnonzero((values == best[text]) & (values > -np.inf))
                 sets[text[hits]] = hits
@@ -341,7 +380,7 @@ class Pieces:
                     forks.append(options.pop(chosen))
                     barred[own, turn, step] = known
                     rests.append(np.delete(chances, chosen).sum())
-            places, edges = words.walk(met, fresh, firsts, np.array(forks, np.int64), bounds[alive + 1])
+            places, edges = words.walk(met, cut, fresh, firsts, np.array(forks, np.int64), bounds[alive + 1])
             starts = np.searchsorted(places, firsts)
             sizes = np.diff(starts, append=len(places))
             ends = (starts + sizes).tolist()
@@ -356,19 +395,32 @@ class Pieces:
                 values[sets[alive]] = -np.inf
             before = np.cumsum(logs) - logs
             before += (base - before[starts])[group]
+            # Sets far along a path have so little mass that no noise lifts them above ``k`` sets before them.
+            near = np.flatnonzero(before > -FAR)
+            cost = self._costs(fresh[places[near]], before[near] + rest[near])
+            few = np.bincount(group[near], cost < FAR - NOISE, len(alive)) < k
+            if len(near) < len(edges) and few.any():
+                near = np.flatnonzero((before > -FAR) | few[group])
+                cost = self._costs(fresh[places[near]], before[near] + rest[near])
             # The largest value of a set of this mass, given that it is below the best.
-            cost = np.log(-np.log(_between(_mixed(_mixed(fresh[places]))))) - before - rest
-            values = np.r_[values, -np.logaddexp(-best[alive][group], cost)]
-            text, turns, ahead = np.r_[text, alive[group]], np.r_[turns, np.full(len(edges), turn)], np.r_[ahead, before]
+            own = group[near]
+            values = np.r_[values, -np.logaddexp(-best[alive][own], cost)]
+            text, turns, ahead = np.r_[text, alive[own]], np.r_[turns, np.full(len(near), turn)], np.r_[ahead, before[near]]
             depth = np.array([len(path) for path in paths[turn].values()], np.int64) - sizes
-            steps, spots = np.r_[steps, np.arange(len(edges)) - starts[group] + depth[group]], np.r_[spots, places]
+            steps, spots = np.r_[steps, near - starts[own] + depth[own]], np.r_[spots, places[near]]
         for number, found in enumerate(paths):
             if found:
                 rows = np.fromiter(found, np.int64)
                 sizes = np.array([len(path) for path in found.values()])
                 edges, starts = np.concatenate(list(found.values())), np.cumsum(sizes) - sizes
-                logs, sums = (np.add.reduceat(figures[edges], starts) for figures in (words.logs, words.score))
-                yield number, filled[rows], self._ids(edges, starts), sums, -np.expm1(-np.exp(np.minimum(logs - best[rows], 700.0)))
+                logs, ids = np.add.reduceat(words.logs[edges], starts), self._ids(edges, starts)
+                sums = np.add.reduceat(self.scores[ids.values.to_numpy()], ids.offsets.to_numpy()[:-1])
+                yield number, rows, ids, sums, -np.expm1(-np.exp(np.minimum(logs - best[rows], 700.0)))
+
+    @staticmethod
+    def _costs(noise: np.ndarray, masses: np.ndarray) -> np.ndarray:
+        """Minus the largest noisy values of sets with these logarithms of their masses."""
+        return np.log(-np.log(_between(_mixed(_mixed(noise))))) - masses
 
     def _ids(self, edges: np.ndarray, starts: np.ndarray) -> pa.ListArray:
         """Piece ids of paths that lie end to end, with bytes for characters outside the vocabulary."""
@@ -411,7 +463,7 @@ def sample_segmentations(texts: DataFrame, keys: list[str], model: str, k: int =
 
     def sample(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = pieces(model)
-        for batch in text_slices(batches, most=BATCH):
+        for batch in text_slices(batches, most=GROUP):
             texts = [text or "" for text in batch.column("text").to_pylist()]
             noise = np.array([xxhash.xxh64_intdigest(key, seed) for key in batch.column("_key").to_pylist()], np.uint64)
             for number, rows, ids, scores, inclusion in vocabulary.sample(texts, noise, k):
