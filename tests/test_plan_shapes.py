@@ -6,6 +6,7 @@ import io
 from contextlib import redirect_stdout
 
 from support import data_dir
+from traffic_lake.operators import sessions
 from traffic_lake.plans import catalog
 
 
@@ -41,3 +42,14 @@ def test_parsing_stays_in_the_jvm(spark):
 def test_daily_summary_scans_only_needed_columns(spark):
     plan = plan_of(catalog.daily_summary(spark, data_dir("sf0.001")))
     assert "local_time" not in plan.split("ReadSchema")[1].split("\n")[0]
+
+
+def test_previous_requests_are_found_with_one_read(spark):
+    requests = catalog.requests_table(spark, data_dir("sf0.001"))
+    was = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = sessions.with_previous(requests, order="endpoint").select("client_ip", "__t", "__key", "__prev_t", "__prev_key")._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", was)
+    assert plan.count("FileScan") == 1 and plan.count("ReusedExchange") == 1

@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 from datetime import datetime, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from support import assert_same_rows, data_dir, normalise
 from traffic_lake import schemas
@@ -106,6 +107,17 @@ def test_long_paths_are_found_whole(spark):
     assert visits.frequent_page_paths(requests.limit(0)).count() == 0
 
 
+def test_pages_are_numbered_with_the_page_before(spark):
+    # Made-up requests: copies, a repeated page, a visit of one page, and rows without a client, a page or a time.
+    walk = [("a", "/x", 0, 200), ("a", "/x", 0, 200), ("a", "/x", 5, 200), ("a", "/y", 700, 200), ("a", "/only", 9000, 200), ("a", "/y", 20_000, 200), ("a", "/x", 20_001, 200)]
+    requests = rows(spark, *walk, ("b", "/only", 0, 200), (None, "/x", 0, 200), (None, "/y", 1, 200), ("a", None, 3, 200))
+    requests = requests.unionByName(requests.withColumn("local_time", F.lit(None).cast("timestamp_ntz")))
+    got = sorted(tuple(r) for r in visits.numbered_pages(requests).select("client_ip", "visit", "place", "previous", "page").collect())
+    assert got == [("a", 1, 2, "/x", "/y"), ("a", 3, 5, "/y", "/x")]
+    paths = visits.frequent_page_paths(requests, 0.5)
+    assert sorted((r.path, r.pages, r.visits, r.share) for r in paths.collect()) == [(["/x", "/y"], 2, 1, 0.5), (["/y", "/x"], 2, 1, 0.5)]
+
+
 SPELLINGS = [
     "1.2.3.4", "01.2.3.4", "1.2.3", "256.1.1.1", "1.2.3.4 ", "::", "::1", "1::", "2001:DB8::8", "2001:db8:0:0::8", "2001:0db8:0:0:0:0:0:8", "1:2:3:4:5:6:7:8",
     "1:2:3:4:5:6:7", "1:2:3:4:5:6:7::", "1:2:3:4:5:6:7:8::", "::ffff:1.2.3.4", "::1.2.3", "1:2:3:4:5:6:1.2.3.4", "1:2:3:4:5:6:7:1.2.3.4", ":::", "1::2::3", ":1::2",

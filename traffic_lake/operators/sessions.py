frequent_page_paths: move requests once, start from pairs of pages

Symptom: the query wrote 923 MB and read 1063 MB of shuffled data for 0.04 GB of requests.
Evidence: by stage, requests were moved four times to find each one's predecessor, and all pages were joined with themselves twice, 189 MB each time, only to pair neighbouring pages.
Fix: with_previous moves requests once for both of its uses; numbered_pages gives each page with the one before it, so routes start from pairs of pages without that join. Copies of a request fall away as repeats of a page, without a shuffle of their own.
Effect: at 1 GB of input CPU 1011 -> 707 s, shuffle 9.30 -> 2.35 GB, spill 0.00 -> 0.00 GB, read 1.61 -> 0.36 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 419 -> 503 MB; at 6 GB of input CPU 4599 -> 2064 s, shuffle 44.46 -> 14.29 GB, spill 0.00 -> 0.00 GB, read 8.36 -> 1.83 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 940 -> 369 MB; with hot keys, at 1 GB of input CPU 1050 -> 651 s, shuffle 8.75 -> 2.10 GB, spill 0.00 -> 0.00 GB, read 1.58 -> 0.39 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 403 -> 470 MB.

@@ -61,14 +61,17 @@ def with_previous(requests: DataFrame, slice_seconds: int = 600, order: str | No
     Requests are ordered by time and then by ``order`` (a column) when given.
     The predecessor is found inside the request's time slice, or else is the
     last request of the client's previous non-empty slice, so no window
-    spans a whole client.  ``__t`` holds the request's own epoch seconds.
+    spans a whole client.  ``__t`` holds the request's own epoch seconds and ``__key`` its ``order``.
     """
     key = F.col(order) if order else F.lit(None).cast("string")
     rows = timed(requests).withColumn("__t", epoch_seconds(F.col("local_time"))).withColumn("__key", key)
     rows = rows.withColumn("__slice", F.floor(F.col("__t") / slice_seconds))
+    # The window and the last requests read the same moved rows if the caller takes only client, ``__t`` and ``__key``.
+    # The join would ask for a slice on one side only, which would make them two reads.
+    rows = rows.where(F.col("__slice").isNotNull()).repartition("client_ip", "__slice")
+    last = rows.groupBy("client_ip", "__slice").agg(F.max(F.struct("__t", "__key")).alias("__last"))
     in_slice = Window.partitionBy("client_ip", "__slice").orderBy("__t", "__key")
     rows = rows.withColumn("__lag_t", F.lag("__t").over(in_slice)).withColumn("__lag_key", F.lag("__key").over(in_slice))
-    last = rows.groupBy("client_ip", "__slice").agg(F.max(F.struct("__t", "__key")).alias("__last"))
     by_client = Window.partitionBy("client_ip").orderBy("__slice")
     last = last.select("client_ip", "__slice", F.lag("__last").over(by_client).alias("__before"))
     joined = rows.join(last, ["client_ip", "__slice"])

@@ -38,15 +38,15 @@ def entry_exit_pages(requests: DataFrame) -> DataFrame:
 
 
 def numbered_pages(requests: DataFrame) -> DataFrame:
-    """(client_ip, visit, place, page): the pages of every visit in order, immediate repeats as one.
+    """(client_ip, visit, place, previous, page): the pages of every visit after its first, each with the page before it.
 
-    ``place`` counts a client's pages over all visits, without gaps.
+    Immediate repeats of a page are one.  ``place`` counts a client's pages over all visits, without gaps.
     """
-    pages = exclude_static_assets(requests).select("client_ip", "local_time", "endpoint").distinct()
+    pages = exclude_static_assets(requests).select("client_ip", "local_time", "endpoint")
     paired = with_previous(pages, order="endpoint")
     starts = F.coalesce(F.col("__t") - F.col("__prev_t") > GAP_SECONDS, F.lit(True))
-    changed = paired.withColumn("__starts", starts.cast("int")).where((F.col("__starts") == 1) | (F.col("__prev_key") != F.col("endpoint")))
-    in_slice = Window.partitionBy("client_ip", "__slice").orderBy("__t", "endpoint")
+    changed = paired.withColumn("__starts", starts.cast("int")).where((F.col("__starts") == 1) | (F.col("__prev_key") != F.col("__key")))
+    in_slice = Window.partitionBy("client_ip", "__slice").orderBy("__t", "__key")
     ranked = changed.withColumn("__row", F.row_number().over(in_slice))
     slices = changed.groupBy("client_ip", "__slice").agg(F.count(F.lit(1)).alias("__rows"), F.sum("__starts").alias("__visits"))
     by_client = Window.partitionBy("client_ip").orderBy("__slice")
@@ -56,8 +56,8 @@ def numbered_pages(requests: DataFrame) -> DataFrame:
         (F.sum("__rows").over(by_client) - F.col("__rows")).alias("__before"),
     )
     # A visit can only begin with the first page of a slice, so all pages of a slice belong to one visit.
-    return ranked.join(before, ["client_ip", "__slice"]).select(
-        "client_ip", "visit", (F.col("__before") + F.col("__row")).alias("place"), F.col("endpoint").alias("page")
+    return ranked.where("__starts = 0").join(before, ["client_ip", "__slice"]).select(
+        "client_ip", "visit", (F.col("__before") + F.col("__row")).alias("place"), F.col("__prev_key").alias("previous"), F.col("__key").alias("page")
     )
 
 
@@ -65,22 +65,22 @@ def frequent_page_paths(requests: DataFrame, least_share: float = 0.005) -> Data
     """Routes of two or more consecutive pages that at least ``least_share`` of the visits with two or more pages take.
 
     One row per route: path, pages, visits and share.  Routes grow page by
-    page: two frequent routes of one length that overlap in all but their ends make a
+    page, from two pages on: two frequent routes of one length that overlap in all but their ends make a
     candidate of the next length, since every part of a frequent route is
     frequent.  Places where frequent routes stand are stored after each
     step, and there are fewer of them each time.
     """
     spark = requests.sparkSession
     pages = stored_small(numbered_pages(requests), "visit-pages")
-    total = pages.groupBy("client_ip", "visit").count().where("count > 1").count()
+    total = pages.select("client_ip", "visit").distinct().count()
     least = least_share * total
-    places = pages.select("client_ip", "visit", "place", F.struct(F.col("page").alias("head"), F.lit(None).cast("string").alias("tail")).alias("key"))
+    places = pages.select("client_ip", "visit", "place", F.struct(F.col("previous").alias("head"), F.col("page").alias("tail")).alias("key"))
     known, found = None, None
     while True:
         support = places.groupBy("key", "client_ip", "visit").agg(F.lit(1).alias("one")).groupBy("key").agg(F.count(F.lit(1)).alias("visits"))
         frequent = support.where(F.col("visits") >= least)
         if known is None:
-            frequent = frequent.select("key", "visits", F.array("key.head").alias("path"))
+            frequent = frequent.select("key", "visits", F.array("key.head", "key.tail").alias("path"))
         else:
             head, tail = (known.select(F.col("id").alias(side), F.col("path").alias(f"{side}_path")) for side in ("head", "tail"))
             named = frequent.select("key", "visits", "key.head", "key.tail").join(head, "head").join(tail, "tail")
@@ -98,7 +98,7 @@ def frequent_page_paths(requests: DataFrame, least_share: float = 0.005) -> Data
         )
     if found is None:
         return spark.createDataFrame([], "path array<string>, pages int, visits bigint, share double")
-    return found.where(F.size("path") > 1).select("path", F.size("path").alias("pages"), "visits", (F.col("visits") / F.lit(total)).alias("share"))
+    return found.select("path", F.size("path").alias("pages"), "visits", (F.col("visits") / F.lit(total)).alias("share"))
 
 
 def concurrent_sessions(requests: DataFrame) -> DataFrame:
