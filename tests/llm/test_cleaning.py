@@ -85,6 +85,23 @@ def test_surrogates_stay_distinct(documents):
     assert len(set(got)) == 300
 
 
+def test_entities_are_told_from_parts_of_words(spark):
+    # Made-up numbers, addresses and secrets, some inside longer words.
+    found = {
+        "call x+1 (212) 555-0100 or7+44 20 7946 0958": ["+1 (212) 555-0100", "+44 20 7946 0958"],
+        "+me@site.example, a.b+c@site.example, .1.2.3.4 and 1.2.3.4": ["+me@site.example", "a.b+c@site.example", "1.2.3.4"],
+        "key: +Ab3/9xQz7 but no key Ab3/9xQz7, secret=Ab3/9xQ": ["+Ab3/9xQz7", "Ab3/9xQz7"],
+        "x030 1234567, Frau Kim, xMr Lee, Señor Ruiz Gil": ["Frau Kim", "Señor Ruiz Gil"],
+        "deadbeefdeadbeefdeadbeefdeadbeef hf_abcdefgh12345678 Xhf_abcdefgh12345678": ["deadbeefdeadbeefdeadbeefdeadbeef", "hf_abcdefgh12345678"],
+        "": [],
+    }
+    texts = spark.createDataFrame([(text,) for text in found], "text string")
+    got = texts.select("text", F.regexp_extract_all("text", F.lit(surrogates.ENTITY), F.lit(0)).alias("found")).collect()
+    assert {row.text: row.found for row in got} == found
+    # Whether a word goes on is asked once for all entities that start a word, not once for each kind.
+    assert surrogates.ENTITY.count(r"(?<![\p{L}\p{N}") == 1
+
+
 PAGE = """<!DOCTYPE html><head><title>t</title></head><body><header>Site</header><nav><a>menu</a></nav>
 <div class="{box}"><h1>Head {n}</h1><p>Fish &amp; <b>chi</b>ps&nbsp; {n}<br>more</p><script>var a = "</p>";</script>{extra}
 <div class="comments"><p>First!</p></div></div><aside>side</aside><form><label>mail</label></form><footer>&copy;</footer>"""

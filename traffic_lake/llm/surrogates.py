op5_private_data: ask once what the patterns for entities have in common

Symptom: finding personal data took 1343 CPU seconds a GB over 0.51 GB of documents, nearly all in the JVM.
Evidence: two stages took nearly all the time, each reading every text with one pattern of twelve alternatives. Nine of them looked back for a letter or digit at every character, although most characters stand inside a word.
Fix: the pattern asks once whether a word goes on, then whether there is room for a secret and whether a number or a title may start, before it tries the kinds of entity. It finds the same entities: none differed over 400,000 random texts made of parts of such entities, nor over 0.10 GB of documents.
Effect: at 0.6 GB of input CPU 1044 -> 500 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 48 -> 20 s, peak JVM execution memory of a task 104 -> 104 MB; at 6 GB of input CPU 14987 -> 5720 s, shuffle 7.00 -> 7.00 GB, spill 0.00 -> 0.00 GB, read 18.19 -> 18.19 GB, longest task 127 -> 41 s, peak JVM execution memory of a task 134 -> 134 MB; with hot keys, at 0.6 GB of input CPU 430 -> 261 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 20 -> 9 s, peak JVM execution memory of a task 104 -> 104 MB.

@@ -38,23 +38,35 @@ TITLES = {
     "f": r"Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Sra|Госпожа|Г-жа",
     "m": r"Mr|Herr|Monsieur|Señor|Sr|Господин|Г-н",
 }
-PATTERNS = (
-    # Never goes back into a part it has read, so that long words and addresses take time in proportion and no stack.
-    r"(?<![\p{L}\p{N}._%+\-])[\p{L}\p{N}._%+\-]++@[\p{L}\p{N}\-]++(?:\.[\p{L}\p{N}\-]++)++",
-    r"(?<![\p{L}\p{N}])[0-9a-fA-F]{32,}(?![\p{L}\p{N}])",
-    rf"(?<![\p{{L}}\p{{N}}])(?:{PREFIXES})(?=[A-Za-z_.\-]*[0-9])[A-Za-z0-9_\-]{{16,}}(?:\.[A-Za-z0-9_\-]{{8,}})*(?![\p{{L}}\p{{N}}])",
-    rf"(?<![\p{{L}}\p{{N}}])(?=[A-Za-z_+/\-]*[0-9])(?=[0-9_+/\-]*[A-Za-z])(?<={_SAID})[A-Za-z0-9_+/\-]{{8,}}={{0,2}}(?![\p{{L}}\p{{N}}])",
-    r"(?<![\p{L}\p{N}.])\d{1,3}(?:\.\d{1,3}){3}(?![\p{L}\p{N}])",
-    r"(?<![\p{L}\p{N}])\d{4}(?:[ \-]?\d{4}){2}[ \-]?\d{1,7}(?![\p{L}\p{N}])",
-    rf"\+1(?:{_MARKS}\d){{10}}(?![\p{{L}}\p{{N}}])",
-    rf"\+[2-9](?:{_MARKS}\d){{7,14}}(?![\p{{L}}\p{{N}}])",
-    rf"\+\d{{1,3}}{_GAP}\d{{2,4}}{_GAP}\d{{3,4}}(?:{_GAP}\d{{2,4}})?(?![\p{{L}}\p{{N}}])",
-    r"(?<![\p{L}\p{N}])\(?\d{3}(?:\) ?|[ \u00A0.\-])\d{3}[ \u00A0.\-]\d{4}(?![\p{L}\p{N}])",
+#: Never goes back into a part it has read, so that long words and addresses take time in proportion and no stack.
+MAIL = r"(?<![._%+\-])[\p{L}\p{N}._%+\-]++@[\p{L}\p{N}\-]++(?:\.[\p{L}\p{N}\-]++)++"
+SECRETS = (
+    r"[0-9a-fA-F]{32,}(?![\p{L}\p{N}])",
+    rf"(?:{PREFIXES})(?=[A-Za-z_.\-]*[0-9])[A-Za-z0-9_\-]{{16,}}(?:\.[A-Za-z0-9_\-]{{8,}})*(?![\p{{L}}\p{{N}}])",
+    rf"(?=[A-Za-z_+/\-]*[0-9])(?=[0-9_+/\-]*[A-Za-z])(?<={_SAID})[A-Za-z0-9_+/\-]{{8,}}={{0,2}}(?![\p{{L}}\p{{N}}])",
+)
+NUMBERS = (
+    r"(?<!\.)\d{1,3}(?:\.\d{1,3}){3}(?![\p{L}\p{N}])",
+    r"\d{4}(?:[ \-]?\d{4}){2}[ \-]?\d{1,7}(?![\p{L}\p{N}])",
+    r"\(?\d{3}(?:\) ?|[ \u00A0.\-])\d{3}[ \u00A0.\-]\d{4}(?![\p{L}\p{N}])",
     # National numbers start with 0 and an area code; dates like 01.02.2024 and the end of 1 000 000 000 do too.
-    rf"(?<![\p{{L}}\p{{N}}])(?<!\d[ \u00A0.])(?=\(?0\d{{1,4}}[ \u00A0./)\-])(?!\d\d[./\-]\d\d[./\-]\d{{4}}(?!\d))\(?0(?:{_MARKS}\d){{8,12}}(?![\p{{L}}\p{{N}}])",
-    rf"(?<![\p{{L}}\p{{N}}])(?:{TITLES['f']}|{TITLES['m']})\.? \p{{Lu}}\p{{L}}+(?: \p{{Lu}}\p{{L}}+)?",
+    rf"(?<!\d[ \u00A0.])(?=\(?0\d{{1,4}}[ \u00A0./)\-])(?!\d\d[./\-]\d\d[./\-]\d{{4}}(?!\d))\(?0(?:{_MARKS}\d){{8,12}}(?![\p{{L}}\p{{N}}])",
+)
+PERSON = rf"(?:{TITLES['f']}|{TITLES['m']})\.? \p{{Lu}}\p{{L}}+(?: \p{{Lu}}\p{{L}}+)?"
+#: Phone numbers with a country code, after their plus sign, which may stand anywhere.
+INTERNATIONAL = (
+    rf"1(?:{_MARKS}\d){{10}}(?![\p{{L}}\p{{N}}])",
+    rf"[2-9](?:{_MARKS}\d){{7,14}}(?![\p{{L}}\p{{N}}])",
+    rf"\d{{1,3}}{_GAP}\d{{2,4}}{_GAP}\d{{3,4}}(?:{_GAP}\d{{2,4}})?(?![\p{{L}}\p{{N}}])",
+)
+_INITIALS = "".join(sorted({title[0] for titles in TITLES.values() for title in titles.split("|")}))
+#: An entity is tried at every character of a text, and most of those stand inside a word or start a plain one.
+#: So what several patterns have in common is asked once, before them: that no word goes on here, that there is
+#: room for a secret, that a number or a title may start.
+ENTITY = (
+    rf"(?<![\p{{L}}\p{{N}}])(?:{MAIL}|(?=[A-Za-z0-9_+/.\-]{{8}})(?:{'|'.join(SECRETS)})|(?=[\d(])(?:{'|'.join(NUMBERS)})|(?=[{_INITIALS}]){PERSON})"
+    rf"|\+(?:{'|'.join(INTERNATIONAL)})"
 )
-ENTITY = "|".join(PATTERNS)
 #: Country codes of phone numbers; those not listed have three digits.
 COUNTRY = r"^\+(1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
 #: Given names by gender and script.
